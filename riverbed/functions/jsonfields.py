@@ -26,7 +26,7 @@ def _path(key: str) -> str:
 
 
 def _json_type(doc: Column, key: str) -> Column:
-    return F.schema_of_variant(F.variant_get(doc, _path(key)))
+    return F.schema_of_variant(F.try_variant_get(doc, _path(key), "variant"))
 
 
 def string_field(doc: Column, key: str) -> Column:
