@@ -57,6 +57,13 @@ class RunningMax:
     inclusive: bool = True
 
 
+@dataclass(frozen=True)
+class LastNonNull:
+    """Latest non-null value of ``src`` within the key, up to and including the row."""
+    src: str
+    out: str
+
+
 @dataclass(frozen=True)
 class RowNumber:
     """1, 2, 3, ... within the key in scan order."""
@@ -138,6 +145,13 @@ def _scan_frame(pdf: pd.DataFrame, keys: list[str], specs: list, carry: _Carry |
                 lagged = lagged.astype(object)
                 lagged.iloc[0] = cv.get(("last", spec.src))
             pdf[spec.out] = lagged
+        elif isinstance(spec, LastNonNull):
+            filled = pdf[spec.src].groupby(gid).ffill()
+            prior = cv.get(("fill", spec.out))
+            if cont[0] and prior is not None:
+                filled = filled.astype(object)
+                filled[cont & filled.isna().to_numpy()] = prior
+            pdf[spec.out] = filled
         elif isinstance(spec, RunningSum):
             vals = pd.to_numeric(pdf[spec.src], errors="coerce").fillna(0)
             run = vals.groupby(gid).cumsum().to_numpy(dtype="float64")
@@ -179,6 +193,9 @@ def _scan_frame(pdf: pd.DataFrame, keys: list[str], specs: list, carry: _Carry |
     for spec in specs:
         if isinstance(spec, Lag):
             values[("last", spec.src)] = last[spec.src]
+        elif isinstance(spec, LastNonNull):
+            v = last[spec.out]
+            values[("fill", spec.out)] = None if pd.isna(v) else v
         elif isinstance(spec, RunningSum):
             values[spec.out] = float(last[spec.out])
         elif isinstance(spec, RunningMax):
@@ -197,7 +214,7 @@ def _spec_fields(schema: T.StructType, specs: list) -> list[T.StructField]:
     for spec in specs:
         if isinstance(spec, RowNumber):
             out.append(T.StructField(spec.out, T.LongType()))
-        elif isinstance(spec, Lag):
+        elif isinstance(spec, (Lag, LastNonNull)):
             out.append(T.StructField(spec.out, schema[spec.src].dataType))
         elif isinstance(spec, RunningSum):
             out.append(T.StructField(spec.out, T.DoubleType()))
@@ -284,6 +301,8 @@ def _carry_schema(keys, schema, specs) -> T.StructType:
     for spec in specs:
         if isinstance(spec, Lag):
             fields.append(T.StructField("_c_lag_" + spec.out, schema[spec.src].dataType))
+        elif isinstance(spec, LastNonNull):
+            fields.append(T.StructField("_c_fill_" + spec.out, schema[spec.src].dataType))
         elif isinstance(spec, RunningSum):
             fields.append(T.StructField("_c_sum_" + spec.out, T.DoubleType()))
         elif isinstance(spec, RunningMax):
@@ -314,6 +333,8 @@ def _chain_function(keys, specs, carry_schema):
             for spec in specs:
                 if isinstance(spec, Lag):
                     rec["_c_lag_" + spec.out] = carry[("last", spec.src)] if applies else None
+                elif isinstance(spec, LastNonNull):
+                    rec["_c_fill_" + spec.out] = carry[("fill", spec.out)] if applies else None
                 elif isinstance(spec, RunningSum):
                     rec["_c_sum_" + spec.out] = carry[spec.out] if applies else None
                 elif isinstance(spec, RunningMax):
@@ -337,6 +358,11 @@ def _chain_function(keys, specs, carry_schema):
             for spec in specs:
                 if isinstance(spec, Lag):
                     state[("last", spec.src)] = row[spec.src]
+                elif isinstance(spec, LastNonNull):
+                    v = row[spec.out]
+                    v = None if pd.isna(v) else v
+                    state[("fill", spec.out)] = v if v is not None else (
+                        carry[("fill", spec.out)] if whole else None)
                 elif isinstance(spec, RunningSum):
                     state[spec.out] = float(row[spec.out]) + (carry[spec.out] if whole else 0.0)
                 elif isinstance(spec, RunningMax):
@@ -372,6 +398,8 @@ def _finish(rows: DataFrame, keys, specs, base_schema) -> DataFrame:
             cols[spec.out] = F.when(cont, F.col(COUNT) + F.col("_c_count")).otherwise(F.col(COUNT))
         elif isinstance(spec, Lag):
             cols[spec.out] = F.when(cont & first_row, F.col("_c_lag_" + spec.out)).otherwise(F.col(spec.out))
+        elif isinstance(spec, LastNonNull):
+            cols[spec.out] = F.when(cont & F.col(spec.out).isNull(), F.col("_c_fill_" + spec.out)).otherwise(F.col(spec.out))
         elif isinstance(spec, RunningSum):
             cols[spec.out] = F.when(cont, F.col(spec.out) + F.coalesce(F.col("_c_sum_" + spec.out), F.lit(0.0))).otherwise(F.col(spec.out))
         elif isinstance(spec, RunningMax):
