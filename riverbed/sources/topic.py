@@ -68,3 +68,13 @@ def valid_orders_from(messages: DataFrame, fields=records.ORDER_FIELDS,
 
 def order_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return read_table_stream(spark, base, "order_feed", max_files_per_trigger)
+
+
+def distinct_messages_stream(df: DataFrame, delay: str = "1 hour") -> DataFrame:
+    """Streaming form of ``distinct_messages`` with bounded state.
+
+    Copies of a message are identical rows, so they share ``kafka_ts``; keys
+    are remembered until the watermark on ``kafka_ts`` passes them by
+    ``delay``, which must cover the disorder of arrival times.
+    """
+    return df.withWatermark("kafka_ts", delay).dropDuplicatesWithinWatermark(list(MESSAGE_KEY))
