@@ -17,27 +17,37 @@ from riverbed.operators.scan import RowNumber, keyed_scan
 BLOCK = "_replay_block"
 
 
-def stage_blocks(df: DataFrame, order: list[str], rows_per_block: int, path: str) -> int:
-    """Write ``df`` under ``path`` as numbered blocks in ``order``; returns the block count.
+def stage_blocks(df: DataFrame, order: list[str], rows_per_block: int, path: str,
+                 publish: bool = True) -> int:
+    """Cut ``df`` into numbered blocks in ``order`` under ``path``; returns the block count.
 
     ``order`` must be a total order (add a unique tiebreak).  Blocks hold at
-    most ``rows_per_block`` rows, so each is written by a single task.
+    most ``rows_per_block`` rows, so each is published by a single task.  With
+    ``publish`` every block is released to the feed at once.
     """
-    spark = df.sparkSession
     numbered = keyed_scan(df, [], order, [RowNumber("_replay_row")])
     blocked = numbered.withColumn(BLOCK, F.floor((F.col("_replay_row") - 1) / F.lit(rows_per_block)).cast("long"))
-    staged_path = f"{path}/staged"
-    blocked.drop("_replay_row").write.mode("errorifexists").partitionBy(BLOCK).parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    n_blocks = staged.agg(F.max(BLOCK)).first()[0]
+    blocked.drop("_replay_row").write.mode("errorifexists").partitionBy(BLOCK).parquet(f"{path}/staged")
+    n_blocks = df.sparkSession.read.parquet(f"{path}/staged").agg(F.max(BLOCK)).first()[0]
     n_blocks = 0 if n_blocks is None else int(n_blocks) + 1
-    cols = [c for c in df.columns]
-    for block in range(n_blocks):
-        part = staged.where(F.col(BLOCK) == block).select(*cols).sortWithinPartitions(*order)
-        part.coalesce(1).write.mode("errorifexists").parquet(f"{path}/feed/{block:09d}")
+    if publish:
+        publish_blocks(df.sparkSession, path, 0, n_blocks, df.columns, order)
     return n_blocks
 
 
+def publish_blocks(spark: SparkSession, path: str, start: int, stop: int, columns: list[str],
+                   order: list[str]) -> None:
+    """Release blocks ``start .. stop-1`` to the feed, one after another.
+
+    Each block becomes one file written after the previous block's, so file
+    modification times follow block order.
+    """
+    staged = spark.read.parquet(f"{path}/staged")
+    for block in range(start, stop):
+        part = staged.where(F.col(BLOCK) == block).select(*columns).sortWithinPartitions(*order)
+        part.coalesce(1).write.mode("errorifexists").parquet(f"{path}/feed/{block:09d}")
+
+
 def replay_stream(spark: SparkSession, path: str, schema, blocks_per_batch: int = 1) -> DataFrame:
     """The staged blocks under ``path`` as a stream, ``blocks_per_batch`` blocks per micro-batch."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", blocks_per_batch)
