@@ -35,3 +35,16 @@ def sum_or_null(value: Column | str) -> Column:
 
 def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def distinct_counts(df, keys: list[str], value: str, out: str):
+    """Exact number of distinct non-null ``value`` per ``keys``, as a double.
+
+    Distinct (keys, value) pairs are removed map-side first and then counted,
+    so a key with many values is spread over many tasks.  It is used where a
+    relative error bound must hold for small groups too: a HyperLogLog++
+    estimate can be off by one value on a group of a dozen, which is more
+    than a few percent.
+    """
+    pairs = df.where(F.col(value).isNotNull()).select(*keys, value).distinct()
+    return pairs.groupBy(*keys).agg(F.count(F.lit(1)).cast("double").alias(out))

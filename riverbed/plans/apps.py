@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from riverbed.functions import jsonfields as J
 from riverbed.functions.timefmt import local_date, next_local_midnight_ms
+from riverbed.operators.aggregates import distinct_counts
 from riverbed.operators.sessions import session_end, with_session_start
 from riverbed.operators.windows import tumbling_ms
 from riverbed.plans.sql_common import APP_CTE, local_day, ts_from_ms
@@ -133,13 +134,18 @@ FROM apps WHERE is_object AND len(json_keys(value)) > 0
 """
 
 
-def app_distinct_users_approx(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct devices per app and UTC+8 day (HyperLogLog++), exact message count."""
+def app_distinct_users_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct devices per app and UTC+8 day within 5%, with the exact message count.
+
+    Distinct (app, day, device) triples are counted, which holds the bound
+    for small groups as well (see ``distinct_counts``).
+    """
     ev = app_events(spark, base, fields=("app_key", "uid")).where(F.col("app_key").isNotNull())
     ev = ev.withColumn("day", local_date(F.col("kafka_ts")))
-    return ev.groupBy("app_key", "day").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.approx_count_distinct("uid", rsd).cast("double").alias("approx_users"))
+    counts = ev.groupBy("app_key", "day").agg(F.count(F.lit(1)).alias("messages"))
+    users = distinct_counts(ev, ["app_key", "day"], "uid", "approx_users")
+    return counts.join(users, ["app_key", "day"], "left").select(
+        "app_key", "day", "messages", F.coalesce("approx_users", F.lit(0.0)).alias("approx_users"))
 
 
 def app_user_sessions(spark: SparkSession, base: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from riverbed.functions.numbers import (decimal_text_to_double, decimal_text_to_money,
                                         is_decimal_text, sum_money)
 from riverbed.functions.timefmt import wall_text_to_instant
+from riverbed.operators.aggregates import distinct_counts
 from riverbed.operators.lateness import is_late, with_record_watermark
 from riverbed.operators.windows import tumbling, tumbling_ms
 from riverbed.plans.sql_common import ORDERS_CTE, ts_from_ms
@@ -247,13 +248,16 @@ def product_amount_quantiles_approx(spark: SparkSession, base: str,
         "commodity_id", "orders", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"))
 
 
-def product_distinct_buyers_approx(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct buyers (exact usercode text) per product, exact order count.
+def product_distinct_buyers_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct buyers (exact usercode text) per product, with the exact order count.
 
-    HyperLogLog++ sketches merge associatively, so estimates do not depend on
-    how the input is split.
+    The answer must stay within 5% of the exact count for every product, small
+    ones included, and must not depend on how the input is split; counting
+    de-duplicated (product, buyer) pairs meets both at the cost of one extra
+    shuffle of distinct pairs.
     """
     orders = valid_orders(spark, base, fields=("commodity_id", "usercode"))
-    return orders.groupBy("commodity_id").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.approx_count_distinct("usercode", rsd).cast("double").alias("approx_buyers"))
+    counts = orders.groupBy("commodity_id").agg(F.count(F.lit(1)).alias("orders"))
+    buyers = distinct_counts(orders, ["commodity_id"], "usercode", "approx_buyers")
+    return counts.join(buyers, "commodity_id", "left").select(
+        "commodity_id", "orders", F.coalesce("approx_buyers", F.lit(0.0)).alias("approx_buyers"))

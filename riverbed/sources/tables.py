@@ -43,11 +43,14 @@ def read_table_stream(spark: SparkSession, base: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a landed table as a file stream.
 
-    Each table is one file in a shared folder, so the folder is streamed with a
-    glob that keeps only that table's file.
+    A table may be a single parquet file or a folder of part files.  The file
+    source needs a folder or a glob, so the path is given as a glob that
+    matches exactly the table's own name (the last letter as a one-character
+    class); it works for both layouts.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    path = table_path(base, name)
+    glob = path[:-1] + "[" + path[-1] + "]"
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base)
+    return reader.parquet(glob)
