@@ -65,3 +65,55 @@ def count_or_timeout_firings(rows: pd.DataFrame, size: int, interval_ms: int,
         firings.append((deadline, "timer", seen))
     firings.append((window_end_ms, "end", seen))
     return firings
+
+
+def count_or_timeout_partitions(size: int, interval_ms: int, window_ms: int):
+    """A ``mapInPandas`` function firing count-or-timeout windows.
+
+    Input rows ``(key, ws, t, seq)`` must be clustered by ``(key, ws)`` and
+    sorted by ``(key, ws, t, seq)`` within each partition; windows may span
+    Arrow batches.  Output rows are ``(key, ws, fire_ms, fire_kind, rows)``.
+    """
+    def run(batches):
+        state = None              # [key, ws, counter, seen, deadline]
+        out = {"key": [], "ws": [], "fire_ms": [], "fire_kind": [], "rows": []}
+
+        def emit(key, ws, at, kind, seen):
+            out["key"].append(key)
+            out["ws"].append(ws)
+            out["fire_ms"].append(at)
+            out["fire_kind"].append(kind)
+            out["rows"].append(seen)
+
+        def close(st):
+            key, ws, _, seen, deadline = st
+            if deadline is not None and deadline < ws + window_ms:
+                emit(key, ws, deadline, "timer", seen)
+            emit(key, ws, ws + window_ms, "end", seen)
+
+        for pdf in batches:
+            keys, wss, ts = pdf["key"].tolist(), pdf["ws"].tolist(), pdf["t"].tolist()
+            for key, ws, t in zip(keys, wss, ts):
+                if state is None or state[0] != key or state[1] != ws:
+                    if state is not None:
+                        close(state)
+                    state = [key, ws, 0, 0, None]
+                if state[4] is not None and state[4] < t and state[4] < ws + window_ms:
+                    emit(key, ws, state[4], "timer", state[3])
+                    state[2], state[4] = 0, None
+                state[3] += 1
+                if state[2] == 0:
+                    state[4] = t + interval_ms
+                state[2] += 1
+                if state[2] >= size:
+                    emit(key, ws, t, "count", state[3])
+                    state[2], state[4] = 0, None
+            if len(out["key"]) >= 10_000:
+                yield pd.DataFrame(out)
+                out = {k: [] for k in out}
+        if state is not None:
+            close(state)
+        if out["key"]:
+            yield pd.DataFrame(out)
+
+    return run

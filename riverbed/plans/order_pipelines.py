@@ -192,7 +192,7 @@ def orders_latest_state(spark: SparkSession, base: str, run_dir: str | None = No
 
 
 def order_feed_replay(spark: SparkSession, base: str, run_dir: str | None = None,
-                      rows_per_batch: int = 2000) -> DataFrame:
+                      rows_per_batch: int = 50_000) -> DataFrame:
     """Replay the landed topic as a stream in arrival order, each message once.
 
     Returns every delivered message with the micro-batch that released it
@@ -202,7 +202,7 @@ def order_feed_replay(spark: SparkSession, base: str, run_dir: str | None = None
 
 
 def replay_batches(spark: SparkSession, base: str, run_dir: str | None = None,
-                   rows_per_batch: int = 2000) -> DataFrame:
+                   rows_per_batch: int = 50_000) -> DataFrame:
     """The replayed messages with the id of the micro-batch that released each."""
     run = run_dir or new_run_dir(spark, "replay")
     msgs = distinct_messages(read_table(spark, base, "order_feed"))

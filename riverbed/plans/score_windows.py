@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from riverbed.functions.numbers import sum_money
 from riverbed.operators.aggregates import concat_in_order, first_in_order, last_in_order
 from riverbed.operators.lateness import is_late, with_record_watermark
 from riverbed.operators.scan import RunningSum, keyed_scan
-from riverbed.operators.triggers import count_or_timeout_firings, running_frame, threshold_panes
+from riverbed.operators.triggers import count_or_timeout_partitions, running_frame, threshold_panes
 from riverbed.operators.windows import count_windows, gapped_sliding, tumbling, tumbling_ms
 from riverbed.plans.score_basics import scores
 from riverbed.plans.sql_common import ts_from_ms
@@ -205,25 +204,18 @@ def subject_count_or_timeout(spark: SparkSession, base: str, size: int = 3,
     """Report each subject window after ``size`` new rows, ``interval_ms`` after the
     first new row, and at the window's end.
 
-    Firing depends on the sequence of rows, so each (subject, window) group is
-    replayed in pandas; a group is bounded by its window's length.
+    Firing depends on the sequence of rows, so rows are clustered by
+    (subject, window), sorted by arrival, and replayed in one pass per
+    partition; a window is bounded by its length.
     """
     df = scores(spark, base).where(F.col("subject").isNotNull())
     ms = F.unix_millis("proc_ts")
     start, _ = tumbling_ms(ms, window_ms)
-    df = df.select("subject", start.alias("ws"), ms.alias("t"), "seq")
-
-    def fire(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["t", "seq"])
-        ws = int(pdf["ws"].iloc[0])
-        rows = count_or_timeout_firings(pdf, size, interval_ms, ws + window_ms)
-        return pd.DataFrame({"subject": pdf["subject"].iloc[0], "ws": ws,
-                             "fire_ms": [r[0] for r in rows], "fire_kind": [r[1] for r in rows],
-                             "rows": [r[2] for r in rows]})
-
-    out = df.groupBy("subject", "ws").applyInPandas(
-        fire, "subject string, ws long, fire_ms long, fire_kind string, rows long")
-    return out.select("subject", F.timestamp_millis("ws").alias("window_start"),
+    rows = (df.select(F.col("subject").alias("key"), start.alias("ws"), ms.alias("t"), "seq")
+            .repartition("key", "ws").sortWithinPartitions("key", "ws", "t", "seq"))
+    out = rows.mapInPandas(count_or_timeout_partitions(size, interval_ms, window_ms),
+                           "key string, ws long, fire_ms long, fire_kind string, rows long")
+    return out.select(F.col("key").alias("subject"), F.timestamp_millis("ws").alias("window_start"),
                       F.timestamp_millis("fire_ms").alias("fire_time"), "fire_kind", "rows")
 
 

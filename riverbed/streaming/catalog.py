@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from riverbed.streaming.sinks import by_folder
+
 
 def create_partitioned_table(spark: SparkSession, name: str, columns: str, partitions: list[str],
                              location: str, fmt: str = "orc") -> None:
@@ -66,8 +68,8 @@ class PartitionCommitter:
         batch = batch.persist()
         try:
             data_cols = [c for c in batch.columns if c not in (self.event_ms_col, self.part_start_col)]
-            (batch.select(*data_cols).write.mode("append").partitionBy(*self.partition_cols)
-             .orc(self.location))
+            (by_folder(batch.select(*data_cols), self.partition_cols)
+             .write.mode("append").partitionBy(*self.partition_cols).orc(self.location))
             touched = batch.groupBy(*self.partition_cols).agg(F.min(self.part_start_col).alias("part_start"))
             (touched.withColumn("batch_id", F.lit(batch_id))
              .write.mode("append").parquet(f"{self.log_dir}/partitions"))

@@ -21,9 +21,26 @@ from riverbed.functions.jsonfields import to_sorted_json
 BATCH_ID = "batch_id"
 
 
+def by_folder(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Hash-partition rows on their output folder columns.
+
+    The partition count is given explicitly (the session's shuffle
+    partitions), so adaptive execution does not coalesce a write of many
+    small folders into a single writing task.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *cols)
+
+
 def orc_sink(df: DataFrame, path: str, checkpoint: str, partition_by: list[str],
              compression: str = "lz4", checkpoint_every: str | None = None) -> DataStreamWriter:
-    """LZ4 ORC files in ``key=value`` folders; files are finished at checkpoints."""
+    """LZ4 ORC files in ``key=value`` folders; files are finished at checkpoints.
+
+    Rows are first hash-partitioned on the folder columns, so each micro-batch
+    writes one file per folder instead of one per task and folder.  A busy
+    folder's share of a batch is bounded by the source's per-trigger limit.
+    """
+    df = by_folder(df, partition_by)
     writer = (df.writeStream.format("orc").option("path", path)
               .option("checkpointLocation", checkpoint).option("compression", compression)
               .partitionBy(*partition_by).outputMode("append"))
@@ -54,7 +71,8 @@ def text_sink(df: DataFrame, path: str, checkpoint: str, line_col: str, bucket_c
     A micro-batch closes its files, so the trigger interval bounds how long a
     part file stays open and ``max_records_per_file`` bounds its size.
     """
-    writer = (df.select(line_col, bucket_col).writeStream.format("text").option("path", path)
+    df = by_folder(df.select(line_col, bucket_col), [bucket_col])
+    writer = (df.writeStream.format("text").option("path", path)
               .option("checkpointLocation", checkpoint).partitionBy(bucket_col).outputMode("append"))
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
