@@ -8,8 +8,9 @@ from riverbed.session import new_run_dir
 from riverbed.sources.replay import publish_blocks, replay_stream, stage_blocks
 from riverbed.sources.tables import SCHEMAS, read_table, read_table_stream
 from riverbed.streaming.runs import run_until_caught_up
-from riverbed.streaming.sinks import (VersionedTable, hourly_bucket, json_lines, orc_sink, tee,
-                                      text_sink, with_field_bucket)
+from riverbed.streaming.processors import score_run_states
+from riverbed.streaming.sinks import (VersionedTable, hourly_bucket, json_lines, orc_sink, replace_by_key,
+                                      tee, text_sink, with_field_bucket)
 
 ARRIVAL = ["proc_ts", "seq"]
 SCORE_COLUMNS = [c.split()[0] for c in SCHEMAS["score_feed"].split(", ")]
@@ -59,15 +60,6 @@ def score_side_outputs(spark: SparkSession, base: str, run_dir: str | None = Non
 SCORE_SIDE_OUTPUTS_SQL = "SELECT seq, subject FROM score_feed"
 
 
-def _merge_totals(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Updated per-subject totals replace the stored ones (null subject is a key too)."""
-    fresh = batch.select("subject", "rows", "score_sum", F.lit(1).alias("_newer"))
-    if previous is not None:
-        fresh = previous.select("subject", "rows", "score_sum", F.lit(0).alias("_newer")).unionByName(fresh)
-    merged = fresh.groupBy("subject").agg(F.max_by(F.struct("rows", "score_sum"), "_newer").alias("t"))
-    return merged.select("subject", "t.rows", "t.score_sum")
-
-
 def subject_totals_after_restart(spark: SparkSession, base: str, run_dir: str | None = None,
                                  rows_per_batch: int = 50_000, restarts: int = 2) -> DataFrame:
     """A streaming per-subject total, stopped and restarted from its checkpoint.
@@ -80,7 +72,7 @@ def subject_totals_after_restart(spark: SparkSession, base: str, run_dir: str |
     run = run_dir or new_run_dir(spark, "subject_totals")
     feed = read_table(spark, base, "score_feed")
     n_blocks = stage_blocks(feed, ARRIVAL, rows_per_batch, f"{run}/replay", publish=False)
-    table = VersionedTable(f"{run}/totals", _merge_totals)
+    table = VersionedTable(f"{run}/totals", replace_by_key(["subject"]))
     cuts = sorted({round(n_blocks * (i + 1) / (restarts + 1)) for i in range(restarts + 1)})
     published = 0
     for cut in cuts:
@@ -95,3 +87,24 @@ def subject_totals_after_restart(spark: SparkSession, base: str, run_dir: str |
 
 
 SUBJECT_TOTALS_AFTER_RESTART_SQL = "SELECT subject, count(*) AS rows, sum(score) AS score_sum FROM score_feed GROUP BY subject"
+
+
+def student_score_state_stream(spark: SparkSession, base: str, run_dir: str | None = None,
+                               rows_per_batch: int = 50_000) -> DataFrame:
+    """Per-student run state kept in keyed streaming state, over the replayed feed.
+
+    Gives the same result as ``score_state.student_score_state`` for any
+    batch size, since batches are released in arrival order.
+    """
+    run = run_dir or new_run_dir(spark, "score_state_stream")
+    feed = read_table(spark, base, "score_feed")
+    stage_blocks(feed, ARRIVAL, rows_per_batch, f"{run}/replay")
+    stream = replay_stream(spark, f"{run}/replay", SCHEMAS["score_feed"]).where(F.col("score").isNotNull())
+    rows = stream.select("name", F.unix_millis("proc_ts").alias("proc_ms"), "seq", "score", "event_ms")
+    table = VersionedTable(f"{run}/state", replace_by_key(["name"]))
+    writer = score_run_states(rows).writeStream.outputMode("update").foreachBatch(table.write_batch).option(
+        "checkpointLocation", f"{run}/ckpt")
+    run_until_caught_up(writer)
+    snap = table.snapshot(spark)
+    return snap.select("name", "first_event_ms", "latest_score",
+                       F.timestamp_millis("last_rise_ms").alias("last_rise_ts"), "runs", "rows")

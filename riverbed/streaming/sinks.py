@@ -185,3 +185,16 @@ class VersionedTable:
         if version is None:
             return None
         return spark.read.parquet(self._path(version))
+
+
+def replace_by_key(keys: list[str]):
+    """A ``VersionedTable`` merge where a batch's rows replace the stored rows of
+    the same keys (null is a key value too)."""
+    def merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
+        values = [c for c in batch.columns if c not in keys]
+        fresh = batch.withColumn("_newer", F.lit(1))
+        if previous is not None:
+            fresh = previous.withColumn("_newer", F.lit(0)).unionByName(fresh)
+        merged = fresh.groupBy(*keys).agg(F.max_by(F.struct(*values), "_newer").alias("_v"))
+        return merged.select(*keys, *[F.col("_v." + c).alias(c) for c in values])
+    return merge

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from compare import compare, duck_connection
-from riverbed.plans import order_pipelines, payments, score_streams
+from riverbed.plans import order_pipelines, payments, score_state, score_streams
 from riverbed.streaming.sinks import VersionedTable, upsert_partitions
 
 
@@ -86,3 +86,10 @@ def test_text_archive_reads_back_every_row(spark, data_root, scratch):
     back = lines.select("seq", "bucket", F.get_json_object("line", "$.name").alias("name"))
     want = src.select("seq", F.date_format("proc_ts", "yyyy-MM-dd--HH").alias("bucket"), "name")
     assert back.exceptAll(want).count() == 0
+
+
+def test_keyed_state_stream_matches_batch(spark, data_root, scratch):
+    base = os.path.join(data_root, "sf0.01")
+    df = score_streams.student_score_state_stream(spark, base, run_dir=scratch, rows_per_batch=1000)
+    problem = compare(df, duck_connection(base), score_state.STUDENT_SCORE_STATE_SQL)
+    assert not problem, problem
