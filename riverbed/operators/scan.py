@@ -27,6 +27,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F, types as T
 
+from riverbed.session import checkpoint_root
+
 PID = "_scan_pid"
 SUMMARY = "_scan_summary"
 COUNT = "_scan_count"
@@ -245,6 +247,7 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[str], specs: list,
     doubles, so pass epoch milliseconds rather than timestamps.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [F.col(c).asc_nulls_first() for c in keys + order]
     ranged = df.repartitionByRange(parts, *sort_cols).sortWithinPartitions(*sort_cols)

@@ -26,7 +26,7 @@ from riverbed.sources.topic import (ARRIVAL_ORDER, MESSAGE_KEY, arrival_key, dis
                                     distinct_messages_stream, order_stream, valid_orders_from,
                                     with_order_fields)
 from riverbed.streaming.runs import run_until_caught_up
-from riverbed.streaming.sinks import (FileKeyValueStore, VersionedTable, orc_sink,
+from riverbed.streaming.sinks import (FileKeyValueStore, MergeTable, orc_sink,
                                       upsert_partitions, with_field_bucket)
 from riverbed.functions.jsonfields import to_sorted_json
 
@@ -151,32 +151,32 @@ def valid_or_rejected(stream: DataFrame) -> DataFrame:
         "kafka_partition", "kafka_offset", "kafka_ts", "value", "reason")
 
 
-def merge_latest_state(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch of valid order messages into the current-orders table."""
-    fields = F.struct(*ORDER_FIELDS)
-    part = batch.groupBy("id").agg(
-        F.max_by(fields, arrival_key()).alias("last"), F.max(arrival_key()).alias("_last_key"),
+def latest_state_partial(batch: DataFrame) -> DataFrame:
+    """One batch of valid order messages reduced to current-orders rows."""
+    return batch.groupBy("id").agg(
+        F.max_by(F.struct(*ORDER_FIELDS), arrival_key()).alias("last"), F.max(arrival_key()).alias("_last_key"),
         F.min("kafka_ts").alias("first_kafka_ts"), F.max("kafka_ts").alias("last_kafka_ts"),
         F.count(F.lit(1)).alias("messages"))
-    if previous is not None:
-        part = previous.unionByName(part)
-    merged = part.groupBy("id").agg(
+
+
+def latest_state_combine(rows: DataFrame) -> DataFrame:
+    """Merge current-orders rows of several batches (associative)."""
+    return rows.groupBy("id").agg(
         F.max_by("last", "_last_key").alias("last"), F.max("_last_key").alias("_last_key"),
         F.min("first_kafka_ts").alias("first_kafka_ts"), F.max("last_kafka_ts").alias("last_kafka_ts"),
-        F.sum("messages").alias("messages"))
-    return merged
+        F.sum("messages").alias("messages"), F.max("batch_id").alias("batch_id"))
 
 
 def orders_latest_state(spark: SparkSession, base: str, run_dir: str | None = None,
                         rows_per_batch: int | None = None) -> DataFrame:
     """Maintain a current-orders table (latest message per order id), merged batch by batch.
 
-    Batch N writes snapshot N from snapshot N-1, so a retried batch rewrites
-    the same snapshot.  With ``rows_per_batch`` the topic is replayed in
-    arrival order in batches of that size.
+    Each batch writes its own delta keyed by batch id (a retried batch rewrites
+    it) and deltas are compacted periodically.  With ``rows_per_batch`` the
+    topic is replayed in arrival order in batches of that size.
     """
     run = run_dir or new_run_dir(spark, "orders_latest")
-    table = VersionedTable(f"{run}/current", merge_latest_state)
+    table = MergeTable(f"{run}/current", latest_state_partial, latest_state_combine)
     if rows_per_batch:
         msgs = distinct_messages(read_table(spark, base, "order_feed"))
         stage_blocks(msgs, list(ARRIVAL_ORDER), rows_per_batch, f"{run}/replay")

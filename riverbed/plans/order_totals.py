@@ -14,6 +14,7 @@ from riverbed.functions.numbers import (decimal_text_to_double, decimal_text_to_
 from riverbed.functions.timefmt import wall_text_to_instant
 from riverbed.operators.aggregates import distinct_counts
 from riverbed.operators.lateness import is_late, with_record_watermark
+from riverbed.operators.scan import RowNumber, RunningSum, keyed_scan
 from riverbed.operators.windows import tumbling, tumbling_ms
 from riverbed.plans.sql_common import ORDERS_CTE, ts_from_ms
 from riverbed.sources.topic import ARRIVAL_ORDER, arrival_key, read_table, valid_orders, with_order_fields, distinct_messages
@@ -83,19 +84,17 @@ FROM t QUALIFY row_number() OVER (PARTITION BY commodity_id ORDER BY window_star
 def live_product_running_totals(spark: SparkSession, base: str) -> DataFrame:
     """Each message with its product window's running count and amount (fire on every element).
 
-    The running frame is partitioned by product and window, so a hot product
-    is split into its five-minute windows.
+    The running values come from an ordered scan keyed by (product, window),
+    so even a hot product inside one window is spread over several tasks.
     """
     priced = priced_orders(spark, base, fields=("commodity_id", "amount"))
-    w = tumbling("kafka_ts", WINDOW)
-    rows = priced.withColumn("window_start", w.start).withColumn(
-        "_amount", decimal_text_to_money(F.col("amount")))
-    run = (Window.partitionBy("commodity_id", "window_start")
-           .orderBy(*ARRIVAL_ORDER).rowsBetween(Window.unboundedPreceding, 0))
-    return rows.select(
-        "kafka_partition", "kafka_offset", "commodity_id", "window_start",
-        F.count(F.lit(1)).over(run).alias("running_count"),
-        F.sum("_amount").over(run).cast("double").alias("running_amount"))
+    rows = (priced.withColumn("window_start", tumbling("kafka_ts", WINDOW).start)
+            .withColumn("_amount", decimal_text_to_double(F.col("amount")))
+            .select("kafka_partition", "kafka_offset", "kafka_ts", "commodity_id", "window_start", "_amount"))
+    scanned = keyed_scan(rows, ["commodity_id", "window_start"], list(ARRIVAL_ORDER),
+                         [RowNumber("running_count"), RunningSum("_amount", "running_amount")])
+    return scanned.select("kafka_partition", "kafka_offset", "commodity_id", "window_start",
+                          "running_count", "running_amount")
 
 
 LIVE_PRODUCT_RUNNING_TOTALS_SQL = f"""

@@ -9,7 +9,7 @@ from riverbed.sources.replay import publish_blocks, replay_stream, stage_blocks
 from riverbed.sources.tables import SCHEMAS, read_table, read_table_stream
 from riverbed.streaming.runs import run_until_caught_up
 from riverbed.streaming.processors import score_run_states
-from riverbed.streaming.sinks import (VersionedTable, hourly_bucket, json_lines, orc_sink, replace_by_key,
+from riverbed.streaming.sinks import (MergeTable, hourly_bucket, json_lines, newest_per_key, orc_sink,
                                       tee, text_sink, with_field_bucket)
 
 ARRIVAL = ["proc_ts", "seq"]
@@ -66,13 +66,13 @@ def subject_totals_after_restart(spark: SparkSession, base: str, run_dir: str |
 
     The feed is replayed in arrival order; the query is stopped after each
     share of the blocks and restarted on the same checkpoint ``restarts``
-    times.  Updated totals are merged into a versioned table keyed by batch id,
-    so a retried batch rewrites the same version.
+    times.  Updated totals go to a merge table keyed by batch id, so a
+    retried batch rewrites the same delta.
     """
     run = run_dir or new_run_dir(spark, "subject_totals")
     feed = read_table(spark, base, "score_feed")
     n_blocks = stage_blocks(feed, ARRIVAL, rows_per_batch, f"{run}/replay", publish=False)
-    table = VersionedTable(f"{run}/totals", replace_by_key(["subject"]))
+    table = MergeTable(f"{run}/totals", lambda b: b, newest_per_key(["subject"]), compact_every=4)
     cuts = sorted({round(n_blocks * (i + 1) / (restarts + 1)) for i in range(restarts + 1)})
     published = 0
     for cut in cuts:
@@ -101,7 +101,7 @@ def student_score_state_stream(spark: SparkSession, base: str, run_dir: str | No
     stage_blocks(feed, ARRIVAL, rows_per_batch, f"{run}/replay")
     stream = replay_stream(spark, f"{run}/replay", SCHEMAS["score_feed"]).where(F.col("score").isNotNull())
     rows = stream.select("name", F.unix_millis("proc_ts").alias("proc_ms"), "seq", "score", "event_ms")
-    table = VersionedTable(f"{run}/state", replace_by_key(["name"]))
+    table = MergeTable(f"{run}/state", lambda b: b, newest_per_key(["name"]), compact_every=4)
     writer = score_run_states(rows).writeStream.outputMode("update").foreachBatch(table.write_batch).option(
         "checkpointLocation", f"{run}/ckpt")
     run_until_caught_up(writer)

@@ -146,55 +146,68 @@ class FileKeyValueStore:
         return newest.select(key_col, "v.*").drop(BATCH_ID)
 
 
-class VersionedTable:
-    """A table kept as numbered snapshots; batch N merges into snapshot N-1.
-
-    Writing snapshot N again (a retried batch) reproduces the same content,
-    so merges are idempotent per batch id.  ``merge`` gets the previous
-    snapshot (or None) and the batch and returns the new table.
+class MergeTable:
+    """A keyed table maintained from micro-batches without rewriting it each time.
+
+    ``partial(batch)`` reduces one batch to table rows (one per key) and
+    ``combine(rows)`` merges any union of such rows into one row per key; it
+    must be associative and may use the ``batch_id`` column of the rows.
+    Batch N writes only its own delta ``deltas/batch_id=N`` (overwritten on a
+    retry, so retries are idempotent).  Every ``compact_every`` batches the
+    deltas since the last base are folded into a new base ``base/v=N``;
+    readers combine the latest base with the deltas after it.  Each batch
+    costs O(batch); compaction costs O(table) once per ``compact_every``.
     """
 
-    def __init__(self, root: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame]):
+    def __init__(self, root: str, partial: Callable[[DataFrame], DataFrame],
+                 combine: Callable[[DataFrame], DataFrame], compact_every: int = 10):
         self.root = root
-        self.merge = merge
-
-    def _path(self, batch_id: int) -> str:
-        return f"{self.root}/v={batch_id:012d}"
+        self.partial = partial
+        self.combine = combine
+        self.compact_every = compact_every
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = None
-        if batch_id > 0:
-            previous = self.snapshot(spark, batch_id - 1)
-        self.merge(previous, batch).write.mode("overwrite").parquet(self._path(batch_id))
-        marker = spark.createDataFrame([(batch_id,)], "version long")
-        marker.write.mode("append").parquet(f"{self.root}/_versions")
-
-    def latest_version(self, spark: SparkSession, before: int | None = None) -> int | None:
-        versions = spark.read.parquet(f"{self.root}/_versions")
-        if before is not None:
-            versions = versions.where(F.col("version") <= before)
-        row = versions.agg(F.max("version")).first()
-        return None if row is None else row[0]
-
-    def snapshot(self, spark: SparkSession, at: int | None = None) -> DataFrame | None:
+        delta = self.partial(batch).withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
+        delta.write.mode("overwrite").parquet(batch_output_path(f"{self.root}/deltas", batch_id))
+        if (batch_id + 1) % self.compact_every == 0:
+            merged = self.snapshot(spark, at=batch_id, keep_batch=True)
+            merged.write.mode("overwrite").parquet(f"{self.root}/base/v={batch_id:012d}")
+
+    def _latest_base(self, spark: SparkSession, at: int | None):
         try:
-            version = self.latest_version(spark, at)
+            bases = spark.read.parquet(f"{self.root}/base").select("v").distinct()
         except AnalysisException:
-            return None      # nothing written yet
+            return None, -1      # no compaction yet
+        if at is not None:
+            bases = bases.where(F.col("v") <= at)
+        version = bases.agg(F.max("v")).first()[0]
         if version is None:
+            return None, -1
+        return spark.read.parquet(f"{self.root}/base/v={version:012d}"), version
+
+    def snapshot(self, spark: SparkSession, at: int | None = None, keep_batch: bool = False) -> DataFrame | None:
+        """The table after batch ``at`` (default: after the last written batch)."""
+        base, version = self._latest_base(spark, at)
+        try:
+            deltas = spark.read.parquet(f"{self.root}/deltas").where(F.col(BATCH_ID) > version)
+            if at is not None:
+                deltas = deltas.where(F.col(BATCH_ID) <= at)
+        except AnalysisException:
+            deltas = None        # nothing written yet
+        parts = [d for d in (base, deltas) if d is not None]
+        if not parts:
             return None
-        return spark.read.parquet(self._path(version))
-
-
-def replace_by_key(keys: list[str]):
-    """A ``VersionedTable`` merge where a batch's rows replace the stored rows of
-    the same keys (null is a key value too)."""
-    def merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-        values = [c for c in batch.columns if c not in keys]
-        fresh = batch.withColumn("_newer", F.lit(1))
-        if previous is not None:
-            fresh = previous.withColumn("_newer", F.lit(0)).unionByName(fresh)
-        merged = fresh.groupBy(*keys).agg(F.max_by(F.struct(*values), "_newer").alias("_v"))
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        merged = self.combine(rows)
+        return merged if keep_batch else merged.drop(BATCH_ID)
+
+
+def newest_per_key(keys: list[str]):
+    """``combine`` for a ``MergeTable`` whose rows replace older rows of the same
+    keys (null is a key value too); the newest batch wins."""
+    def combine(rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in keys]
+        merged = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_ID).alias("_v"))
         return merged.select(*keys, *[F.col("_v." + c).alias(c) for c in values])
-    return merge
+    return combine

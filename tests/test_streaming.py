@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from compare import compare, duck_connection
 from riverbed.plans import order_pipelines, payments, score_state, score_streams
-from riverbed.streaming.sinks import VersionedTable, upsert_partitions
+from riverbed.streaming.sinks import MergeTable, upsert_partitions
 
 
 def test_replay_releases_batches_in_arrival_order(spark, data_root, scratch):
@@ -39,18 +39,21 @@ def test_totals_survive_restarts(spark, data_root, scratch):
     assert not problem, problem
 
 
-def test_retried_batch_rewrites_the_same_version(spark, scratch):
-    def merge(previous, batch):
-        rows = batch if previous is None else previous.unionByName(batch)
-        return rows.groupBy("k").agg(F.sum("v").alias("v"))
+def test_retried_batches_and_compaction_keep_the_table_exact(spark, scratch):
+    def partial(batch):
+        return batch.groupBy("k").agg(F.sum("v").alias("v"))
 
-    table = VersionedTable(f"{scratch}/t", merge)
-    b0 = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
-    b1 = spark.createDataFrame([("a", 5)], "k string, v long")
-    table.write_batch(b0, 0)
-    table.write_batch(b1, 1)
-    table.write_batch(b1, 1)
-    assert sorted(map(tuple, table.snapshot(spark).collect())) == [("a", 6), ("b", 2)]
+    def combine(rows):
+        return rows.groupBy("k").agg(F.sum("v").alias("v"), F.max("batch_id").alias("batch_id"))
+
+    table = MergeTable(f"{scratch}/t", partial, combine, compact_every=2)
+    batches = [[("a", 1), ("b", 2)], [("a", 5)], [("c", 1), ("a", 1)]]
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, "k string, v long")
+        table.write_batch(df, i)
+        table.write_batch(df, i)          # a retry of the same batch
+    assert sorted(map(tuple, table.snapshot(spark).collect())) == [("a", 7), ("b", 2), ("c", 1)]
+    assert sorted(map(tuple, table.snapshot(spark, at=1).collect())) == [("a", 6), ("b", 2)]
 
 
 def test_upsert_writes_every_key(spark, scratch):
