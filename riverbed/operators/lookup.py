@@ -52,3 +52,33 @@ def on_miss(joined: DataFrame, matched: Column, mode: str, message: str = "looku
         return joined.withColumn("_miss_check", F.when(matched, F.lit(None)).otherwise(
             F.raise_error(F.lit(message)))).drop("_miss_check")
     raise ValueError(f"unknown miss policy {mode!r}")
+
+
+class RefreshingDimension:
+    """A dimension snapshot for stream batches, reloaded once it is older than ``max_age_s``.
+
+    A reload replaces the whole snapshot (deleted keys disappear).  The new
+    snapshot is materialised before it replaces the old one, so a batch never
+    sees a half-loaded table, and a failed load raises instead of leaving an
+    empty lookup.  Load it before the first batch with ``current()``.
+    """
+
+    def __init__(self, load, max_age_s: float, clock=None):
+        import time
+        self._load = load
+        self._max_age_s = max_age_s
+        self._clock = clock or time.monotonic
+        self._df = None
+        self._loaded_at = None
+        self.loads = 0
+
+    def current(self) -> DataFrame:
+        now = self._clock()
+        if self._df is None or now - self._loaded_at >= self._max_age_s:
+            fresh = self._load().persist()
+            fresh.count()
+            old, self._df, self._loaded_at = self._df, fresh, now
+            self.loads += 1
+            if old is not None:
+                old.unpersist()
+        return self._df

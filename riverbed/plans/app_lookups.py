@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from riverbed.functions.timefmt import local_date
-from riverbed.operators.lookup import lookup, lookup_with_defaults
+from riverbed.operators.lookup import RefreshingDimension, lookup, lookup_with_defaults
 from riverbed.plans.sql_common import APP_CTE, local_day
-from riverbed.sources.applog import app_events
-from riverbed.sources.tables import read_table
+from riverbed.session import new_run_dir
+from riverbed.sources.applog import app_events, parse_app_messages
+from riverbed.sources.tables import read_table, read_table_stream
+from riverbed.sources.topic import distinct_messages_stream
+from riverbed.streaming.runs import run_until_caught_up
+from riverbed.streaming.sinks import batch_output_path
 
 SNAPSHOT_MS = 5 * 60 * 1000
 
@@ -143,3 +147,34 @@ r AS (
 SELECT city_name, {local_day('ts_ms')} AS day, count(*) AS orders, count(DISTINCT user_name) AS buyers
 FROM r GROUP BY ALL
 """
+
+
+SITE_RELOAD_SECONDS = 600
+
+
+def site_enriched_stream(spark: SparkSession, base: str, run_dir: str | None = None,
+                         reload_every_s: float = SITE_RELOAD_SECONDS) -> DataFrame:
+    """Streaming site enrichment: the site table is loaded before the first batch
+    and reloaded every ``reload_every_s`` seconds; each batch writes the
+    enriched rows and documents (site_name and city_name written into the JSON).
+
+    Returns the enriched rows, as ``site_enriched_events`` does in batch.
+    """
+    run = run_dir or new_run_dir(spark, "site_stream")
+    sites = RefreshingDimension(
+        lambda: read_table(spark, base, "site_dim").select("site_id", "site_name", "city_name"), reload_every_s)
+    sites.current()
+    events = distinct_messages_stream(parse_app_messages(read_table_stream(spark, base, "app_log"),
+                                                         keep_value=True, fields=("site_id",)))
+
+    def enrich(batch: DataFrame, batch_id: int) -> None:
+        used = batch.where(F.col("site_id").isNotNull())
+        joined = lookup_with_defaults(used, sites.current(), "site_id", {"site_name": "", "city_name": ""})
+        doc = add_json_fields(F.col("value"), {"site_name": F.col("site_name"), "city_name": F.col("city_name")})
+        joined.select("kafka_partition", "kafka_offset", "site_id", "site_name", "city_name",
+                      doc.alias("document")).write.mode("overwrite").parquet(batch_output_path(f"{run}/out", batch_id))
+
+    run_until_caught_up(events.writeStream.foreachBatch(enrich).option("checkpointLocation", f"{run}/ckpt"))
+    out = spark.read.schema("kafka_partition INT, kafka_offset BIGINT, site_id INT, site_name STRING, "
+                            "city_name STRING, document STRING").parquet(f"{run}/out")
+    return out.select("kafka_partition", "kafka_offset", "site_id", "site_name", "city_name")

@@ -96,3 +96,32 @@ def test_keyed_state_stream_matches_batch(spark, data_root, scratch):
     df = score_streams.student_score_state_stream(spark, base, run_dir=scratch, rows_per_batch=1000)
     problem = compare(df, duck_connection(base), score_state.STUDENT_SCORE_STATE_SQL)
     assert not problem, problem
+
+
+def test_app_metrics_stream_matches_batch(spark, data_root, scratch):
+    from riverbed.plans import app_streams, apps
+    base = os.path.join(data_root, "sf0.01")
+    df = app_streams.app_daily_metrics_stream(spark, base, run_dir=scratch, rows_per_batch=700)
+    problem = compare(df, duck_connection(base), apps.APP_DAILY_METRICS_SQL)
+    assert not problem, problem
+
+
+def test_site_stream_reloads_and_matches_batch(spark, data_root, scratch):
+    from riverbed.plans import app_lookups
+    base = os.path.join(data_root, "sf0.01")
+    df = app_lookups.site_enriched_stream(spark, base, run_dir=scratch)
+    problem = compare(df, duck_connection(base), app_lookups.SITE_ENRICHED_EVENTS_SQL)
+    assert not problem, problem
+
+
+def test_dimension_reloads_after_max_age(spark):
+    from riverbed.operators.lookup import RefreshingDimension
+    now = [0.0]
+    dim = RefreshingDimension(lambda: spark.range(3), 600, clock=lambda: now[0])
+    dim.current()
+    now[0] = 599
+    dim.current()
+    assert dim.loads == 1
+    now[0] = 600
+    dim.current()
+    assert dim.loads == 2
