@@ -9,6 +9,7 @@ from riverbed.functions.numbers import (decimal_text_to_double, decimal_text_to_
 from riverbed.functions.timefmt import local_date
 from riverbed.operators.lookup import lookup
 from riverbed.operators.scan import Lag, keyed_scan
+from riverbed.operators.sets import union_all
 from riverbed.operators.sessions import session_end, with_session_start
 from riverbed.plans.sql_common import ORDERS_CTE, local_day
 from riverbed.plans.users import USER_DIM_CURRENT_SQL, current_profiles
@@ -169,7 +170,7 @@ def user_spend_events_from(orders: DataFrame, payments: DataFrame) -> DataFrame:
                                decimal_text_to_double(F.col("amount")).alias("amount"),
                                F.col("kafka_ts").alias("ts"), F.lit("order").alias("source"))
     pay_side = payments.select("user_id", "amount", "ts", F.lit("payment").alias("source"))
-    return order_side.unionByName(pay_side)
+    return union_all(order_side, pay_side)
 
 
 def user_spend_events(spark: SparkSession, base: str) -> DataFrame:

@@ -38,3 +38,16 @@ def test_python_extension_points(spark):
     totals = per_window(df, ["k"], lambda pdf: pd.DataFrame({"k": [pdf.k.iloc[0]], "t": [pdf.v.sum()]}),
                         "k string, t long")
     assert sorted(map(tuple, totals.collect())) == [("a", 3), ("b", 5)]
+
+
+def test_text_and_set_helpers(spark):
+    from riverbed.functions.text import format_text, zero_padded_label
+    from riverbed.operators.sets import co_map, union_all
+    df = spark.createDataFrame([("a", None, 7)], "s string, n string, k int")
+    row = df.select(format_text("%s-%s", "s", "n").alias("t"), zero_padded_label("Stu", "k", 5).alias("l")).first()
+    assert (row["t"], row["l"]) == ("a-null", "Stu00007")
+    assert union_all(df, df, df).count() == 3
+    other = spark.createDataFrame([(1.5,)], "x double")
+    merged = co_map(df, other, lambda d: d.select(F.col("s").alias("v")),
+                    lambda d: d.select(F.col("x").cast("string").alias("v")))
+    assert sorted(r["v"] for r in merged.collect()) == ["1.5", "a"]
