@@ -52,3 +52,10 @@ def replay_stream(spark: SparkSession, path: str, schema, blocks_per_batch: int
     """The staged blocks under ``path`` as a stream, ``blocks_per_batch`` blocks per micro-batch."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", blocks_per_batch)
             .parquet(f"{path}/feed/*/*.parquet"))
+
+
+def publish_end_marker(spark: SparkSession, path: str, rows: list[tuple], schema, n_blocks: int) -> None:
+    """Publish one last file after all blocks, e.g. a far-future row that moves
+    the watermark past everything so that pending timers and windows close."""
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("errorifexists").parquet(
+        f"{path}/feed/{n_blocks:09d}")

@@ -62,3 +62,93 @@ def score_run_states(rows: DataFrame) -> DataFrame:
     """Apply ``ScoreRunState`` to a stream of ``(name, proc_ms, seq, score, event_ms)`` rows."""
     return rows.groupBy("name").transformWithStateInPandas(
         statefulProcessor=ScoreRunState(), outputStructType=RUN_OUTPUT, outputMode="Update", timeMode="None")
+
+
+ALERT_STATE = StructType([
+    StructField("first_event_ms", LongType()), StructField("latest_score", IntegerType()),
+    StructField("run_deadline_ms", LongType()),
+])
+ALERT_OUTPUT = "name string, alert_ms long, score int, first_event_ms long"
+
+
+class ScoreTimerAlerts(StatefulProcessor):
+    """As-coded alerts: a timer 11 s after each run start, never cancelled.
+
+    Each run arms an event-time timer at its deadline.  A deadline that falls
+    between two rows of a micro-batch is fired while the rows are replayed
+    (a row exactly at the deadline is applied first); the others fire as
+    timers once the watermark passes them, carrying the latest score then.
+    Rows of a run arriving after its deadline alert at once with their own
+    score.  Input rows: ``(name, proc_ms, seq, score, event_ms)``; rows
+    without a score are skipped here rather than filtered upstream, so they
+    still move the watermark.
+    """
+
+    def __init__(self, delay_ms: int = 11_000):
+        self.delay_ms = delay_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState("alert_state", ALERT_STATE)
+        self.pending = handle.getListState("pending_deadlines", StructType([StructField("d", LongType())]))
+
+    def _pending(self) -> list[int]:
+        return sorted(int(r[0]) for r in self.pending.get()) if self.pending.exists() else []
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows))
+        pdf = pdf[pdf["score"].notna()].sort_values(["proc_ms", "seq"])
+        if pdf.empty:
+            return
+        pending = self._pending()
+        if self.state.exists():
+            first_event, latest, run_deadline = self.state.get()
+        else:
+            first = pdf["event_ms"].iloc[0]
+            first_event, latest, run_deadline = (None if pd.isna(first) else int(first)), None, None
+        out = []
+        for t, score in zip(pdf["proc_ms"].tolist(), pdf["score"].astype("int64").tolist()):
+            while pending and pending[0] < t:
+                out.append((key[0], pending[0], latest, first_event))
+                self.handle.deleteTimer(pending[0])
+                pending.pop(0)
+            if latest is None or score > latest:
+                run_deadline = t + self.delay_ms
+                pending.append(run_deadline)
+                self.handle.registerTimer(run_deadline)
+            elif t > run_deadline:
+                out.append((key[0], t, score, first_event))
+            latest = score
+        self.state.update((first_event, latest, run_deadline))
+        self.pending.clear()
+        if pending:
+            self.pending.put([(d,) for d in pending])
+        if out:
+            yield pd.DataFrame(out, columns=["name", "alert_ms", "score", "first_event_ms"])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        deadline = expiredTimerInfo.getExpiryTimeInMs()
+        pending = self._pending()
+        if deadline in pending and self.state.exists():
+            first_event, latest, _ = self.state.get()
+            pending.remove(deadline)
+            self.pending.clear()
+            if pending:
+                self.pending.put([(d,) for d in pending])
+            yield pd.DataFrame([(key[0], deadline, latest, first_event)],
+                               columns=["name", "alert_ms", "score", "first_event_ms"])
+
+    def close(self) -> None:
+        pass
+
+
+def score_timer_alert_stream(rows: DataFrame, delay_ms: int = 11_000) -> DataFrame:
+    """Apply ``ScoreTimerAlerts`` to ``(name, proc_ts, proc_ms, seq, score, event_ms)`` rows.
+
+    The watermark on arrival time has a 1 ms delay, so a timer fires only
+    after a later arrival has been seen.
+    """
+    watermarked = rows.withWatermark("proc_ts", "1 millisecond")
+    return watermarked.groupBy("name").transformWithStateInPandas(
+        statefulProcessor=ScoreTimerAlerts(delay_ms), outputStructType=ALERT_OUTPUT,
+        outputMode="Append", timeMode="EventTime")
