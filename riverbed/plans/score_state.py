@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from riverbed.operators.aggregates import first_in_order, last_in_order
 from riverbed.operators.sessions import session_end, with_session_start
+from riverbed.operators.scan import Lag, keyed_scan
 from riverbed.operators.state import value_at_deadlines, with_runs
 from riverbed.plans.score_basics import scores
 from riverbed.plans.sql_common import ts_from_ms
@@ -103,8 +104,10 @@ def score_decline_alerts(spark: SparkSession, base: str) -> DataFrame:
         F.max(F.when(fell & (F.col("_t") <= deadline), 1)).alias("_fell"),
         last_in_order(F.when(F.col("_t") <= deadline, F.struct("score")), F.when(
             F.col("_t") <= deadline, _order())).alias("_last"))
-    nxt = F.lead("run_start_ms").over(Window.partitionBy("name").orderBy("run_start_ms"))
-    per_run = per_run.withColumn("_next_start", nxt)
+    # The next run's start is the previous row when runs are scanned latest
+    # first; the ordered scan keeps a student with very many runs parallel.
+    per_run = keyed_scan(per_run.withColumn("_desc", -F.col("run_start_ms")), ["name"], ["_desc"],
+                         [Lag("run_start_ms", "_next_start")])
     due = per_run.where((F.col("_fell") == 1) & (F.col("_next_start").isNull()
                                                  | (F.col("_next_start") > F.col("run_start_ms") + ALERT_DELAY_MS)))
     return due.select("name", F.timestamp_millis(F.col("run_start_ms") + ALERT_DELAY_MS).alias("alert_ts"),

@@ -83,8 +83,17 @@ class PartitionCommitter:
             batch_max is not None or previous_max is not None) else None
         if watermark is not None:
             seen = spark.read.parquet(f"{self.log_dir}/partitions")
-            due = (seen.where(F.col("part_start") < F.lit(watermark - self.delay_ms))
-                   .select(*self.partition_cols).distinct().collect())
-            add_partitions(spark, self.table, [r.asDict() for r in due])
+            due = seen.where(F.col("part_start") < F.lit(watermark - self.delay_ms)).select(*self.partition_cols)
+            try:
+                committed = spark.read.parquet(f"{self.log_dir}/committed")
+                due = due.join(committed, self.partition_cols, "left_anti")
+            except AnalysisException:
+                pass             # nothing committed yet
+            # Only partitions not committed before: at most those of recent batches.
+            newly = [r.asDict() for r in due.distinct().collect()]
+            add_partitions(spark, self.table, newly)
+            if newly:
+                (spark.createDataFrame(newly, seen.select(*self.partition_cols).schema)
+                 .write.mode("append").parquet(f"{self.log_dir}/committed"))
         spark.createDataFrame([(batch_id, watermark)], "batch_id long, max_event_ms long").write.mode(
             "append").parquet(f"{self.log_dir}/batches")
