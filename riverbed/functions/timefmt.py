@@ -35,9 +35,12 @@ def wall_text_to_instant(text: Column, offset: str = LOCAL_OFFSET) -> Column:
     return F.when(ok, F.to_utc_timestamp(text.try_cast("timestamp"), offset))
 
 
-def local_date(ts: Column, offset: str = LOCAL_OFFSET) -> Column:
-    """Calendar date of an instant on the wall clock at ``offset``."""
-    return F.to_date(F.from_utc_timestamp(ts, offset))
+def local_date(ts: Column, offset_ms: int = LOCAL_OFFSET_MS) -> Column:
+    """Calendar date of an instant on the wall clock ``offset_ms`` ahead of UTC.
+
+    Pure epoch arithmetic, so it does not depend on the session time zone.
+    """
+    return F.date_from_unix_date(F.floor((F.unix_millis(ts) + F.lit(offset_ms)) / F.lit(DAY_MS)).cast("int"))
 
 
 def next_local_midnight_ms(ms: Column, offset_ms: int = LOCAL_OFFSET_MS) -> Column:

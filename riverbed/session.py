@@ -63,3 +63,14 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def use_utc(spark: SparkSession) -> None:
+    """Bind time expressions built from now on to UTC.
+
+    The warehouse stores UTC instants and renders folder names and wall-clock
+    texts from them; Spark fixes the session time zone of an expression when
+    the DataFrame is built, so readers call this before building any job.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

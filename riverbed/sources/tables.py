@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riverbed.session import use_utc
+
 # Landed message topics keep Kafka's partition, offset and arrival timestamp.
 TOPIC_SCHEMA = ("kafka_partition INT, kafka_offset BIGINT, kafka_ts TIMESTAMP, "
                 "value STRING")
@@ -33,6 +35,7 @@ def table_path(base: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one table of the warehouse folder ``base`` with its declared schema."""
+    use_utc(spark)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
@@ -48,6 +51,7 @@ def read_table_stream(spark: SparkSession, base: str, name: str,
     matches exactly the table's own name (the last letter as a one-character
     class); it works for both layouts.
     """
+    use_utc(spark)
     path = table_path(base, name)
     glob = path[:-1] + "[" + path[-1] + "]"
     reader = spark.readStream.schema(SCHEMAS[name])

@@ -153,3 +153,15 @@ def test_dates_at_utc_plus_8(spark):
     assert r["text"] == "2020-09-26 00:00:02"
     assert r["parsed"] == 1553588724000
     assert r["next1"] == r["next2"] == 1601136000000
+
+
+def test_jobs_do_not_depend_on_the_session_time_zone(spark, data_root):
+    import os
+    from compare import compare, duck_connection
+    from riverbed.plans import apps
+    base = os.path.join(data_root, "sf0.01")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    df = apps.app_daily_metrics(spark, base)
+    assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+    problem = compare(df, duck_connection(base), apps.APP_DAILY_METRICS_SQL)
+    assert not problem, problem
