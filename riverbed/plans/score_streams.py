@@ -63,16 +63,20 @@ SCORE_SIDE_OUTPUTS_SQL = "SELECT seq, subject FROM score_feed"
 
 
 def subject_totals_after_restart(spark: SparkSession, base: str, run_dir: str | None = None,
-                                 rows_per_batch: int = 50_000, restarts: int = 2) -> DataFrame:
+                                 rows_per_batch: int | None = None, restarts: int = 2,
+                                 batches: int = 6) -> DataFrame:
     """A streaming per-subject total, stopped and restarted from its checkpoint.
 
     The feed is replayed in arrival order; the query is stopped after each
     share of the blocks and restarted on the same checkpoint ``restarts``
     times.  Updated totals go to a merge table keyed by batch id, so a
-    retried batch rewrites the same delta.
+    retried batch rewrites the same delta.  Without ``rows_per_batch`` the
+    feed is cut into about ``batches`` micro-batches.
     """
     run = run_dir or new_run_dir(spark, "subject_totals")
     feed = read_table(spark, base, "score_feed")
+    if rows_per_batch is None:
+        rows_per_batch = max(1, -(-feed.count() // batches))
     n_blocks = stage_blocks(feed, ARRIVAL, rows_per_batch, f"{run}/replay", publish=False)
     table = MergeTable(f"{run}/totals", lambda b: b, newest_per_key(["subject"]), compact_every=4)
     cuts = sorted({round(n_blocks * (i + 1) / (restarts + 1)) for i in range(restarts + 1)})
