@@ -10,7 +10,8 @@ from riverbed.session import new_run_dir
 from riverbed.sources.replay import publish_blocks, publish_end_marker, replay_stream, stage_blocks
 from riverbed.sources.tables import SCHEMAS, read_table, read_table_stream
 from riverbed.streaming.runs import run_until_caught_up
-from riverbed.streaming.processors import score_run_states, score_timer_alert_stream
+from riverbed.streaming.processors import (score_decline_alert_stream, score_run_states,
+                                          score_timer_alert_stream)
 from riverbed.streaming.sinks import (MergeTable, hourly_bucket, json_lines, newest_per_key, orc_sink,
                                       tee, text_sink, with_field_bucket)
 
@@ -116,31 +117,49 @@ def student_score_state_stream(spark: SparkSession, base: str, run_dir: str | No
                        F.timestamp_millis("last_rise_ms").alias("last_rise_ts"), "runs", "rows")
 
 
-def score_timer_alerts_stream(spark: SparkSession, base: str, run_dir: str | None = None,
-                              rows_per_batch: int = 50_000, close_at_end: bool = True) -> DataFrame:
-    """The as-coded timer alerts from keyed state with event-time timers.
-
-    The feed is replayed in arrival order.  With ``close_at_end`` far-future
-    rows without a score end the input, so every pending timer fires, as at
-    the end of a bounded input; the result then equals
-    ``score_state.score_timer_alerts``.
-    """
-    run = run_dir or new_run_dir(spark, "score_alerts_stream")
+def _replay_scores_until_closed(spark: SparkSession, base: str, run: str, rows_per_batch: int,
+                                close_at_end: bool) -> DataFrame:
+    """The score feed replayed in arrival order, optionally followed by two far-future
+    rows without a score: the first moves the watermark past every deadline, the
+    second runs the timers against that watermark, as at the end of a bounded input."""
     feed = read_table(spark, base, "score_feed")
     n_blocks = stage_blocks(feed, ARRIVAL, rows_per_batch, f"{run}/replay")
     if close_at_end:
         last = feed.agg(F.max("proc_ts"), F.max("seq")).first()
         if last[0] is not None:
-            # Two marker batches: the first moves the watermark past every
-            # deadline, the second runs the timers against that watermark.
             for i in (1, 2):
                 end = (last[1] + i, last[0] + dt.timedelta(days=i), None, None, None, None, None, None, None, None)
                 publish_end_marker(spark, f"{run}/replay", [end], SCHEMAS["score_feed"], n_blocks + i - 1)
     stream = replay_stream(spark, f"{run}/replay", SCHEMAS["score_feed"])
-    rows = stream.select("name", "proc_ts", F.unix_millis("proc_ts").alias("proc_ms"), "seq", "score", "event_ms")
-    alerts = score_timer_alert_stream(rows)
-    writer = (alerts.writeStream.format("parquet").option("path", f"{run}/alerts")
+    return stream.select("name", "proc_ts", F.unix_millis("proc_ts").alias("proc_ms"), "seq", "score", "event_ms")
+
+
+def score_timer_alerts_stream(spark: SparkSession, base: str, run_dir: str | None = None,
+                              rows_per_batch: int = 50_000, close_at_end: bool = True) -> DataFrame:
+    """The as-coded timer alerts from keyed state with event-time timers.
+
+    With ``close_at_end`` every pending timer fires at the end of the replayed
+    input; the result then equals ``score_state.score_timer_alerts``.
+    """
+    run = run_dir or new_run_dir(spark, "score_alerts_stream")
+    rows = _replay_scores_until_closed(spark, base, run, rows_per_batch, close_at_end)
+    writer = (score_timer_alert_stream(rows).writeStream.format("parquet").option("path", f"{run}/alerts")
               .option("checkpointLocation", f"{run}/ckpt").outputMode("append"))
     run_until_caught_up(writer)
     out = spark.read.schema("name STRING, alert_ms BIGINT, score INT, first_event_ms BIGINT").parquet(f"{run}/alerts")
     return out.select("name", F.timestamp_millis("alert_ms").alias("alert_ts"), "score", "first_event_ms")
+
+
+def score_decline_alerts_stream(spark: SparkSession, base: str, run_dir: str | None = None,
+                                rows_per_batch: int = 50_000, close_at_end: bool = True) -> DataFrame:
+    """Decline alerts from keyed state: a rise cancels the pending timer.
+
+    Equals ``score_state.score_decline_alerts`` when the input is closed at the end.
+    """
+    run = run_dir or new_run_dir(spark, "score_decline_stream")
+    rows = _replay_scores_until_closed(spark, base, run, rows_per_batch, close_at_end)
+    writer = (score_decline_alert_stream(rows).writeStream.format("parquet").option("path", f"{run}/alerts")
+              .option("checkpointLocation", f"{run}/ckpt").outputMode("append"))
+    run_until_caught_up(writer)
+    out = spark.read.schema("name STRING, alert_ms BIGINT, score INT").parquet(f"{run}/alerts")
+    return out.select("name", F.timestamp_millis("alert_ms").alias("alert_ts"), "score")

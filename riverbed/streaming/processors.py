@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
 RUN_STATE = StructType([
     StructField("first_event_ms", LongType()), StructField("latest_score", IntegerType()),
@@ -152,3 +152,73 @@ def score_timer_alert_stream(rows: DataFrame, delay_ms: int = 11_000) -> DataFra
     return watermarked.groupBy("name").transformWithStateInPandas(
         statefulProcessor=ScoreTimerAlerts(delay_ms), outputStructType=ALERT_OUTPUT,
         outputMode="Append", timeMode="EventTime")
+
+
+DECLINE_STATE = StructType([
+    StructField("latest_score", IntegerType()), StructField("deadline_ms", LongType()),
+    StructField("fell", BooleanType()),
+])
+DECLINE_OUTPUT = "name string, alert_ms long, score int"
+
+
+class ScoreDeclineAlerts(StatefulProcessor):
+    """One alert per run whose score fell and did not rise again within the delay.
+
+    A run arms a timer at ``start + delay``; a rise starts a new run and
+    cancels the pending timer.  When the deadline passes (a row exactly at
+    the deadline is applied first) the run alerts if a fall was seen by
+    then, with the latest score.  Rows without a score are skipped here, so
+    they still move the watermark.
+    """
+
+    def __init__(self, delay_ms: int = 11_000):
+        self.delay_ms = delay_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState("decline_state", DECLINE_STATE)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows))
+        pdf = pdf[pdf["score"].notna()].sort_values(["proc_ms", "seq"])
+        if pdf.empty:
+            return
+        latest, deadline, fell = self.state.get() if self.state.exists() else (None, None, False)
+        out = []
+        for t, score in zip(pdf["proc_ms"].tolist(), pdf["score"].astype("int64").tolist()):
+            if deadline is not None and deadline < t:
+                if fell:
+                    out.append((key[0], deadline, latest))
+                self.handle.deleteTimer(deadline)
+                deadline, fell = None, False
+            if latest is None or score > latest:
+                if deadline is not None:
+                    self.handle.deleteTimer(deadline)
+                deadline, fell = t + self.delay_ms, False
+                self.handle.registerTimer(deadline)
+            elif score < latest and deadline is not None:
+                fell = True
+            latest = score
+        self.state.update((latest, deadline, fell))
+        if out:
+            yield pd.DataFrame(out, columns=["name", "alert_ms", "score"])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        if not self.state.exists():
+            return
+        latest, deadline, fell = self.state.get()
+        if deadline == expiredTimerInfo.getExpiryTimeInMs():
+            self.state.update((latest, None, False))
+            if fell:
+                yield pd.DataFrame([(key[0], deadline, latest)], columns=["name", "alert_ms", "score"])
+
+    def close(self) -> None:
+        pass
+
+
+def score_decline_alert_stream(rows: DataFrame, delay_ms: int = 11_000) -> DataFrame:
+    """Apply ``ScoreDeclineAlerts`` to ``(name, proc_ts, proc_ms, seq, score)`` rows."""
+    watermarked = rows.withWatermark("proc_ts", "1 millisecond")
+    return watermarked.groupBy("name").transformWithStateInPandas(
+        statefulProcessor=ScoreDeclineAlerts(delay_ms), outputStructType=DECLINE_OUTPUT,
+        outputMode="Append", timeMode="EventTime")

@@ -132,3 +132,10 @@ def test_timer_alert_stream_matches_batch(spark, data_root, scratch):
     df = score_streams.score_timer_alerts_stream(spark, base, run_dir=scratch, rows_per_batch=900)
     problem = compare(df, duck_connection(base), score_state.SCORE_TIMER_ALERTS_SQL)
     assert not problem, problem
+
+
+def test_decline_alert_stream_matches_batch(spark, data_root, scratch):
+    base = os.path.join(data_root, "sf0.01")
+    df = score_streams.score_decline_alerts_stream(spark, base, run_dir=scratch, rows_per_batch=800)
+    problem = compare(df, duck_connection(base), score_state.SCORE_DECLINE_ALERTS_SQL)
+    assert not problem, problem
