@@ -10,8 +10,8 @@ from riverbed.session import new_run_dir
 from riverbed.sources.replay import publish_blocks, publish_end_marker, replay_stream, stage_blocks
 from riverbed.sources.tables import SCHEMAS, read_table, read_table_stream
 from riverbed.streaming.runs import run_until_caught_up
-from riverbed.streaming.processors import (score_decline_alert_stream, score_run_states,
-                                          score_timer_alert_stream)
+from riverbed.streaming.processors import (count_or_timeout_stream, score_decline_alert_stream,
+                                          score_run_states, score_timer_alert_stream)
 from riverbed.streaming.sinks import (MergeTable, hourly_bucket, json_lines, newest_per_key, orc_sink,
                                       tee, text_sink, with_field_bucket)
 
@@ -131,7 +131,8 @@ def _replay_scores_until_closed(spark: SparkSession, base: str, run: str, rows_p
                 end = (last[1] + i, last[0] + dt.timedelta(days=i), None, None, None, None, None, None, None, None)
                 publish_end_marker(spark, f"{run}/replay", [end], SCHEMAS["score_feed"], n_blocks + i - 1)
     stream = replay_stream(spark, f"{run}/replay", SCHEMAS["score_feed"])
-    return stream.select("name", "proc_ts", F.unix_millis("proc_ts").alias("proc_ms"), "seq", "score", "event_ms")
+    return stream.select("name", "proc_ts", F.unix_millis("proc_ts").alias("proc_ms"), "seq", "score", "event_ms",
+                         "subject")
 
 
 def score_timer_alerts_stream(spark: SparkSession, base: str, run_dir: str | None = None,
@@ -163,3 +164,26 @@ def score_decline_alerts_stream(spark: SparkSession, base: str, run_dir: str | N
     run_until_caught_up(writer)
     out = spark.read.schema("name STRING, alert_ms BIGINT, score INT").parquet(f"{run}/alerts")
     return out.select("name", F.timestamp_millis("alert_ms").alias("alert_ts"), "score")
+
+
+def subject_count_or_timeout_stream(spark: SparkSession, base: str, run_dir: str | None = None,
+                                    rows_per_batch: int = 50_000, size: int = 3, interval_ms: int = 5000,
+                                    window_ms: int = 20_000) -> DataFrame:
+    """Count-or-timeout firings of subject windows from keyed state with timers.
+
+    Equals ``score_windows.subject_count_or_timeout`` when the input is closed at the end.
+    """
+    run = run_dir or new_run_dir(spark, "subject_trigger_stream")
+    rows = _replay_scores_until_closed(spark, base, run, rows_per_batch, True)
+    keyed = rows.select(F.col("name").alias("_name"), F.col("proc_ts").alias("ts"), F.col("proc_ms").alias("t"),
+                        "seq", F.col("subject").alias("key"))
+    # The far-future closing rows carry no name; they only move the watermark.
+    keyed = keyed.where(F.col("key").isNotNull() | F.col("_name").isNull()).drop("_name")
+    fired = count_or_timeout_stream(keyed, size, interval_ms, window_ms).where(F.col("key").isNotNull())
+    writer = (fired.writeStream.format("parquet").option("path", f"{run}/firings")
+              .option("checkpointLocation", f"{run}/ckpt").outputMode("append"))
+    run_until_caught_up(writer)
+    out = spark.read.schema("key STRING, ws BIGINT, fire_ms BIGINT, fire_kind STRING, rows BIGINT").parquet(
+        f"{run}/firings")
+    return out.select(F.col("key").alias("subject"), F.timestamp_millis("ws").alias("window_start"),
+                      F.timestamp_millis("fire_ms").alias("fire_time"), "fire_kind", "rows")

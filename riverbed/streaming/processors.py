@@ -222,3 +222,98 @@ def score_decline_alert_stream(rows: DataFrame, delay_ms: int = 11_000) -> DataF
     return watermarked.groupBy("name").transformWithStateInPandas(
         statefulProcessor=ScoreDeclineAlerts(delay_ms), outputStructType=DECLINE_OUTPUT,
         outputMode="Append", timeMode="EventTime")
+
+
+TRIGGER_STATE = StructType([
+    StructField("ws", LongType()), StructField("rows", LongType()), StructField("counter", LongType()),
+    StructField("deadline_ms", LongType()),
+])
+TRIGGER_OUTPUT = "key string, ws long, fire_ms long, fire_kind string, rows long"
+
+
+class CountOrTimeoutTrigger(StatefulProcessor):
+    """Count-or-timeout firing of tumbling arrival windows, per key.
+
+    A row arriving with the new-row counter at 0 arms a timer at its arrival
+    plus ``interval_ms``; the row bringing the counter to ``size`` fires
+    'count' and cancels that timer; a timer due before the window end fires
+    'timer'; the window end fires 'end' and clears the key.  Rows arrive as
+    ``(key, t, seq)`` with event-time timers on arrival time.
+    """
+
+    def __init__(self, size: int, interval_ms: int, window_ms: int):
+        self.size, self.interval_ms, self.window_ms = size, interval_ms, window_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState("trigger_state", TRIGGER_STATE)
+
+    def _load(self):
+        return list(self.state.get()) if self.state.exists() else None
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows)).sort_values(["t", "seq"])
+        st = self._load()
+        out = []
+        for t in pdf["t"].astype("int64").tolist():
+            if st is not None:
+                ws, seen, counter, deadline = st
+                if deadline is not None and deadline < t:
+                    out.append((key[0], ws, deadline, "timer", seen))
+                    self.handle.deleteTimer(deadline)
+                    st[2], st[3] = 0, None
+                if ws + self.window_ms <= t:
+                    out.append((key[0], ws, ws + self.window_ms, "end", seen))
+                    self.handle.deleteTimer(ws + self.window_ms)
+                    st = None
+            if st is None:
+                ws = t - t % self.window_ms
+                st = [ws, 0, 0, None]
+                self.handle.registerTimer(ws + self.window_ms)
+            st[1] += 1
+            if st[2] == 0:
+                deadline = t + self.interval_ms
+                if deadline < st[0] + self.window_ms:
+                    st[3] = deadline
+                    self.handle.registerTimer(deadline)
+            st[2] += 1
+            if st[2] >= self.size:
+                out.append((key[0], st[0], t, "count", st[1]))
+                if st[3] is not None:
+                    self.handle.deleteTimer(st[3])
+                st[2], st[3] = 0, None
+        if st is None:
+            self.state.clear()
+        else:
+            self.state.update(tuple(st))
+        if out:
+            yield pd.DataFrame(out, columns=["key", "ws", "fire_ms", "fire_kind", "rows"])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        st = self._load()
+        if st is None:
+            return
+        at = expiredTimerInfo.getExpiryTimeInMs()
+        ws, seen, counter, deadline = st
+        out = []
+        if deadline is not None and deadline <= at and deadline < ws + self.window_ms:
+            out.append((key[0], ws, deadline, "timer", seen))
+            st[2], st[3] = 0, None
+        if at >= ws + self.window_ms:
+            out.append((key[0], ws, ws + self.window_ms, "end", seen))
+            self.state.clear()
+        else:
+            self.state.update(tuple(st))
+        if out:
+            yield pd.DataFrame(out, columns=["key", "ws", "fire_ms", "fire_kind", "rows"])
+
+    def close(self) -> None:
+        pass
+
+
+def count_or_timeout_stream(rows: DataFrame, size: int, interval_ms: int, window_ms: int) -> DataFrame:
+    """Apply ``CountOrTimeoutTrigger`` to ``(key, ts, t, seq)`` rows (``t`` = epoch ms of ``ts``)."""
+    watermarked = rows.withWatermark("ts", "1 millisecond")
+    return watermarked.groupBy("key").transformWithStateInPandas(
+        statefulProcessor=CountOrTimeoutTrigger(size, interval_ms, window_ms), outputStructType=TRIGGER_OUTPUT,
+        outputMode="Append", timeMode="EventTime")

@@ -139,3 +139,12 @@ def test_decline_alert_stream_matches_batch(spark, data_root, scratch):
     df = score_streams.score_decline_alerts_stream(spark, base, run_dir=scratch, rows_per_batch=800)
     problem = compare(df, duck_connection(base), score_state.SCORE_DECLINE_ALERTS_SQL)
     assert not problem, problem
+
+
+def test_count_or_timeout_stream_matches_batch(spark, data_root, scratch):
+    from riverbed.plans import score_windows
+    base = os.path.join(data_root, "sf0.01")
+    got = score_streams.subject_count_or_timeout_stream(spark, base, run_dir=scratch, rows_per_batch=800)
+    want = score_windows.subject_count_or_timeout(spark, base)
+    assert got.exceptAll(want).count() == 0
+    assert want.exceptAll(got).count() == 0
