@@ -49,8 +49,8 @@ def on_miss(joined: DataFrame, matched: Column, mode: str, message: str = "looku
     if mode == "drop":
         return joined.where(matched)
     if mode == "error":
-        return joined.withColumn("_miss_check", F.when(matched, F.lit(None)).otherwise(
-            F.raise_error(F.lit(message)))).drop("_miss_check")
+        # A filter is always evaluated (a dropped check column would be pruned).
+        return joined.where(F.when(matched, F.lit(True)).otherwise(F.raise_error(F.lit(message)).cast("boolean")))
     raise ValueError(f"unknown miss policy {mode!r}")
 
 
