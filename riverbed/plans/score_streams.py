@@ -10,7 +10,8 @@ from riverbed.session import new_run_dir
 from riverbed.sources.replay import publish_blocks, publish_end_marker, replay_stream, stage_blocks
 from riverbed.sources.tables import SCHEMAS, read_table, read_table_stream
 from riverbed.streaming.runs import run_until_caught_up
-from riverbed.streaming.processors import (count_or_timeout_stream, score_decline_alert_stream,
+from riverbed.streaming.processors import (count_or_timeout_stream, count_window_stream,
+                                          cumulative_window_stream, score_decline_alert_stream,
                                           score_run_states, score_timer_alert_stream)
 from riverbed.streaming.sinks import (MergeTable, hourly_bucket, json_lines, newest_per_key, orc_sink,
                                       tee, text_sink, with_field_bucket)
@@ -187,3 +188,37 @@ def subject_count_or_timeout_stream(spark: SparkSession, base: str, run_dir: str
         f"{run}/firings")
     return out.select(F.col("key").alias("subject"), F.timestamp_millis("ws").alias("window_start"),
                       F.timestamp_millis("fire_ms").alias("fire_time"), "fire_kind", "rows")
+
+
+COUNT_WINDOW_SCHEMA = "subject STRING, window_index BIGINT, first_seq BIGINT, last_seq BIGINT, score_sum BIGINT"
+
+
+def _stream_to_parquet(df: DataFrame, run: str, schema: str) -> DataFrame:
+    """Run an append-mode stream into parquet files and read them back."""
+    writer = (df.writeStream.format("parquet").option("path", f"{run}/out")
+              .option("checkpointLocation", f"{run}/ckpt").outputMode("append"))
+    run_until_caught_up(writer)
+    return df.sparkSession.read.schema(schema).parquet(f"{run}/out")
+
+
+def subject_count_windows_stream(spark: SparkSession, base: str, run_dir: str | None = None,
+                                 rows_per_batch: int = 50_000, size: int = 5) -> DataFrame:
+    """Score sums over every ``size`` rows of a subject, from keyed state; equals
+    ``score_windows.subject_count_windows`` at any batch size."""
+    run = run_dir or new_run_dir(spark, "count_windows_stream")
+    rows = _replay_scores_until_closed(spark, base, run, rows_per_batch, False)
+    rows = rows.where(F.col("subject").isNotNull()).select("subject", "proc_ms", "seq", "score")
+    return _stream_to_parquet(count_window_stream(rows, size), run, COUNT_WINDOW_SCHEMA)
+
+
+def score_cumulative_windows_stream(spark: SparkSession, base: str, run_dir: str | None = None,
+                                    rows_per_batch: int = 50_000, window_ms: int = 5000) -> DataFrame:
+    """Each score value's 5-second window sums with a never-reset running total, from
+    keyed state with window-end timers; equals ``score_windows.score_cumulative_windows``
+    when the input is closed at the end."""
+    run = run_dir or new_run_dir(spark, "cumulative_stream")
+    rows = _replay_scores_until_closed(spark, base, run, rows_per_batch, True)
+    sums = cumulative_window_stream(rows.select("score", "proc_ts", "proc_ms", "seq"), window_ms)
+    out = _stream_to_parquet(sums.where(F.col("score").isNotNull()), run,
+                             "score INT, ws BIGINT, window_sum BIGINT, running_sum BIGINT")
+    return out.select("score", F.timestamp_millis("ws").alias("window_start"), "window_sum", "running_sum")

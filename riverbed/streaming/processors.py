@@ -11,7 +11,7 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
@@ -317,3 +317,117 @@ def count_or_timeout_stream(rows: DataFrame, size: int, interval_ms: int, window
     return watermarked.groupBy("key").transformWithStateInPandas(
         statefulProcessor=CountOrTimeoutTrigger(size, interval_ms, window_ms), outputStructType=TRIGGER_OUTPUT,
         outputMode="Append", timeMode="EventTime")
+
+
+COUNT_WINDOW_STATE = StructType([
+    StructField("index", LongType()), StructField("rows", LongType()), StructField("first_seq", LongType()),
+    StructField("score_sum", LongType()),
+])
+COUNT_WINDOW_OUTPUT = "subject string, window_index long, first_seq long, last_seq long, score_sum long"
+
+
+class CountWindows(StatefulProcessor):
+    """Every ``size`` consecutive rows of a key form a window; an incomplete tail waits.
+
+    Rows: ``(subject, proc_ms, seq, score)``; the window's score sum is null
+    when all its scores are null.
+    """
+
+    def __init__(self, size: int):
+        self.size = size
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("count_window", COUNT_WINDOW_STATE)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows)).sort_values(["proc_ms", "seq"])
+        index, count, first_seq, total = self.state.get() if self.state.exists() else (0, 0, None, None)
+        out = []
+        for seq, score in zip(pdf["seq"].tolist(), pdf["score"].tolist()):
+            if count == 0:
+                first_seq, total = int(seq), None
+            if not pd.isna(score):
+                total = int(score) + (total or 0)
+            count += 1
+            if count == self.size:
+                out.append((key[0], index, first_seq, int(seq), total))
+                index, count, first_seq, total = index + 1, 0, None, None
+        self.state.update((index, count, first_seq, total))
+        if out:
+            yield pd.DataFrame(out, columns=["subject", "window_index", "first_seq", "last_seq", "score_sum"])
+
+    def close(self) -> None:
+        pass
+
+
+CUMULATIVE_STATE = StructType([
+    StructField("ws", LongType()), StructField("window_sum", LongType()), StructField("running", LongType()),
+])
+CUMULATIVE_OUTPUT = "key string, ws long, window_sum long, running_sum long"
+
+
+class CumulativeWindows(StatefulProcessor):
+    """Per key, each tumbling window's sum and the running total over all its windows.
+
+    A window closes when a later row of the key arrives or when the watermark
+    passes its end (an event-time timer); the total is never reset.  Rows:
+    ``(score, proc_ms, seq)``; rows without a score are skipped here so they
+    still move the watermark.  The grouping key is the score as text.
+    """
+
+    def __init__(self, window_ms: int):
+        self.window_ms = window_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState("cumulative", CUMULATIVE_STATE)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows))
+        pdf = pdf[pdf["score"].notna()].sort_values(["proc_ms", "seq"])
+        if pdf.empty:
+            return
+        ws, window_sum, running = self.state.get() if self.state.exists() else (None, 0, 0)
+        out = []
+        for t, score in zip(pdf["proc_ms"].astype("int64").tolist(), pdf["score"].astype("int64").tolist()):
+            w = t - t % self.window_ms
+            if ws is not None and w != ws:
+                out.append((key[0], ws, window_sum, running))
+                self.handle.deleteTimer(ws + self.window_ms)
+                ws = None
+            if ws is None:
+                ws, window_sum = w, 0
+                self.handle.registerTimer(ws + self.window_ms)
+            window_sum += score
+            running += score
+        self.state.update((ws, window_sum, running))
+        if out:
+            yield pd.DataFrame(out, columns=["key", "ws", "window_sum", "running_sum"])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        if not self.state.exists():
+            return
+        ws, window_sum, running = self.state.get()
+        if ws is not None and ws + self.window_ms == expiredTimerInfo.getExpiryTimeInMs():
+            self.state.update((None, 0, running))
+            yield pd.DataFrame([(key[0], ws, window_sum, running)],
+                               columns=["key", "ws", "window_sum", "running_sum"])
+
+    def close(self) -> None:
+        pass
+
+
+def count_window_stream(rows: DataFrame, size: int) -> DataFrame:
+    """Apply ``CountWindows`` to ``(subject, proc_ms, seq, score)`` rows of non-null subjects."""
+    return rows.groupBy("subject").transformWithStateInPandas(
+        statefulProcessor=CountWindows(size), outputStructType=COUNT_WINDOW_OUTPUT, outputMode="Append",
+        timeMode="None")
+
+
+def cumulative_window_stream(rows: DataFrame, window_ms: int) -> DataFrame:
+    """Apply ``CumulativeWindows`` to ``(score, proc_ts, proc_ms, seq)`` rows; returns ``score`` back as INT."""
+    watermarked = rows.withWatermark("proc_ts", "1 millisecond").withColumn("key", F.col("score").cast("string"))
+    out = watermarked.groupBy("key").transformWithStateInPandas(
+        statefulProcessor=CumulativeWindows(window_ms), outputStructType=CUMULATIVE_OUTPUT, outputMode="Append",
+        timeMode="EventTime")
+    return out.select(F.col("key").cast("int").alias("score"), "ws", "window_sum", "running_sum")

@@ -148,3 +148,13 @@ def test_count_or_timeout_stream_matches_batch(spark, data_root, scratch):
     want = score_windows.subject_count_or_timeout(spark, base)
     assert got.exceptAll(want).count() == 0
     assert want.exceptAll(got).count() == 0
+
+
+def test_count_and_cumulative_window_streams_match_batch(spark, data_root, scratch):
+    from riverbed.plans import score_windows
+    base = os.path.join(data_root, "sf0.01")
+    con = duck_connection(base)
+    got = score_streams.subject_count_windows_stream(spark, base, run_dir=f"{scratch}/a", rows_per_batch=800)
+    assert not compare(got, con, score_windows.SUBJECT_COUNT_WINDOWS_SQL)
+    got = score_streams.score_cumulative_windows_stream(spark, base, run_dir=f"{scratch}/b", rows_per_batch=800)
+    assert not compare(got, con, score_windows.SCORE_CUMULATIVE_WINDOWS_SQL)
