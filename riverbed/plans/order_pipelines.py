@@ -25,6 +25,7 @@ from riverbed.sources.tables import SCHEMAS, TOPIC_SCHEMA, read_table
 from riverbed.sources.topic import (ARRIVAL_ORDER, MESSAGE_KEY, arrival_key, distinct_messages,
                                     distinct_messages_stream, order_stream, valid_orders_from,
                                     with_order_fields)
+from riverbed.streaming.processors import running_window_totals_stream
 from riverbed.streaming.runs import run_until_caught_up
 from riverbed.streaming.sinks import (FileKeyValueStore, MergeTable, orc_sink,
                                       upsert_partitions, with_field_bucket)
@@ -239,3 +240,27 @@ FROM orders GROUP BY id
 """
 
 ORDER_FEED_REPLAY_SQL = "SELECT DISTINCT kafka_partition, kafka_offset, kafka_ts, value FROM order_feed"
+
+
+def live_product_running_totals_stream(spark: SparkSession, base: str, run_dir: str | None = None,
+                                       rows_per_batch: int = 50_000) -> DataFrame:
+    """Fire on every order: its product window's running count and amount, from keyed state.
+
+    The topic is replayed in arrival order; equals
+    ``order_totals.live_product_running_totals`` at any batch size.
+    """
+    run = run_dir or new_run_dir(spark, "running_totals_stream")
+    msgs = distinct_messages(read_table(spark, base, "order_feed"))
+    stage_blocks(msgs, list(ARRIVAL_ORDER), rows_per_batch, f"{run}/replay")
+    valid = valid_orders_from(replay_stream(spark, f"{run}/replay", SCHEMAS["order_feed"]),
+                              fields=("commodity_id", "amount"))
+    priced = valid.where(is_decimal_text(F.col("amount"))).select(
+        "commodity_id", F.unix_millis("kafka_ts").alias("t"), "kafka_partition", "kafka_offset",
+        F.col("amount").cast("double").alias("amount"))
+    fired = running_window_totals_stream(priced, 300_000)
+    run_until_caught_up(fired.writeStream.format("parquet").option("path", f"{run}/out")
+                        .option("checkpointLocation", f"{run}/ckpt").outputMode("append"))
+    out = spark.read.schema("kafka_partition INT, kafka_offset BIGINT, commodity_id STRING, window_start_ms BIGINT, "
+                            "running_count BIGINT, running_amount DOUBLE").parquet(f"{run}/out")
+    return out.select("kafka_partition", "kafka_offset", "commodity_id",
+                      F.timestamp_millis("window_start_ms").alias("window_start"), "running_count", "running_amount")

@@ -12,7 +12,7 @@ from riverbed.sources.tables import SCHEMAS, read_table, read_table_stream
 from riverbed.streaming.runs import run_until_caught_up
 from riverbed.streaming.processors import (count_or_timeout_stream, count_window_stream,
                                           cumulative_window_stream, score_decline_alert_stream,
-                                          score_run_states, score_timer_alert_stream)
+                                          score_run_states, score_timer_alert_stream, threshold_panes_stream)
 from riverbed.streaming.sinks import (MergeTable, hourly_bucket, json_lines, newest_per_key, orc_sink,
                                       tee, text_sink, with_field_bucket)
 
@@ -222,3 +222,18 @@ def score_cumulative_windows_stream(spark: SparkSession, base: str, run_dir: str
     out = _stream_to_parquet(sums.where(F.col("score").isNotNull()), run,
                              "score INT, ws BIGINT, window_sum BIGINT, running_sum BIGINT")
     return out.select("score", F.timestamp_millis("ws").alias("window_start"), "window_sum", "running_sum")
+
+
+def subject_threshold_panes_stream(spark: SparkSession, base: str, run_dir: str | None = None,
+                                   rows_per_batch: int = 50_000, threshold: int = 2) -> DataFrame:
+    """Fire-and-purge panes of subject windows from keyed state; equals
+    ``score_windows.subject_threshold_panes`` at any batch size."""
+    run = run_dir or new_run_dir(spark, "threshold_panes_stream")
+    rows = _replay_scores_until_closed(spark, base, run, rows_per_batch, False)
+    rows = rows.where(F.col("subject").isNotNull()).select(
+        "subject", F.col("proc_ms").alias("t"), "seq", F.lit(1).alias("value"))
+    out = _stream_to_parquet(threshold_panes_stream(rows, threshold, 5000), run,
+                             "subject STRING, window_start_ms BIGINT, pane_index INT, rows BIGINT, "
+                             "first_seq BIGINT, last_seq BIGINT")
+    return out.select("subject", F.timestamp_millis("window_start_ms").alias("window_start"), "pane_index", "rows",
+                      "first_seq", "last_seq")

@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StructField, StructType
 
 RUN_STATE = StructType([
     StructField("first_event_ms", LongType()), StructField("latest_score", IntegerType()),
@@ -431,3 +431,103 @@ def cumulative_window_stream(rows: DataFrame, window_ms: int) -> DataFrame:
         statefulProcessor=CumulativeWindows(window_ms), outputStructType=CUMULATIVE_OUTPUT, outputMode="Append",
         timeMode="EventTime")
     return out.select(F.col("key").cast("int").alias("score"), "ws", "window_sum", "running_sum")
+
+
+RUNNING_STATE = StructType([
+    StructField("ws", LongType()), StructField("count", LongType()), StructField("amount", DoubleType()),
+])
+RUNNING_OUTPUT = ("kafka_partition int, kafka_offset long, commodity_id string, window_start_ms long, "
+                  "running_count long, running_amount double")
+
+
+class RunningWindowTotals(StatefulProcessor):
+    """Fire on every element: a product window's running count and amount.
+
+    Rows: ``(commodity_id, t, kafka_partition, kafka_offset, amount)`` with
+    ``t`` the arrival time in epoch ms; a row of a later window starts over.
+    """
+
+    def __init__(self, window_ms: int):
+        self.window_ms = window_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("running_totals", RUNNING_STATE)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows)).sort_values(["t", "kafka_partition", "kafka_offset"])
+        ws, count, amount = self.state.get() if self.state.exists() else (None, 0, 0.0)
+        starts, counts, amounts = [], [], []
+        for t, value in zip(pdf["t"].astype("int64").tolist(), pdf["amount"].tolist()):
+            w = t - t % self.window_ms
+            if w != ws:
+                ws, count, amount = w, 0, 0.0
+            count += 1
+            amount += float(value)
+            starts.append(ws)
+            counts.append(count)
+            amounts.append(amount)
+        self.state.update((ws, count, amount))
+        yield pd.DataFrame({"kafka_partition": pdf["kafka_partition"].to_numpy(),
+                            "kafka_offset": pdf["kafka_offset"].to_numpy(), "commodity_id": key[0],
+                            "window_start_ms": starts, "running_count": counts, "running_amount": amounts})
+
+    def close(self) -> None:
+        pass
+
+
+PANE_STATE = StructType([
+    StructField("ws", LongType()), StructField("total", LongType()), StructField("panes", LongType()),
+    StructField("buffered", LongType()), StructField("first_seq", LongType()),
+])
+PANE_OUTPUT = "subject string, window_start_ms long, pane_index int, rows long, first_seq long, last_seq long"
+
+
+class ThresholdPanes(StatefulProcessor):
+    """Per key and tumbling window, fire and purge the buffered rows whenever the
+    window's running sum (never reset inside the window) reaches ``threshold``.
+
+    Rows: ``(subject, t, seq, value)``.  A row of a later window discards the
+    previous window's unfired buffer, as the window's end would.
+    """
+
+    def __init__(self, threshold: float, window_ms: int):
+        self.threshold, self.window_ms = threshold, window_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("panes", PANE_STATE)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows)).sort_values(["t", "seq"])
+        ws, total, panes, buffered, first_seq = (self.state.get() if self.state.exists()
+                                                 else (None, 0, 0, 0, None))
+        out = []
+        for t, seq, value in zip(pdf["t"].astype("int64").tolist(), pdf["seq"].astype("int64").tolist(),
+                                 pdf["value"].tolist()):
+            w = t - t % self.window_ms
+            if w != ws:
+                ws, total, panes, buffered, first_seq = w, 0, 0, 0, None
+            total += value
+            buffered += 1
+            first_seq = seq if first_seq is None else first_seq
+            if total >= self.threshold:
+                out.append((key[0], ws, panes, buffered, first_seq, seq))
+                panes, buffered, first_seq = panes + 1, 0, None
+        self.state.update((ws, total, panes, buffered, first_seq))
+        if out:
+            yield pd.DataFrame(out, columns=["subject", "window_start_ms", "pane_index", "rows", "first_seq",
+                                             "last_seq"])
+
+    def close(self) -> None:
+        pass
+
+
+def running_window_totals_stream(rows: DataFrame, window_ms: int) -> DataFrame:
+    return rows.groupBy("commodity_id").transformWithStateInPandas(
+        statefulProcessor=RunningWindowTotals(window_ms), outputStructType=RUNNING_OUTPUT, outputMode="Append",
+        timeMode="None")
+
+
+def threshold_panes_stream(rows: DataFrame, threshold: float, window_ms: int) -> DataFrame:
+    return rows.groupBy("subject").transformWithStateInPandas(
+        statefulProcessor=ThresholdPanes(threshold, window_ms), outputStructType=PANE_OUTPUT, outputMode="Append",
+        timeMode="None")

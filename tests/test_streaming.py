@@ -158,3 +158,13 @@ def test_count_and_cumulative_window_streams_match_batch(spark, data_root, scrat
     assert not compare(got, con, score_windows.SUBJECT_COUNT_WINDOWS_SQL)
     got = score_streams.score_cumulative_windows_stream(spark, base, run_dir=f"{scratch}/b", rows_per_batch=800)
     assert not compare(got, con, score_windows.SCORE_CUMULATIVE_WINDOWS_SQL)
+
+
+def test_element_trigger_streams_match_batch(spark, data_root, scratch):
+    from riverbed.plans import order_totals, score_windows
+    base = os.path.join(data_root, "sf0.01")
+    con = duck_connection(base)
+    got = score_streams.subject_threshold_panes_stream(spark, base, run_dir=f"{scratch}/a", rows_per_batch=800)
+    assert not compare(got, con, score_windows.SUBJECT_THRESHOLD_PANES_SQL)
+    got = order_pipelines.live_product_running_totals_stream(spark, base, run_dir=f"{scratch}/b", rows_per_batch=3000)
+    assert not compare(got, con, order_totals.LIVE_PRODUCT_RUNNING_TOTALS_SQL)
