@@ -10,6 +10,8 @@ from riverbed.sources.applog import parse_app_messages
 from riverbed.sources.replay import replay_stream, stage_blocks
 from riverbed.sources.tables import SCHEMAS, read_table
 from riverbed.sources.topic import ARRIVAL_ORDER, arrival_key, distinct_messages, distinct_messages_stream
+from riverbed.functions.timefmt import LOCAL_OFFSET_MS
+from riverbed.streaming.processors import day_trigger_stream
 from riverbed.streaming.runs import run_until_caught_up
 from riverbed.streaming.sinks import MergeTable
 
@@ -89,3 +91,22 @@ def app_daily_metrics_stream(spark: SparkSession, base: str, run_dir: str | None
     sink = DailyAppMetrics(f"{run}/tables")
     run_until_caught_up(ev.writeStream.foreachBatch(sink.write_batch).option("checkpointLocation", f"{run}/ckpt"))
     return sink.metrics(spark)
+
+
+def app_day_trigger_firings_stream(spark: SparkSession, base: str, run_dir: str | None = None,
+                                   rows_per_batch: int = 50_000) -> DataFrame:
+    """The day-aware trigger on each app key's 2-second arrival windows, from keyed
+    state over the replayed topic; equals ``apps.app_day_trigger_firings``."""
+    run = run_dir or new_run_dir(spark, "day_trigger_stream")
+    msgs = distinct_messages(read_table(spark, base, "app_log"))
+    stage_blocks(msgs, list(ARRIVAL_ORDER), rows_per_batch, f"{run}/replay")
+    stream = replay_stream(spark, f"{run}/replay", SCHEMAS["app_log"])
+    ev = parse_app_messages(stream, fields=("app_key", "event_ms")).where(F.col("app_key").isNotNull())
+    rows = ev.select("app_key", F.unix_millis("kafka_ts").alias("t"), "kafka_partition", "kafka_offset", "event_ms")
+    fired = day_trigger_stream(rows, 2000, LOCAL_OFFSET_MS)
+    run_until_caught_up(fired.writeStream.format("parquet").option("path", f"{run}/out")
+                        .option("checkpointLocation", f"{run}/ckpt").outputMode("append"))
+    out = spark.read.schema("app_key STRING, window_start_ms BIGINT, kafka_partition INT, kafka_offset BIGINT, "
+                            "fire_kind STRING, pane_count BIGINT").parquet(f"{run}/out")
+    return out.select("app_key", F.timestamp_millis("window_start_ms").alias("window_start"), "kafka_partition",
+                      "kafka_offset", "fire_kind", "pane_count")

@@ -531,3 +531,59 @@ def threshold_panes_stream(rows: DataFrame, threshold: float, window_ms: int) ->
     return rows.groupBy("subject").transformWithStateInPandas(
         statefulProcessor=ThresholdPanes(threshold, window_ms), outputStructType=PANE_OUTPUT, outputMode="Append",
         timeMode="None")
+
+
+DAY_TRIGGER_STATE = StructType([
+    StructField("ws", LongType()), StructField("seen", LongType()), StructField("pane", LongType()),
+])
+DAY_TRIGGER_OUTPUT = ("app_key string, window_start_ms long, kafka_partition int, kafka_offset long, "
+                      "fire_kind string, pane_count long")
+
+
+class DayTrigger(StatefulProcessor):
+    """Fire a key's tumbling arrival windows from the second element on.
+
+    The first row of a window whose device time is at or past the next local
+    midnight after its arrival, or at or past the window's last millisecond,
+    fires alone ('reset') and leaves the count; it still counts towards the
+    second row.  Rows: ``(app_key, t, kafka_partition, kafka_offset, event_ms)``.
+    """
+
+    def __init__(self, window_ms: int, offset_ms: int, day_ms: int = 86_400_000):
+        self.window_ms, self.offset_ms, self.day_ms = window_ms, offset_ms, day_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("day_trigger", DAY_TRIGGER_STATE)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows)).sort_values(["t", "kafka_partition", "kafka_offset"])
+        ws, seen, pane = self.state.get() if self.state.exists() else (None, 0, 0)
+        out = []
+        for t, part, off, event in zip(pdf["t"].astype("int64").tolist(), pdf["kafka_partition"].tolist(),
+                                       pdf["kafka_offset"].tolist(), pdf["event_ms"].tolist()):
+            w = t - t % self.window_ms
+            if w != ws:
+                ws, seen, pane = w, 0, 0
+            seen += 1
+            if seen == 1:
+                midnight = t - (t + self.offset_ms) % self.day_ms + self.day_ms
+                if not pd.isna(event) and (event >= midnight or event >= ws + self.window_ms - 1):
+                    out.append((key[0], ws, part, off, "reset", 1))
+                else:
+                    pane = 1
+                continue
+            pane += 1
+            out.append((key[0], ws, part, off, "element", pane))
+        self.state.update((ws, seen, pane))
+        if out:
+            yield pd.DataFrame(out, columns=["app_key", "window_start_ms", "kafka_partition", "kafka_offset",
+                                             "fire_kind", "pane_count"])
+
+    def close(self) -> None:
+        pass
+
+
+def day_trigger_stream(rows: DataFrame, window_ms: int, offset_ms: int) -> DataFrame:
+    return rows.groupBy("app_key").transformWithStateInPandas(
+        statefulProcessor=DayTrigger(window_ms, offset_ms), outputStructType=DAY_TRIGGER_OUTPUT,
+        outputMode="Append", timeMode="None")

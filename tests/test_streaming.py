@@ -168,3 +168,11 @@ def test_element_trigger_streams_match_batch(spark, data_root, scratch):
     assert not compare(got, con, score_windows.SUBJECT_THRESHOLD_PANES_SQL)
     got = order_pipelines.live_product_running_totals_stream(spark, base, run_dir=f"{scratch}/b", rows_per_batch=3000)
     assert not compare(got, con, order_totals.LIVE_PRODUCT_RUNNING_TOTALS_SQL)
+
+
+def test_day_trigger_stream_matches_batch(spark, data_root, scratch):
+    from riverbed.plans import app_streams, apps
+    base = os.path.join(data_root, "sf0.01")
+    want = sorted(map(tuple, apps.app_day_trigger_firings(spark, base).collect()))
+    got = app_streams.app_day_trigger_firings_stream(spark, base, run_dir=scratch, rows_per_batch=500)
+    assert sorted(map(tuple, got.collect())) == want
