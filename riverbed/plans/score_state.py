@@ -62,7 +62,7 @@ def _deadlines(runs: DataFrame) -> DataFrame:
 
 
 def score_timer_alerts(spark: SparkSession, base: str) -> DataFrame:
-    """As coded: an alert 11 s after each run start and for every later row of the run.
+    """Timer alerts: an alert 11 s after each run start and for every later row of the run.
 
     Timers are never cancelled.  A run's alert carries the student's latest
     score at its deadline; rows of the run arriving after the deadline alert

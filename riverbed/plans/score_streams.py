@@ -138,7 +138,7 @@ def _replay_scores_until_closed(spark: SparkSession, base: str, run: str, rows_p
 
 def score_timer_alerts_stream(spark: SparkSession, base: str, run_dir: str | None = None,
                               rows_per_batch: int = 50_000, close_at_end: bool = True) -> DataFrame:
-    """The as-coded timer alerts from keyed state with event-time timers.
+    """The timer alerts from keyed state with event-time timers.
 
     With ``close_at_end`` every pending timer fires at the end of the replayed
     input; the result then equals ``score_state.score_timer_alerts``.

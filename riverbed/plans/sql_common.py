@@ -1,6 +1,6 @@
-"""Shared DuckDB SQL fragments for the reference SQL of the jobs.
+"""Shared DuckDB SQL fragments for the expected-result SQL of the jobs.
 
-The reference SQL states each job's result independently of the Spark code
+The expected-result SQL states each job's result independently of the Spark code
 and is used by the tests.  Tables are views named after the warehouse tables.
 """
 

@@ -72,7 +72,7 @@ ALERT_OUTPUT = "name string, alert_ms long, score int, first_event_ms long"
 
 
 class ScoreTimerAlerts(StatefulProcessor):
-    """As-coded alerts: a timer 11 s after each run start, never cancelled.
+    """Timer alerts: a timer 11 s after each run start, never cancelled.
 
     Each run arms an event-time timer at its deadline.  A deadline that falls
     between two rows of a micro-batch is fired while the rows are replayed

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the rows of that SQL."""
+"""Every job with expected-result SQL returns exactly the rows of that SQL."""
 
 import importlib
 import os
