@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StructField, StructType
 
+from riverbed.session import use_rocksdb_state
+
 RUN_STATE = StructType([
     StructField("first_event_ms", LongType()), StructField("latest_score", IntegerType()),
     StructField("last_rise_ms", LongType()), StructField("runs", LongType()), StructField("rows", LongType()),
@@ -60,6 +62,7 @@ class ScoreRunState(StatefulProcessor):
 
 def score_run_states(rows: DataFrame) -> DataFrame:
     """Apply ``ScoreRunState`` to a stream of ``(name, proc_ms, seq, score, event_ms)`` rows."""
+    use_rocksdb_state(rows.sparkSession)
     return rows.groupBy("name").transformWithStateInPandas(
         statefulProcessor=ScoreRunState(), outputStructType=RUN_OUTPUT, outputMode="Update", timeMode="None")
 
@@ -148,6 +151,7 @@ def score_timer_alert_stream(rows: DataFrame, delay_ms: int = 11_000) -> DataFra
     The watermark on arrival time has a 1 ms delay, so a timer fires only
     after a later arrival has been seen.
     """
+    use_rocksdb_state(rows.sparkSession)
     watermarked = rows.withWatermark("proc_ts", "1 millisecond")
     return watermarked.groupBy("name").transformWithStateInPandas(
         statefulProcessor=ScoreTimerAlerts(delay_ms), outputStructType=ALERT_OUTPUT,
@@ -218,6 +222,7 @@ class ScoreDeclineAlerts(StatefulProcessor):
 
 def score_decline_alert_stream(rows: DataFrame, delay_ms: int = 11_000) -> DataFrame:
     """Apply ``ScoreDeclineAlerts`` to ``(name, proc_ts, proc_ms, seq, score)`` rows."""
+    use_rocksdb_state(rows.sparkSession)
     watermarked = rows.withWatermark("proc_ts", "1 millisecond")
     return watermarked.groupBy("name").transformWithStateInPandas(
         statefulProcessor=ScoreDeclineAlerts(delay_ms), outputStructType=DECLINE_OUTPUT,
@@ -313,6 +318,7 @@ class CountOrTimeoutTrigger(StatefulProcessor):
 
 def count_or_timeout_stream(rows: DataFrame, size: int, interval_ms: int, window_ms: int) -> DataFrame:
     """Apply ``CountOrTimeoutTrigger`` to ``(key, ts, t, seq)`` rows (``t`` = epoch ms of ``ts``)."""
+    use_rocksdb_state(rows.sparkSession)
     watermarked = rows.withWatermark("ts", "1 millisecond")
     return watermarked.groupBy("key").transformWithStateInPandas(
         statefulProcessor=CountOrTimeoutTrigger(size, interval_ms, window_ms), outputStructType=TRIGGER_OUTPUT,
@@ -419,6 +425,7 @@ class CumulativeWindows(StatefulProcessor):
 
 def count_window_stream(rows: DataFrame, size: int) -> DataFrame:
     """Apply ``CountWindows`` to ``(subject, proc_ms, seq, score)`` rows of non-null subjects."""
+    use_rocksdb_state(rows.sparkSession)
     return rows.groupBy("subject").transformWithStateInPandas(
         statefulProcessor=CountWindows(size), outputStructType=COUNT_WINDOW_OUTPUT, outputMode="Append",
         timeMode="None")
@@ -426,6 +433,7 @@ def count_window_stream(rows: DataFrame, size: int) -> DataFrame:
 
 def cumulative_window_stream(rows: DataFrame, window_ms: int) -> DataFrame:
     """Apply ``CumulativeWindows`` to ``(score, proc_ts, proc_ms, seq)`` rows; returns ``score`` back as INT."""
+    use_rocksdb_state(rows.sparkSession)
     watermarked = rows.withWatermark("proc_ts", "1 millisecond").withColumn("key", F.col("score").cast("string"))
     out = watermarked.groupBy("key").transformWithStateInPandas(
         statefulProcessor=CumulativeWindows(window_ms), outputStructType=CUMULATIVE_OUTPUT, outputMode="Append",
@@ -522,12 +530,14 @@ class ThresholdPanes(StatefulProcessor):
 
 
 def running_window_totals_stream(rows: DataFrame, window_ms: int) -> DataFrame:
+    use_rocksdb_state(rows.sparkSession)
     return rows.groupBy("commodity_id").transformWithStateInPandas(
         statefulProcessor=RunningWindowTotals(window_ms), outputStructType=RUNNING_OUTPUT, outputMode="Append",
         timeMode="None")
 
 
 def threshold_panes_stream(rows: DataFrame, threshold: float, window_ms: int) -> DataFrame:
+    use_rocksdb_state(rows.sparkSession)
     return rows.groupBy("subject").transformWithStateInPandas(
         statefulProcessor=ThresholdPanes(threshold, window_ms), outputStructType=PANE_OUTPUT, outputMode="Append",
         timeMode="None")
@@ -584,6 +594,7 @@ class DayTrigger(StatefulProcessor):
 
 
 def day_trigger_stream(rows: DataFrame, window_ms: int, offset_ms: int) -> DataFrame:
+    use_rocksdb_state(rows.sparkSession)
     return rows.groupBy("app_key").transformWithStateInPandas(
         statefulProcessor=DayTrigger(window_ms, offset_ms), outputStructType=DAY_TRIGGER_OUTPUT,
         outputMode="Append", timeMode="None")

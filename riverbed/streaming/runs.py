@@ -2,19 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-def run_until_caught_up(writer: DataStreamWriter, timeout_s: float | None = None) -> StreamingQuery:
+
+def run_until_caught_up(writer: DataStreamWriter, timeout_s: float | None = None,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Start ``writer`` with an available-now trigger and wait until it has
     processed everything that was available when it started.
 
     Progress is kept in the writer's checkpoint location, so calling this
     again with the same location resumes after the last committed batch.
+    A new query's state (and shuffle) partitions are fixed at its first run:
+    they default to the cluster's parallelism, set for the run only.
     """
-    query = writer.trigger(availableNow=True).start()
-    finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
+    spark = SparkSession.active()
+    previous = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(state_partitions or spark.sparkContext.defaultParallelism))
+    try:
+        query = writer.trigger(availableNow=True).start()
+        finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, previous)
     if finished is False:
         query.stop()
         raise TimeoutError("streaming query did not catch up in time")
