@@ -70,8 +70,11 @@ def orders_dw_load(spark: SparkSession, base: str, run_dir: str | None = None) -
     the first batch; a miss keeps the order with empty profile fields.
     """
     run = run_dir or new_run_dir(spark, "orders_dw")
-    profiles = current_profiles(read_table(spark, base, "user_dim")).select(*PROFILE_FIELDS)
-    profiles = sized_for_broadcast(profiles)
+    # The profile snapshot is computed once, before the first batch, and kept as
+    # a table; micro-batches join against it instead of re-aggregating users.
+    current_profiles(read_table(spark, base, "user_dim")).select(*PROFILE_FIELDS).write.parquet(
+        f"{run}/user_profiles")
+    profiles = sized_for_broadcast(spark.read.parquet(f"{run}/user_profiles"))
     valid = _valid_stream(spark, base)
     enriched = valid.join(profiles, valid.usercode == profiles.user_id, "left")
     rows = with_field_bucket(enriched.select(*ORDER_FIELDS, *PROFILE_FIELDS), "commodity_id")
