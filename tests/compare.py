@@ -67,3 +67,12 @@ def compare(df, con, sql: str) -> str:
     if names != list(df.columns):
         return f"columns differ: spark {df.columns} sql {names}"
     return diff_rows(spark_rows, duck_rows)
+
+
+def duck_views(views: dict[str, str]) -> duckdb.DuckDBPyConnection:
+    """A connection with one view per ``name -> parquet path or glob``."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name, path in views.items():
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
