@@ -6,7 +6,7 @@ import random
 import pytest
 
 from compare import compare, duck_views
-from riverbed.plans import order_reports, order_totals
+from riverbed.plans import order_reports, order_totals, score_state, score_windows
 from tables import write_table
 
 
@@ -42,3 +42,35 @@ def test_hot_keys_match_sql(spark, skewed_feed, job, sql):
     con = duck_views({"order_feed": f"{skewed_feed}/order_feed.parquet/*.parquet"})
     problem = compare(job(spark, skewed_feed), con, sql)
     assert not problem, problem
+
+
+@pytest.fixture(scope="module")
+def skewed_scores(spark, tmp_path_factory):
+    # Made-up score rows: one student sends a third of them, with falling and rising scores.
+    rng = random.Random(11)
+    base = str(tmp_path_factory.mktemp("skewed_scores"))
+    t = dt.datetime(2026, 3, 2)
+    rows, score = [], 60
+    for seq in range(3000):
+        t += dt.timedelta(milliseconds=rng.choice([400, 1500, 3000, 12000]))
+        name = "hot-student" if seq % 3 == 0 else f"s{rng.randint(1, 120)}"
+        score = max(0, min(100, score + rng.choice([-2, -1, 0, 3])))
+        event_ms = int(t.replace(tzinfo=dt.timezone.utc).timestamp() * 1000) - rng.choice([0, 300, 5000, 90000])
+        subject = rng.choice(["math", "english", None])
+        rows.append((seq, t, name, f"id{seq}", subject, score if seq % 17 else None, "1", 10.0, event_ms, None))
+    write_table(spark, base, "score_feed", rows)
+    return base
+
+
+@pytest.mark.parametrize("job, sql", [
+    (score_state.student_score_state, score_state.STUDENT_SCORE_STATE_SQL),
+    (score_state.score_timer_alerts, score_state.SCORE_TIMER_ALERTS_SQL),
+    (score_state.score_decline_alerts, score_state.SCORE_DECLINE_ALERTS_SQL),
+    (score_state.student_sessions, score_state.STUDENT_SESSIONS_SQL),
+    (score_windows.subject_count_windows, score_windows.SUBJECT_COUNT_WINDOWS_SQL),
+    (score_windows.score_watermark_windows, score_windows.SCORE_WATERMARK_WINDOWS_SQL),
+])
+def test_hot_student_matches_sql(spark, skewed_scores, job, sql):
+    con = duck_views({"score_feed": f"{skewed_scores}/score_feed.parquet/*.parquet"})
+    problem = compare(job(spark, skewed_scores), con, sql)
+    assert not problem, problem
