@@ -1,12 +1,13 @@
 """Jobs stay exact when one key holds a third of all rows."""
 
 import datetime as dt
+import json
 import random
 
 import pytest
 
 from compare import compare, duck_views
-from riverbed.plans import order_reports, order_totals, score_state, score_windows
+from riverbed.plans import apps, order_reports, order_totals, score_state, score_windows
 from tables import write_table
 
 
@@ -74,3 +75,30 @@ def test_hot_student_matches_sql(spark, skewed_scores, job, sql):
     con = duck_views({"score_feed": f"{skewed_scores}/score_feed.parquet/*.parquet"})
     problem = compare(job(spark, skewed_scores), con, sql)
     assert not problem, problem
+
+
+@pytest.fixture(scope="module")
+def skewed_apps(spark, tmp_path_factory):
+    # Made-up app events: one device sends a third of them; some documents are cut off.
+    rng = random.Random(5)
+    base = str(tmp_path_factory.mktemp("skewed_apps"))
+    t = dt.datetime(2026, 3, 2)
+    rows = []
+    for offset in range(3000):
+        t += dt.timedelta(seconds=rng.choice([1, 60, 900, 2500]))
+        uid = "hot-device" if offset % 3 == 0 else f"d{rng.randint(1, 200)}"
+        doc = json.dumps({"appKey": rng.choice(["ak_01", "ak_02"]), "uid": uid,
+                          "event": rng.choice(["launch", "view", "register"]), "member": rng.random() < 0.3})
+        rows.append((offset % 3, offset, t, doc if offset % 50 else doc[:-3]))
+    write_table(spark, base, "app_log", rows)
+    return base
+
+
+@pytest.mark.parametrize("job, sql", [
+    (apps.app_user_sessions, apps.APP_USER_SESSIONS_SQL),
+    (apps.app_daily_metrics, apps.APP_DAILY_METRICS_SQL),
+])
+def test_hot_device_matches_sql(spark, skewed_apps, job, sql):
+    con = duck_views({"app_log": f"{skewed_apps}/app_log.parquet/*.parquet"})
+    problem = compare(job(spark, skewed_apps), con, sql)
+    assert not problem, problem
