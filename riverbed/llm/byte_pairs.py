@@ -9,15 +9,19 @@ from __future__ import annotations
 
 import hashlib
 import json
+from array import array
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from riverbed.llm.chunks import ChunkEncoder, binary_array, chunk_text, read_definition, spaced_chunks
+from riverbed.llm.chunks import (ChunkEncoder, binary_array, chunk_text, kept_by_worker, read_definition,
+                                 spaced_chunks, spans)
 from riverbed.sources.tables import read_table
 
 # How byte-level vocabularies split a text into words before merging.
@@ -59,7 +63,7 @@ class BytePairs:
         self._keys, self._ranks = keys[ranks], ranks
         self._merged = np.array([vocabulary[a + b] for a, b in pairs], np.int64)
         self._words = regex.compile(WORD_PATTERN)
-        self._special = regex.compile("(" + "|".join(map(regex.escape, self.specials)) + ")") if self.specials else None
+        self._special = regex.compile("(" + ("|".join(map(regex.escape, self.specials)) or "(?!)") + ")")
 
     def _pair_ranks(self, symbols: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The rank of each symbol with its successor in the same word."""
@@ -94,16 +98,24 @@ class BytePairs:
             symbols, owner = symbols[keep], owner[keep]
         return done
 
-    def encode_chunks(self, chunks: list) -> list[list[int]]:
-        """The ids of each chunk of text; distinct words are merged once."""
-        numbers: dict[str, int] = {}
-        split = []
+    def encode_chunks(self, chunks: list) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all chunks, and how many each has; distinct words are merged once."""
+        # parts of chunks: special tokens first, then words in the order they appear
+        numbers: dict = {(special,): i for i, special in enumerate(self.specials)}
+        parts, per_chunk = array("q"), array("q")
         for chunk in map(chunk_text, chunks):
-            parts = self._special.split(chunk) if self._special else [chunk]
-            split.append([-1 - self.specials[part] if i % 2 else numbers.setdefault(word, len(numbers))
-                          for i, part in enumerate(parts) for word in ([part] if i % 2 else self._words.findall(part))])
-        ids = [x.tolist() for x in self.merge_words([word.encode() for word in numbers])]
-        return [[i for n in words for i in (ids[n] if n >= 0 else [-1 - n])] for words in split]
+            before = len(parts)
+            for i, piece in enumerate(self._special.split(chunk)):
+                words = [(piece,)] if i % 2 else self._words.findall(piece)
+                parts.extend([numbers.setdefault(word, len(numbers)) for word in words])
+            per_chunk.append(len(parts) - before)
+        merged = [np.array([i]) for i in self.specials.values()]
+        merged += self.merge_words([word.encode() for word in islice(numbers, len(merged), None)])
+        sizes = np.array([len(x) for x in merged], np.int64)
+        order = np.array(parts, np.int64)
+        ids = np.concatenate([*merged, np.empty(0, np.int64)])[spans((np.cumsum(sizes) - sizes)[order], sizes[order])]
+        ends = np.concatenate([[0], np.cumsum(sizes[order])])[np.cumsum(np.array(per_chunk, np.int64))]
+        return ids, np.diff(ends, prepend=0)
 
     def encoder(self) -> ChunkEncoder:
         return ChunkEncoder(spaced_chunks(list(self.specials)), self.encode_chunks)
@@ -121,7 +133,7 @@ def encode_texts(docs: DataFrame, definition: str, text_col: str = "text", to: s
     """
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = BytePairs(definition).encoder()
+        encoder = kept_by_worker(("byte pairs", hash(definition)), lambda: BytePairs(definition).encoder())
         for texts in batches:
             parts = [binary_array(ids.astype("<u4"), sizes) for ids, sizes in encoder.encode(texts.to_pylist())]
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
@@ -138,7 +150,7 @@ def decode_texts(tokens: DataFrame, definition: str, ids_col: str = "token_ids",
     return tokens.withColumn(to, decode(ids_col))
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def ids_sha256(rows: pa.Array) -> pa.Array:
     """SHA-256 of each row's ids as decimal numbers joined by commas."""
     return pa.array([hashlib.sha256(",".join(map(str, np.frombuffer(x, "<u4").tolist())).encode()).hexdigest()

@@ -10,8 +10,12 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 from array import array
 from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
+from types import ModuleType
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +35,8 @@ def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 class _Numbering(dict):
     """Gives each new chunk the next number and remembers the new ones."""
 
-    def __init__(self):
-        super().__init__()
+    def __init__(self, known=()):
+        super().__init__(known)
         self.fresh = []
 
     def __missing__(self, chunk):
@@ -44,26 +48,30 @@ class _Numbering(dict):
 class ChunkEncoder:
     """Ids of texts from the ids of their chunks.
 
-    ``split`` cuts a text into hashable chunks; ``encode`` returns the ids of
-    each chunk of a list.  The table of known chunks is emptied beyond
-    ``limit`` entries, which bounds memory and changes no result.
+    ``split`` cuts a text into hashable chunks; ``encode`` returns the ids of a
+    list of chunks, one after the other, and how many each has.  When more than
+    ``limit`` chunks are known, the later half is forgotten: common chunks come
+    early, memory stays bounded, and no result changes.
     """
 
-    def __init__(self, split: Callable[[str], list], encode: Callable[[list], Sequence[Sequence[int]]],
-                 limit: int = 400_000):
+    def __init__(self, split: Callable[[str], list], encode: Callable[[list], tuple[np.ndarray, np.ndarray]],
+                 limit: int = 600_000):
         self._split, self._encode, self._limit = split, encode, limit
-        self._forget()
-
-    def _forget(self) -> None:
         self._known, self._ids = _Numbering(), array("I")
         self._starts, self._lengths = array("q"), array("q")
 
+    def _forget(self) -> None:
+        kept = self._limit // 2
+        self._known = _Numbering(islice(self._known.items(), kept))
+        del self._ids[self._starts[kept]:], self._starts[kept:], self._lengths[kept:]
+
     def _learn(self) -> None:
         fresh, self._known.fresh = self._known.fresh, []
-        for ids in self._encode(fresh) if fresh else ():
-            self._starts.append(len(self._ids))
-            self._lengths.append(len(ids))
-            self._ids.extend(ids)
+        if fresh:
+            ids, lengths = self._encode(fresh)
+            self._starts.frombytes((np.cumsum(lengths) - lengths + len(self._ids)).astype(np.int64).tobytes())
+            self._lengths.frombytes(lengths.astype(np.int64).tobytes())
+            self._ids.frombytes(ids.astype(np.uint32).tobytes())
 
     def _round(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if len(self._known) > self._limit:
@@ -131,19 +139,58 @@ def chunk_text(chunk: str | tuple[str]) -> str:
     return chunk[0] if isinstance(chunk, tuple) else " " + chunk
 
 
+def library_chunks(tokenizer, text_of: Callable[[Any], str] = str, together: int = 32):
+    """Encodes lists of chunks with a tokenizer of the tokenizers library.
+
+    Its cost lies in the calls, so many chunks are passed as one text with a
+    special token between them.
+    """
+    specials = {str(token.content): number for number, token in tokenizer.get_added_tokens_decoder().items()}
+    mark, mark_id = next(iter(specials.items()))
+
+    def encode(chunks: list) -> tuple[np.ndarray, np.ndarray]:
+        texts = list(map(text_of, chunks))
+        # chunks that hold a special token themselves are encoded alone
+        odd = [i for i, text in enumerate(texts) if any(special in text for special in specials)]
+        alone = {i: tokenizer.encode(texts[i], add_special_tokens=False).ids for i in odd}
+        for i in odd:
+            texts[i] = ""
+        joined = [mark.join(texts[i:i + together]) + mark for i in range(0, len(texts), together)]
+        ids = np.concatenate([np.array(x.ids, np.uint32) for x in tokenizer.encode_batch_fast(
+            joined, add_special_tokens=False)])
+        ends = np.flatnonzero(ids == mark_id)
+        lengths = np.diff(ends, prepend=-1) - 1
+        ids = np.delete(ids, ends)
+        if odd:
+            firsts = np.cumsum(lengths) - lengths
+            ids = np.insert(ids, np.repeat(firsts[odd], [len(alone[i]) for i in odd]),
+                            [x for i in odd for x in alone[i]]).astype(np.uint32)
+            lengths[odd] = [len(alone[i]) for i in odd]
+        return ids, lengths
+    return encode
+
+
+def kept_by_worker(key: Any, make: Callable[[], Any]) -> Any:
+    """An object that a Python worker makes once and keeps for its later tasks."""
+    kept = sys.modules.setdefault("_objects_of_this_worker", ModuleType("_objects_of_this_worker")).__dict__
+    if key not in kept:
+        kept[key] = make()
+    return kept[key]
+
+
 def byte_level_encoder(definition: str) -> ChunkEncoder:
     """Encodes as the given byte-level tokenizer does, special tokens in texts included."""
-    tokenizer = load_tokenizer(definition)
-    specials = [str(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
-    return ChunkEncoder(spaced_chunks(specials), lambda chunks: [
-        x.ids for x in tokenizer.encode_batch([chunk_text(c) for c in chunks], add_special_tokens=False)])
+    def make() -> ChunkEncoder:
+        tokenizer = load_tokenizer(definition)
+        specials = [str(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
+        return ChunkEncoder(spaced_chunks(specials), library_chunks(tokenizer, chunk_text))
+    return kept_by_worker(("byte level", hash(definition)), make)
 
 
 def word_level_encoder(definition: str) -> ChunkEncoder:
     """Encodes as the given tokenizer does, which drops white space between words."""
-    tokenizer = load_tokenizer(definition)
-    return ChunkEncoder(lambda text: text.replace("\n", " ").split(" "), lambda chunks: [
-        x.ids for x in tokenizer.encode_batch(chunks, add_special_tokens=False)])
+    return kept_by_worker(("word level", hash(definition)), lambda: ChunkEncoder(
+        lambda text: text.replace("\n", " ").split(" "), library_chunks(load_tokenizer(definition))))
 
 
 def binary_array(values: np.ndarray, lengths: np.ndarray) -> pa.Array:

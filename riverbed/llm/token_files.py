@@ -23,6 +23,7 @@ from riverbed.sources.tables import read_table
 MAX_CODE_BITS = 20
 STRETCH = 1024
 BATCH_IDS = 4_000_000
+BLOCKS = "doc_id long, start long, n_tokens long, bits binary, offsets array<long>"
 
 
 def limited_code_lengths(counts: np.ndarray, most: int = MAX_CODE_BITS) -> np.ndarray:
@@ -116,9 +117,8 @@ def _slices(sizes: np.ndarray) -> Iterator[slice]:
 
 def _ids(array: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All ids of an array of binary values, and how many each has."""
-    parts = [np.frombuffer(x, "<u4") for x in array.to_pylist() if x]
-    sizes = np.array([len(x or b"") // 4 for x in array.to_pylist()], np.int64)
-    return np.concatenate(parts) if parts else np.empty(0, np.uint32), sizes
+    rows = [x or b"" for x in array.to_pylist()]
+    return np.frombuffer(b"".join(rows), "<u4"), np.array([len(x) // 4 for x in rows], np.int64)
 
 
 def write_token_files(tokens: DataFrame, path: str, ids_per_file: int = 16_000_000) -> None:
@@ -193,7 +193,7 @@ def write_token_files(tokens: DataFrame, path: str, ids_per_file: int = 16_000_0
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Documents of a folder of token files: doc_id, start, n_tokens, token_ids."""
-    codes = spark.read.parquet(f"{path}/codes").toPandas()
+    codes = spark.read.schema("id long, bits long").parquet(f"{path}/codes").toPandas()
     lengths = np.zeros(int(codes["id"].max()) + 1 if len(codes) else 1, np.int64)
     lengths[codes["id"].to_numpy(np.int64)] = codes["bits"]
 
@@ -214,7 +214,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 out.append(binary_array(code.decode(data, starts, counts).astype("<u4"), n))
             yield pa.concat_arrays(out) if out else pa.array([], pa.binary())
 
-    return spark.read.parquet(f"{path}/blocks").select(
+    return spark.read.schema(BLOCKS).parquet(f"{path}/blocks").select(
         "doc_id", "start", "n_tokens", decode("bits", "offsets", "n_tokens").alias("token_ids"))
 
 
