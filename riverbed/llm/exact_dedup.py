@@ -61,8 +61,9 @@ def _store_digests(docs: DataFrame, text_col: str, run_dir: str) -> DataFrame:
     return docs.sparkSession.read.parquet(f"{run_dir}/digests")
 
 
-# Of equal texts the longest original stays, then the smallest id; a null id is the largest.
-_BEST_FIRST = (F.desc("text_chars"), F.asc_nulls_last("doc_id"))
+def _best_first() -> tuple[Column, Column]:
+    """Of equal texts the longest original stays, then the smallest id; a null id is the largest."""
+    return F.desc("text_chars"), F.asc_nulls_last("doc_id")
 
 
 def exact_duplicates(docs: DataFrame, run_dir: str, text_col: str = "text") -> DataFrame:
@@ -78,7 +79,7 @@ def exact_duplicates(docs: DataFrame, run_dir: str, text_col: str = "text") -> D
         "doc_id", F.col("heavy_id").alias("keep_id"), F.col("heavy_size").alias("group_size"),
         (F.col("row") == F.col("heavy_row")).alias("kept"), "text_sha256")
     group = Window.partitionBy("text_sha256")
-    ordered = group.orderBy(*_BEST_FIRST, "row")
+    ordered = group.orderBy(*_best_first(), "row")
     light = joined.where("heavy_row is null").select(
         "doc_id", F.first("doc_id").over(ordered).alias("keep_id"), F.count("*").over(group).alias("group_size"),
         (F.row_number().over(ordered) == 1).alias("kept"), "text_sha256")
@@ -94,7 +95,7 @@ def drop_exact_duplicates(docs: DataFrame, run_dir: str, text_col: str = "text")
     row = F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("kept_row")
     rows = _digested(docs.select(row, "doc_id", F.col(text_col).alias("text")), "text").drop("text")
     may_win = F.expr("heavy_row is null or (text_chars = -heavy_shorter and doc_id <=> heavy_id)")
-    ordered = Window.partitionBy("text_sha256").orderBy(*_BEST_FIRST)
+    ordered = Window.partitionBy("text_sha256").orderBy(*_best_first())
     return (rows.join(winners, "text_sha256", "left").where(may_win)
             .withColumn("place", F.row_number().over(ordered)).where("place = 1").select("kept_row.*"))
 
