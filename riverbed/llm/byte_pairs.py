@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from riverbed.llm.chunks import (ChunkEncoder, binary_array, chunk_text, kept_by_worker, read_definition,
+from riverbed.llm.chunks import (ChunkEncoder, binary_array, chunk_text, kept_by_worker, read_definition, small_batches,
                                  spaced_chunks, spans)
 from riverbed.sources.tables import read_table
 
@@ -131,6 +131,8 @@ def encode_texts(docs: DataFrame, definition: str, text_col: str = "text", to: s
     Special tokens written out in a text become their ids.  Null and empty texts
     have no ids; a column named ``to`` is replaced.
     """
+    small_batches(docs.sparkSession)
+
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = kept_by_worker(("byte pairs", hash(definition)), lambda: BytePairs(definition).encoder())

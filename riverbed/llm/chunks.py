@@ -19,11 +19,12 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 # A space before a visible character opens a new piece in byte-level
 # pre-tokenisers, whatever stands before it.
 _OPENING_SPACE = re.compile(r" (?=\S)")
-CHARS_PER_ROUND = 2_000_000
+CHARS_PER_ROUND = 1_000_000
 
 
 def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -55,7 +56,7 @@ class ChunkEncoder:
     """
 
     def __init__(self, split: Callable[[str], list], encode: Callable[[list], tuple[np.ndarray, np.ndarray]],
-                 limit: int = 600_000):
+                 limit: int = 400_000):
         self._split, self._encode, self._limit = split, encode, limit
         self._known, self._ids = _Numbering(), array("I")
         self._starts, self._lengths = array("q"), array("q")
@@ -171,11 +172,21 @@ def library_chunks(tokenizer, text_of: Callable[[Any], str] = str, together: int
 
 
 def kept_by_worker(key: Any, make: Callable[[], Any]) -> Any:
-    """An object that a Python worker makes once and keeps for its later tasks."""
-    kept = sys.modules.setdefault("_objects_of_this_worker", ModuleType("_objects_of_this_worker")).__dict__
-    if key not in kept:
-        kept[key] = make()
-    return kept[key]
+    """An object that a Python worker makes once and keeps for its later tasks.
+
+    Only the last one is kept, so workers do not fill up with those of past jobs.
+    """
+    kept = sys.modules.setdefault("_object_of_this_worker", ModuleType("_object_of_this_worker")).__dict__
+    if kept.get("key") != key:
+        kept["made"] = None
+        kept.update(key=key, made=make())
+    return kept["made"]
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Bound the texts that a Python worker holds at once; texts can be long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(16 << 20))
 
 
 def byte_level_encoder(definition: str) -> ChunkEncoder:

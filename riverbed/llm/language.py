@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm.chunks import ChunkEncoder, kept_by_worker
+from riverbed.llm.chunks import ChunkEncoder, kept_by_worker, small_batches
 from riverbed.llm.samples import id_remainder, sample_per_class
 from riverbed.sources.tables import read_table
 
@@ -156,6 +156,7 @@ def fit_languages(labelled: DataFrame, docs_per_language: int = 1000) -> tuple[L
     ``labelled`` (doc_id, text, lang) in each language; one in five of them
     only sets the limits for rejection.
     """
+    small_batches(labelled.sparkSession)
     chosen = sample_per_class(labelled, "lang", docs_per_language)
     sample = labelled.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text is not null")
     held = id_remainder(1000) % 5 == 1

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm.chunks import byte_level_encoder, read_definition
+from riverbed.llm.chunks import byte_level_encoder, read_definition, small_batches
 from riverbed.session import new_run_dir
 from riverbed.sources.tables import read_table
 
@@ -117,6 +117,7 @@ def pack_documents(docs: DataFrame, definition: str, run_dir: str, size: int = 1
     sequences.  The pieces are kept under ``run_dir``, so texts are tokenised once.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     cut = docs.select("doc_id", token_pieces(definition, size, end_id)("text").alias("pieces"))
     cut.write.parquet(f"{run_dir}/pieces")
     cut = spark.read.parquet(f"{run_dir}/pieces").withColumn(

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riverbed.llm.chunks import spans
+from riverbed.llm.chunks import small_batches, spans
 from riverbed.llm.components import connected_components
 from riverbed.session import new_run_dir
 from riverbed.sources.tables import read_table
@@ -167,6 +167,7 @@ def near_duplicates(docs: DataFrame, run_dir: str, shingle_words: int = 4, dista
     Other columns are ignored; no rows give no rows.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     key = F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
     docs.select("doc_id", key.alias("row_key"), fingerprints(shingle_words)("text").alias("print")).write.parquet(
         f"{run_dir}/prints")

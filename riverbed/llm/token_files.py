@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riverbed.llm.chunks import binary_array, read_definition, spans, word_level_encoder
+from riverbed.llm.chunks import binary_array, read_definition, small_batches, spans, word_level_encoder
 from riverbed.session import new_run_dir
 from riverbed.sources.tables import read_table
 
@@ -220,6 +220,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 def tokenise(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
     """doc_id and token_ids of each text (null: empty), with ``end_id`` after each document."""
+    small_batches(docs.sparkSession)
+
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = word_level_encoder(definition)

@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm.chunks import ChunkEncoder, kept_by_worker
+from riverbed.llm.chunks import ChunkEncoder, kept_by_worker, small_batches
 from riverbed.llm.samples import id_remainder, sample_per_class
 from riverbed.sources.tables import read_table
 
@@ -34,7 +34,7 @@ def word_hasher() -> ChunkEncoder:
         found = [WORDS.findall(chunk.lower()) for chunk in chunks]
         return (np.array([zlib.crc32(word.encode()) for words in found for word in words], np.uint32),
                 np.array([len(words) for words in found], np.int64))
-    return kept_by_worker("word hashes", lambda: ChunkEncoder(lambda text: text.replace("\n", " ").split(" "), hashes))
+    return ChunkEncoder(lambda text: text.replace("\n", " ").split(" "), hashes)
 
 
 def features(words: np.ndarray, reach: int) -> np.ndarray:
@@ -73,6 +73,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, texts_per_class: int = 8000
     Learns from the whole texts of up to ``texts_per_class`` labelled rows of
     each class; this bounded sample is one task's work.  Equal texts count once.
     """
+    small_batches(docs.sparkSession)
     chosen = sample_per_class(labels, "toxic", texts_per_class)
     sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text is not null")
               .select("text", "toxic", F.xxhash64("text").alias("hash")))
@@ -104,15 +105,15 @@ def toxicity(weights: dict[int, float]):
     """A column function: how likely each text is toxic, from 0 to 1; null and empty texts get the bias alone."""
     key, bias = uuid.uuid4().hex, weights.get(1 << HASH_BITS, 0.0)
 
-    def table() -> np.ndarray:
+    def prepared() -> tuple[ChunkEncoder, np.ndarray]:
         dense = np.zeros(1 << HASH_BITS, np.float32)
         for feature, weight in weights.items():
             dense[feature:feature + 1] = weight
-        return dense
+        return word_hasher(), dense
 
     @F.arrow_udf("double")
     def column(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        hasher, dense = word_hasher(), kept_by_worker(("toxicity", key), table)
+        hasher, dense = kept_by_worker(("toxicity", key), prepared)
         for texts in batches:
             scores = [np.empty(0)]
             for words, sizes in hasher.encode(texts.to_pylist()):
