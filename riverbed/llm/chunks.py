@@ -199,9 +199,14 @@ def byte_level_encoder(definition: str) -> ChunkEncoder:
 
 
 def word_level_encoder(definition: str) -> ChunkEncoder:
-    """Encodes as the given tokenizer does, which drops white space between words."""
+    """Encodes as the given tokenizer does, which lowers letters and drops white space between words."""
+    def words(text: str) -> list[str]:
+        # fewer distinct chunks; special tokens and letters beyond ASCII are left to the tokenizer
+        if text.isascii() and "<|" not in text:
+            text = text.lower()
+        return text.replace("\n", " ").split(" ")
     return kept_by_worker(("word level", hash(definition)), lambda: ChunkEncoder(
-        lambda text: text.replace("\n", " ").split(" "), library_chunks(load_tokenizer(definition))))
+        words, library_chunks(load_tokenizer(definition))))
 
 
 def binary_array(values: np.ndarray, lengths: np.ndarray) -> pa.Array:

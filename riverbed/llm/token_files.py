@@ -20,9 +20,9 @@ from riverbed.llm.chunks import binary_array, read_definition, small_batches, sp
 from riverbed.session import new_run_dir
 from riverbed.sources.tables import read_table
 
-MAX_CODE_BITS = 20
+MAX_CODE_BITS = 17
 STRETCH = 1024
-BATCH_IDS = 4_000_000
+BATCH_IDS = 500_000
 BLOCKS = "doc_id long, start long, n_tokens long, bits binary, offsets array<long>"
 
 
