@@ -13,7 +13,15 @@ INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
 def parse_tolerant(text: Column) -> Column:
-    return F.try_parse_json(text)
+    """The document as a VARIANT; null when the text is not exactly one document.
+
+    The parser stops at the end of the first value and ignores what follows.
+    Inside an array and inside an object the text has to end where its value
+    does: no trailing text closes both.
+    """
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(in_object.isNotNull(), F.try_variant_get(in_array, "$[0]", "variant"))
 
 
 def is_object(doc: Column) -> Column:

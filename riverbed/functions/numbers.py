@@ -31,6 +31,17 @@ def decimal_text_to_money(text: Column) -> Column:
     return F.when(is_decimal_text(text), text.try_cast(MONEY_TYPE))
 
 
+def _sum_exactly(money: Column, amount: Column) -> Column:
+    """The exact sum of ``money`` plus that of the ``amount`` values too large for it, as a double."""
+    exact, larger = F.sum(money).cast("double"), F.sum(F.when(money.isNull(), amount))
+    return F.coalesce(exact + larger, exact, larger)
+
+
 def sum_money(amount: Column) -> Column:
-    """Exact sum of money values (double or decimal), returned as a double."""
-    return F.sum(amount.cast(MONEY_TYPE)).cast("double")
+    """Sum of numbers as a double, exact for all that fit the money type."""
+    return _sum_exactly(amount.try_cast(MONEY_TYPE), amount.cast("double"))
+
+
+def sum_decimal_text(text: Column) -> Column:
+    """Sum of the decimal numbers among some texts, exact for all that fit the money type."""
+    return _sum_exactly(decimal_text_to_money(text), decimal_text_to_double(text))

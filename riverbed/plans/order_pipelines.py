@@ -11,9 +11,11 @@ input, and returns what the sink holds.  Checkpoints and outputs live under
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from riverbed.functions.numbers import decimal_text_to_money, is_decimal_text, sum_money
+from riverbed.functions.numbers import is_decimal_text, sum_decimal_text
 from riverbed.functions.records import ORDER_FIELDS
 from riverbed.operators.lookup import sized_for_broadcast
 from riverbed.plans.order_landing import order_rejects_from
@@ -60,7 +62,8 @@ def orders_ods_load(spark: SparkSession, base: str, run_dir: str | None = None)
     rows = with_field_bucket(valid.select(*ORDER_FIELDS), "commodity_id")
     run_until_caught_up(orc_sink(rows, f"{run}/ods", f"{run}/ods_ckpt", ["pp"]))
     run_until_caught_up(start_rejects(spark, base, f"{run}/rejects", f"{run}/rejects_ckpt"))
-    return spark.read.schema(ODS_SCHEMA).orc(f"{run}/ods")
+    # an empty product's folder name reads back as null
+    return spark.read.schema(ODS_SCHEMA).orc(f"{run}/ods").withColumn("pp", F.col("commodity_id"))
 
 
 def orders_dw_load(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
@@ -70,28 +73,28 @@ def orders_dw_load(spark: SparkSession, base: str, run_dir: str | None = None) -
     the first batch; a miss keeps the order with empty profile fields.
     """
     run = run_dir or new_run_dir(spark, "orders_dw")
-    # The profile snapshot is computed once, before the first batch, and kept as
-    # a table; micro-batches join against it instead of re-aggregating users.
-    current_profiles(read_table(spark, base, "user_dim")).select(*PROFILE_FIELDS).write.parquet(
-        f"{run}/user_profiles")
-    profiles = sized_for_broadcast(spark.read.parquet(f"{run}/user_profiles"))
+    # Each start takes a new profile snapshot, before its first batch, and keeps it
+    # as a table; micro-batches join against it instead of re-aggregating users.
+    snapshot = f"{run}/user_profiles/{uuid.uuid4().hex}"
+    current_profiles(read_table(spark, base, "user_dim")).select(*PROFILE_FIELDS).write.parquet(snapshot)
+    profiles = sized_for_broadcast(spark.read.parquet(snapshot))
     valid = _valid_stream(spark, base)
     enriched = valid.join(profiles, valid.usercode == profiles.user_id, "left")
     rows = with_field_bucket(enriched.select(*ORDER_FIELDS, *PROFILE_FIELDS), "commodity_id")
     run_until_caught_up(orc_sink(rows, f"{run}/dw", f"{run}/dw_ckpt", ["pp"]))
     run_until_caught_up(start_rejects(spark, base, f"{run}/rejects", f"{run}/rejects_ckpt"))
-    return spark.read.schema(DW_SCHEMA).orc(f"{run}/dw")
+    return spark.read.schema(DW_SCHEMA).orc(f"{run}/dw").withColumn("pp", F.col("commodity_id"))
 
 
-def live_totals_stream(stream: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """Streaming per-product totals of 5-minute arrival windows (update mode)."""
+def live_totals_stream(stream: DataFrame) -> DataFrame:
+    """Streaming per-product totals of 5-minute arrival windows (update mode); late orders count too."""
     valid = valid_orders_from(stream, fields=("commodity_id", "amount", "create_time"))
     priced = valid.where(is_decimal_text(F.col("amount")))
-    priced = priced.withWatermark("kafka_ts", delay).dropDuplicatesWithinWatermark(list(MESSAGE_KEY))
+    priced = distinct_messages_stream(priced)
     w = F.window("kafka_ts", LIVE_WINDOW)
     agg = priced.groupBy("commodity_id", w.alias("w")).agg(
         F.count(F.lit(1)).alias("order_count"),
-        sum_money(decimal_text_to_money(F.col("amount"))).alias("amount_sum"),
+        sum_decimal_text(F.col("amount")).alias("amount_sum"),
         F.max_by("create_time", arrival_key()).alias("last_create_time"))
     return agg.select("commodity_id", F.col("w.start").alias("window_start"),
                       F.col("w.end").alias("window_end"), "order_count", "amount_sum", "last_create_time")
@@ -112,7 +115,9 @@ def live_product_totals(spark: SparkSession, base: str, run_dir: str | None = No
     Each micro-batch upserts one JSON value per product it touched (the
     product's newest window in that batch).  A file-backed store records every
     batch's upserts; ``client_factory`` may add a real store client, written
-    from the executors.  With ``continuous`` the query keeps running with a
+    from the executors with the merged state of the products touched, so an
+    order that is late never replaces a newer window.  Lines that cannot be
+    counted go to a rejects stream.  With ``continuous`` the query keeps running with a
     ``checkpoint_every`` trigger and is returned; otherwise it catches up with
     the input and the store's final state is returned.
     """
@@ -128,19 +133,21 @@ def live_product_totals(spark: SparkSession, base: str, run_dir: str | None = No
         try:
             store.write_batch(values, batch_id)
             if send:
-                send(values)
+                send(store.state(spark, "commodity_id").join(values.select("commodity_id"), "commodity_id", "left_semi"))
         finally:
             values.unpersist()
 
     totals = live_totals_stream(order_stream(spark, base))
     writer = (totals.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", f"{run}/totals_ckpt"))
+    rejects = (distinct_messages_stream(order_stream(spark, base).transform(valid_or_rejected))
+               .writeStream.format("parquet").option("path", f"{run}/rejects")
+               .option("checkpointLocation", f"{run}/rejects_ckpt"))
     if continuous:
+        rejects.trigger(processingTime=checkpoint_every).start()
         return writer.trigger(processingTime=checkpoint_every).start()
     run_until_caught_up(writer)
-    rejects = order_stream(spark, base).transform(valid_or_rejected)
-    run_until_caught_up(rejects.writeStream.format("parquet").option("path", f"{run}/rejects")
-                        .option("checkpointLocation", f"{run}/rejects_ckpt"))
+    run_until_caught_up(rejects)
     state = store.state(spark, "commodity_id")
     return state.select("commodity_id", "window_start", "window_end", "order_count", "amount_sum",
                         "last_create_time")

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from riverbed.functions.numbers import (decimal_text_to_double, decimal_text_to_money,
-                                        is_decimal_text, is_unsigned_int_text, sum_money)
+from riverbed.functions.numbers import (decimal_text_to_double, is_decimal_text, is_unsigned_int_text,
+                                        sum_decimal_text, sum_money)
 from riverbed.functions.timefmt import local_date
 from riverbed.operators.lookup import lookup
 from riverbed.operators.scan import Lag, keyed_scan
@@ -39,7 +39,7 @@ def product_daily_sales(spark: SparkSession, base: str) -> DataFrame:
     return orders.groupBy("commodity_id", "day").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum(units).cast("bigint").alias("units"),
-        sum_money(decimal_text_to_money(F.col("amount"))).alias("amount_sum"),
+        sum_decimal_text(F.col("amount")).alias("amount_sum"),
         F.count(F.when(~good, F.lit(1))).alias("bad_amounts"))
 
 
@@ -73,7 +73,7 @@ def grade_daily_sales(spark: SparkSession, base: str) -> DataFrame:
     return joined.groupBy("grade", "day").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_distinct("usercode").alias("buyers"),
-        sum_money(decimal_text_to_money(F.col("amount"))).alias("amount_sum"))
+        sum_decimal_text(F.col("amount")).alias("amount_sum"))
 
 
 GRADE_DAILY_SALES_SQL = _FIRST_ORDERS_CTE + f""",
@@ -119,7 +119,7 @@ def user_order_sessions(spark: SparkSession, base: str) -> DataFrame:
     return sess.groupBy("usercode", "session_start").agg(
         session_end("kafka_ts", SESSION_GAP_MS).alias("session_end"),
         F.count(F.lit(1)).alias("orders"),
-        sum_money(decimal_text_to_money(F.col("amount"))).alias("amount_sum"))
+        sum_decimal_text(F.col("amount")).alias("amount_sum"))
 
 
 USER_ORDER_SESSIONS_SQL = f"""

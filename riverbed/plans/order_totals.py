@@ -9,8 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from riverbed.functions.numbers import (decimal_text_to_double, decimal_text_to_money,
-                                        is_decimal_text, sum_money)
+from riverbed.functions.numbers import decimal_text_to_double, is_decimal_text, sum_decimal_text
 from riverbed.functions.timefmt import wall_text_to_instant
 from riverbed.operators.aggregates import distinct_counts
 from riverbed.operators.lateness import is_late, with_record_watermark
@@ -35,7 +34,7 @@ def window_totals(priced: DataFrame) -> DataFrame:
     w = tumbling("kafka_ts", WINDOW)
     grouped = priced.groupBy("commodity_id", w.alias("w")).agg(
         F.count(F.lit(1)).alias("order_count"),
-        sum_money(decimal_text_to_money(F.col("amount"))).alias("amount_sum"),
+        sum_decimal_text(F.col("amount")).alias("amount_sum"),
         F.max_by("create_time", arrival_key()).alias("last_create_time"),
     )
     return grouped.select("commodity_id", F.col("w.start").alias("window_start"),
@@ -154,7 +153,7 @@ def product_event_time_windows(spark: SparkSession, base: str) -> DataFrame:
     ev = _event_time_orders(spark, base).where(~F.col("is_late"))
     g = ev.groupBy("commodity_id", "window_start_ms").agg(
         F.count(F.lit(1)).alias("order_count"),
-        sum_money(decimal_text_to_money(F.col("amount"))).alias("amount_sum"))
+        sum_decimal_text(F.col("amount")).alias("amount_sum"))
     return g.select("commodity_id",
                     F.timestamp_millis("window_start_ms").alias("window_start"),
                     F.timestamp_millis(F.col("window_start_ms") + WINDOW_MS).alias("window_end"),
@@ -208,7 +207,7 @@ def top_products_per_hour(spark: SparkSession, base: str, top_n: int = 10) -> Da
     """
     priced = priced_orders(spark, base, fields=("commodity_id", "amount"))
     hourly = priced.groupBy(F.window("kafka_ts", "1 hour").start.alias("hour_start"), "commodity_id").agg(
-        sum_money(decimal_text_to_money(F.col("amount"))).alias("amount_sum"),
+        sum_decimal_text(F.col("amount")).alias("amount_sum"),
         F.count(F.lit(1)).alias("orders"))
     rank = F.row_number().over(Window.partitionBy("hour_start").orderBy(
         F.col("amount_sum").desc(), F.col("commodity_id").asc()))

@@ -56,9 +56,9 @@ FROM r JOIN firsts f USING (name) GROUP BY r.name, f.first_event_ms
 
 
 def _deadlines(runs: DataFrame) -> DataFrame:
-    starts = runs.where("run_start").select("name", "run_start_ms")
-    return starts.withColumn("deadline_ms", F.col("run_start_ms") + ALERT_DELAY_MS).withColumn(
-        "_deadline_id", F.col("run_start_ms"))
+    # runs may start in the same millisecond; the row that starts one tells them apart
+    starts = runs.where("run_start").select("name", "run_start_ms", F.col("seq").alias("_deadline_id"))
+    return starts.withColumn("deadline_ms", F.col("run_start_ms") + ALERT_DELAY_MS)
 
 
 def score_timer_alerts(spark: SparkSession, base: str) -> DataFrame:

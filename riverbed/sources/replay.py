@@ -1,15 +1,17 @@
 """Replay a table as a stream in arrival order, for backfills.
 
 The table is cut into blocks of consecutive rows in arrival order (block
-numbers come from a skew-safe ordered scan, not a single-task sort).  Each
-block is published as one file, one block after the other, so file
-modification times rise with block order; the file source releases files in
-modification-time order, one block per micro-batch.  A restarted query
-resumes after the last block its checkpoint committed.
+numbers come from a skew-safe ordered scan, not a single-task sort).  One job
+writes all blocks, one file each; then the files get modification times in
+block order, by which the file source releases them.  A restarted query
+resumes after the last block its checkpoint committed, and a restarted replay
+uses the blocks that are there.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from riverbed.operators.scan import RowNumber, keyed_scan
@@ -25,37 +27,59 @@ def stage_blocks(df: DataFrame, order: list[str], rows_per_block: int, path: str
     most ``rows_per_block`` rows, so each is published by a single task.  With
     ``publish`` every block is released to the feed at once.
     """
-    numbered = keyed_scan(df, [], order, [RowNumber("_replay_row")])
-    blocked = numbered.withColumn(BLOCK, F.floor((F.col("_replay_row") - 1) / F.lit(rows_per_block)).cast("long"))
-    blocked.drop("_replay_row").write.mode("errorifexists").partitionBy(BLOCK).parquet(f"{path}/staged")
-    n_blocks = df.sparkSession.read.parquet(f"{path}/staged").agg(F.max(BLOCK)).first()[0]
+    spark = df.sparkSession
+    if not _finished(spark, f"{path}/staged"):
+        numbered = keyed_scan(df, [], order, [RowNumber("_replay_row")])
+        blocked = numbered.withColumn(
+            BLOCK, F.floor((F.col("_replay_row") - 1) / F.lit(rows_per_block)).cast("long"))
+        blocked.drop("_replay_row").write.mode("append").partitionBy(BLOCK).parquet(f"{path}/staged")
+    n_blocks = spark.read.parquet(f"{path}/staged").agg(F.max(BLOCK)).first()[0]
     n_blocks = 0 if n_blocks is None else int(n_blocks) + 1
     if publish:
-        publish_blocks(df.sparkSession, path, 0, n_blocks, df.columns, order)
+        publish_blocks(spark, path, 0, n_blocks, df.columns, order)
     return n_blocks
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and a function from names to its paths."""
+    to_path = spark._jvm.org.apache.hadoop.fs.Path
+    return to_path(path).getFileSystem(spark._jsc.hadoopConfiguration()), to_path
+
+
+def _finished(spark: SparkSession, folder: str) -> bool:
+    files, to_path = _file_system(spark, folder)
+    return files.exists(to_path(f"{folder}/_SUCCESS"))
+
+
 def publish_blocks(spark: SparkSession, path: str, start: int, stop: int, columns: list[str],
                    order: list[str]) -> None:
-    """Release blocks ``start .. stop-1`` to the feed, one after another.
+    """Release blocks ``start .. stop-1`` to the feed.
 
-    Each block becomes one file written after the previous block's, so file
-    modification times follow block order.
+    The blocks are written in parallel; only the times of their files are set
+    one after the other, a millisecond apart.
     """
-    staged = spark.read.parquet(f"{path}/staged")
-    for block in range(start, stop):
-        part = staged.where(F.col(BLOCK) == block).select(*columns).sortWithinPartitions(*order)
-        part.coalesce(1).write.mode("errorifexists").parquet(f"{path}/feed/{block:09d}")
+    feed = f"{path}/feed/{start:09d}"
+    if start >= stop or _finished(spark, feed):
+        return
+    blocks = spark.read.parquet(f"{path}/staged").where(F.col(BLOCK).between(start, stop - 1))
+    tasks = min(stop - start, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    (blocks.select(*columns, BLOCK).repartition(tasks, BLOCK).sortWithinPartitions(BLOCK, *order)
+     .write.mode("append").partitionBy(BLOCK).parquet(feed))
+    files, to_path = _file_system(spark, feed)
+    now = int(time.time() * 1000)
+    for status in files.globStatus(to_path(f"{feed}/*/*.parquet")):
+        block = int(status.getPath().getParent().getName().rpartition("=")[2])
+        files.setTimes(status.getPath(), now - (stop - block), -1)
 
 
 def replay_stream(spark: SparkSession, path: str, schema, blocks_per_batch: int = 1) -> DataFrame:
     """The staged blocks under ``path`` as a stream, ``blocks_per_batch`` blocks per micro-batch."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", blocks_per_batch)
-            .parquet(f"{path}/feed/*/*.parquet"))
+            .parquet(f"{path}/feed/*/*/*.parquet"))
 
 
 def publish_end_marker(spark: SparkSession, path: str, rows: list[tuple], schema, n_blocks: int) -> None:
     """Publish one last file after all blocks, e.g. a far-future row that moves
     the watermark past everything so that pending timers and windows close."""
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("errorifexists").parquet(
-        f"{path}/feed/{n_blocks:09d}")
+        f"{path}/feed/{n_blocks:09d}/end")

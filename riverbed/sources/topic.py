@@ -70,11 +70,10 @@ def order_stream(spark: SparkSession, base: str, max_files_per_trigger: int | No
     return read_table_stream(spark, base, "order_feed", max_files_per_trigger)
 
 
-def distinct_messages_stream(df: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Streaming form of ``distinct_messages`` with bounded state.
+def distinct_messages_stream(df: DataFrame) -> DataFrame:
+    """Streaming form of ``distinct_messages``.
 
-    Copies of a message are identical rows, so they share ``kafka_ts``; keys
-    are remembered until the watermark on ``kafka_ts`` passes them by
-    ``delay``, which must cover the disorder of arrival times.
+    The partition and offset of every message are remembered in the state
+    store, so a message counts once however late it or a copy of it arrives.
     """
-    return df.withWatermark("kafka_ts", delay).dropDuplicatesWithinWatermark(list(MESSAGE_KEY))
+    return df.dropDuplicates(list(MESSAGE_KEY))
