@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from riverbed.llm.chunks import (ChunkEncoder, binary_array, chunk_text, kept_by_worker, read_definition, small_batches,
-                                 spaced_chunks, spans)
+from riverbed.llm.chunks import (ChunkEncoder, binary_array, byte_letters, chunk_text, kept_by_worker,
+                                 read_definition, small_batches, spaced_chunks, spans)
 from riverbed.sources.tables import read_table
 
 # How byte-level vocabularies split a text into words before merging.
@@ -29,17 +29,6 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 NO_PAIR = np.iinfo(np.int64).max
 
 
-def byte_letters() -> dict[str, int]:
-    """The letter that stands for each byte in byte-level vocabularies.
-
-    Visible Latin-1 characters stand for themselves, the other bytes in
-    ascending order for the characters from U+0100 on.
-    """
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in visible]
-    return {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(others)}
-
-
 class BytePairs:
     """A byte-level vocabulary: encodes words and decodes ids."""
 

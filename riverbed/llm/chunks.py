@@ -24,6 +24,8 @@ from pyspark.sql import SparkSession
 # A space before a visible character opens a new piece in byte-level
 # pre-tokenisers, whatever stands before it.
 _OPENING_SPACE = re.compile(r" (?=\S)")
+# A word of Latin-1 letters and the ASCII signs after it, without apostrophes, which can join letters.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 CHARS_PER_ROUND = 1_000_000
 
 
@@ -136,6 +138,17 @@ def spaced_chunks(specials: Sequence[str] = ()) -> Callable[[str], list]:
     return split
 
 
+def byte_letters() -> dict[str, int]:
+    """The letter that stands for each byte in byte-level vocabularies.
+
+    Visible Latin-1 characters stand for themselves, the other bytes in
+    ascending order for the characters from U+0100 on.
+    """
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(others)}
+
+
 def chunk_text(chunk: str | tuple[str]) -> str:
     return chunk[0] if isinstance(chunk, tuple) else " " + chunk
 
@@ -171,6 +184,39 @@ def library_chunks(tokenizer, text_of: Callable[[Any], str] = str, together: int
     return encode
 
 
+def plain_words_first(tokenizer, normal: Callable[[str], str],
+                      others: Callable[[list], tuple[np.ndarray, np.ndarray]]):
+    """Encodes plain words with the tokenizer's model alone, at a fraction of the cost, and leaves ``others`` the rest.
+
+    Such a word and the signs after it are the pieces that the model would be
+    given; ``normal`` makes it what the tokenizer's normaliser and the space before it would.
+    """
+    model, letters = tokenizer.model, {byte: letter for letter, byte in byte_letters().items()}
+
+    def pieces(text: str) -> list[int]:
+        return [token.id for token in model.tokenize(text.encode().decode("latin-1").translate(letters))]
+
+    def encode(chunks: list) -> tuple[np.ndarray, np.ndarray]:
+        ids, lengths, odd = array("I"), [], []
+        for i, chunk in enumerate(chunks):
+            found, start = isinstance(chunk, str) and _PLAIN_WORD.fullmatch(chunk), len(ids)
+            if found:
+                word, signs = found.groups()
+                ids.extend(pieces(normal(word)))
+                if signs:
+                    ids.extend(pieces(signs))
+            else:
+                odd.append(i)
+            lengths.append(len(ids) - start)
+        ids, lengths = np.array(ids, np.uint32), np.array(lengths, np.int64)
+        if odd:
+            more, sizes = others([chunks[i] for i in odd])
+            ids = np.insert(ids, np.repeat((np.cumsum(lengths) - lengths)[odd], sizes), more)
+            lengths[odd] = sizes
+        return ids, lengths
+    return encode
+
+
 def kept_by_worker(key: Any, make: Callable[[], Any]) -> Any:
     """An object that a Python worker makes once and keeps for its later tasks.
 
@@ -194,7 +240,8 @@ def byte_level_encoder(definition: str) -> ChunkEncoder:
     def make() -> ChunkEncoder:
         tokenizer = load_tokenizer(definition)
         specials = [str(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
-        return ChunkEncoder(spaced_chunks(specials), library_chunks(tokenizer, chunk_text))
+        return ChunkEncoder(spaced_chunks(specials), plain_words_first(
+            tokenizer, chunk_text, library_chunks(tokenizer, chunk_text)))
     return kept_by_worker(("byte level", hash(definition)), make)
 
 
@@ -205,8 +252,11 @@ def word_level_encoder(definition: str) -> ChunkEncoder:
         if text.isascii() and "<|" not in text:
             text = text.lower()
         return text.replace("\n", " ").split(" ")
-    return kept_by_worker(("word level", hash(definition)), lambda: ChunkEncoder(
-        words, library_chunks(load_tokenizer(definition))))
+
+    def make() -> ChunkEncoder:
+        tokenizer = load_tokenizer(definition)
+        return ChunkEncoder(words, plain_words_first(tokenizer, str.lower, library_chunks(tokenizer)))
+    return kept_by_worker(("word level", hash(definition)), make)
 
 
 def binary_array(values: np.ndarray, lengths: np.ndarray) -> pa.Array:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riverbed.llm.chunks import binary_array, read_definition, small_batches, spans, word_level_encoder
+from riverbed.llm.chunks import binary_array, kept_by_worker, read_definition, small_batches, spans, word_level_encoder
 from riverbed.session import new_run_dir
 from riverbed.sources.tables import read_table
 
@@ -163,7 +163,7 @@ def write_token_files(tokens: DataFrame, path: str, ids_per_file: int = 16_000_0
 
     @F.arrow_udf("struct<bits:binary,offsets:array<bigint>>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        code = CanonicalCode(lengths)
+        code = kept_by_worker(("code", lengths.tobytes()), lambda: CanonicalCode(lengths))
         for batch in batches:
             bits, offsets = [], []
             sizes = _ids(batch)[1]
@@ -199,7 +199,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        code = CanonicalCode(lengths)
+        code = kept_by_worker(("code", lengths.tobytes()), lambda: CanonicalCode(lengths))
         for bits, offsets, n_tokens in batches:
             sizes, out = n_tokens.to_numpy().astype(np.int64), []
             for part in _slices(sizes):
