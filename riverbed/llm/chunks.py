@@ -13,6 +13,7 @@ import re
 import sys
 from array import array
 from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 from itertools import islice
 from types import ModuleType
 from typing import Any
@@ -184,31 +185,37 @@ def library_chunks(tokenizer, text_of: Callable[[Any], str] = str, together: int
     return encode
 
 
-def plain_words_first(tokenizer, normal: Callable[[str], str],
-                      others: Callable[[list], tuple[np.ndarray, np.ndarray]]):
+def plain_words_first(tokenizer, others: Callable[[list], tuple[np.ndarray, np.ndarray]],
+                      before: str = "", normal: Callable[[str], str] = str):
     """Encodes plain words with the tokenizer's model alone, at a fraction of the cost, and leaves ``others`` the rest.
 
     Such a word and the signs after it are the pieces that the model would be
-    given; ``normal`` makes it what the tokenizer's normaliser and the space before it would.
+    given.  ``before`` stands before each word; ``normal`` is what the
+    tokenizer's normaliser does to its letters.
     """
     model, letters = tokenizer.model, {byte: letter for letter, byte in byte_letters().items()}
+    before = before.translate(letters)
 
     def pieces(text: str) -> list[int]:
-        return [token.id for token in model.tokenize(text.encode().decode("latin-1").translate(letters))]
+        return [token.id for token in model.tokenize(text)]
+    pieces_of_signs = lru_cache(10_000)(pieces)
 
     def encode(chunks: list) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths, odd = array("I"), [], []
+        ids, ends, odd = array("I"), array("q", [0]), []
         for i, chunk in enumerate(chunks):
-            found, start = isinstance(chunk, str) and _PLAIN_WORD.fullmatch(chunk), len(ids)
+            found = _PLAIN_WORD.fullmatch(chunk) if isinstance(chunk, str) else None
             if found:
                 word, signs = found.groups()
-                ids.extend(pieces(normal(word)))
+                word = normal(word)
+                if not word.isascii():
+                    word = word.encode().decode("latin-1").translate(letters)
+                ids.extend(pieces(before + word))
                 if signs:
-                    ids.extend(pieces(signs))
+                    ids.extend(pieces_of_signs(signs))
             else:
                 odd.append(i)
-            lengths.append(len(ids) - start)
-        ids, lengths = np.array(ids, np.uint32), np.array(lengths, np.int64)
+            ends.append(len(ids))
+        ids, lengths = np.array(ids, np.uint32), np.diff(np.array(ends, np.int64))
         if odd:
             more, sizes = others([chunks[i] for i in odd])
             ids = np.insert(ids, np.repeat((np.cumsum(lengths) - lengths)[odd], sizes), more)
@@ -241,7 +248,7 @@ def byte_level_encoder(definition: str) -> ChunkEncoder:
         tokenizer = load_tokenizer(definition)
         specials = [str(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
         return ChunkEncoder(spaced_chunks(specials), plain_words_first(
-            tokenizer, chunk_text, library_chunks(tokenizer, chunk_text)))
+            tokenizer, library_chunks(tokenizer, chunk_text), before=" "))
     return kept_by_worker(("byte level", hash(definition)), make)
 
 
@@ -255,7 +262,7 @@ def word_level_encoder(definition: str) -> ChunkEncoder:
 
     def make() -> ChunkEncoder:
         tokenizer = load_tokenizer(definition)
-        return ChunkEncoder(words, plain_words_first(tokenizer, str.lower, library_chunks(tokenizer)))
+        return ChunkEncoder(words, plain_words_first(tokenizer, library_chunks(tokenizer), normal=str.lower), 600_000)
     return kept_by_worker(("word level", hash(definition)), make)
 
 

@@ -3,7 +3,7 @@
 A folder of token files holds ``codes`` (each id's code length, from counts
 over the whole corpus) and ``blocks``, Parquet files in ascending document
 order.  A block is one document: its number of ids, the ids of all documents
-before it, the packed code bits, and the bit offset of every 1024th id, so that
+before it, the packed code bits, and the bit offset of every 256th id, so that
 a block, or a stretch of one, is decoded on its own.
 """
 
@@ -21,7 +21,7 @@ from riverbed.session import new_run_dir
 from riverbed.sources.tables import read_table
 
 MAX_CODE_BITS = 17
-STRETCH = 1024
+STRETCH = 256
 BATCH_IDS = 500_000
 BLOCKS = "doc_id long, start long, n_tokens long, bits binary, offsets array<long>"
 
@@ -67,8 +67,9 @@ class CanonicalCode:
         self.codes = np.zeros(len(lengths), np.uint64)
         self.codes[order] = (np.cumsum(width) - width) >> (self.bits - lengths[order])
         rest = (1 << self.bits) - int(width.sum())
-        self._symbol = np.pad(np.repeat(order, width), (0, rest)).astype(np.uint32)
-        self._length = np.pad(np.repeat(lengths[order], width), (0, rest), constant_values=1).astype(np.int64)
+        # for each run of bits: the id that its first code stands for, and in the last 5 bits that code's length
+        self._entries = np.pad(np.repeat(order << 5 | lengths[order], width), (0, rest), constant_values=1).astype(
+            np.uint32)
 
     def encode(self, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Bytes of all documents, bytes of each, and the bit offset of each id in its document."""
@@ -93,17 +94,20 @@ class CanonicalCode:
         """Ids of stretches that start at the given bits; all stretches advance together."""
         padded = np.pad(data, (0, 8)).astype(np.uint32)
         window = padded[:-3] << 24 | padded[1:-2] << 16 | padded[2:-1] << 8 | padded[3:]
-        out = np.empty(int(counts.sum()), np.uint32)
         order = np.argsort(-counts, kind="stable")
-        at, to = starts[order].astype(np.int64), (np.cumsum(counts) - counts)[order]
-        live = np.searchsorted(-counts[order], -np.arange(int(counts.max(initial=0))), side="left")
-        mask = (1 << self.bits) - 1
+        at, most = starts[order].astype(np.int64), int(counts.max(initial=0))
+        live = np.searchsorted(-counts[order], -np.arange(most), side="left")
+        found = np.zeros((most, len(counts)), np.uint32)
+        mask, shift = (1 << self.bits) - 1, 32 - self.bits
         for step, n in enumerate(live.tolist()):
             here = at[:n]
-            entry = (window[here >> 3] >> (32 - self.bits - (here & 7)).astype(np.uint32)) & mask
-            out[to[:n] + step] = self._symbol[entry]
-            here += self._length[entry]
-        return out
+            bits = window.take(here >> 3) >> (shift - (here & 7))
+            entries = self._entries.take(bits & mask)
+            found[step, :n] = entries
+            here += entries & 31
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        return found.T[place][np.arange(most) < counts[:, None]] >> 5
 
 
 def _slices(sizes: np.ndarray) -> Iterator[slice]:
