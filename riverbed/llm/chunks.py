@@ -232,6 +232,7 @@ def kept_by_worker(key: Any, make: Callable[[], Any]) -> Any:
     kept = sys.modules.setdefault("_object_of_this_worker", ModuleType("_object_of_this_worker")).__dict__
     if kept.get("key") != key:
         kept["made"] = None
+        pa.default_memory_pool().release_unused()
         kept.update(key=key, made=make())
     return kept["made"]
 
@@ -262,7 +263,7 @@ def word_level_encoder(definition: str) -> ChunkEncoder:
 
     def make() -> ChunkEncoder:
         tokenizer = load_tokenizer(definition)
-        return ChunkEncoder(words, plain_words_first(tokenizer, library_chunks(tokenizer), normal=str.lower), 600_000)
+        return ChunkEncoder(words, plain_words_first(tokenizer, library_chunks(tokenizer), normal=str.lower))
     return kept_by_worker(("word level", hash(definition)), make)
 
 

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from riverbed.sources.tables import read_table
 
 MAX_CODE_BITS = 17
 STRETCH = 256
-BATCH_IDS = 500_000
+BATCH_IDS = 250_000
 BLOCKS = "doc_id long, start long, n_tokens long, bits binary, offsets array<long>"
 
 
@@ -136,7 +137,7 @@ def write_token_files(tokens: DataFrame, path: str, ids_per_file: int = 16_000_0
         F.expr("octet_length(token_ids) div 4"), F.lit(0)).cast("long").alias("n_tokens"))
 
     def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(0, np.int64)
+        counts = kept_by_worker("count of ids", lambda: np.zeros(0, np.int64))  # lets go of the encoder
         for batch in batches:
             own = np.bincount(_ids(batch.column(0))[0])
             total = np.zeros(max(len(own), len(counts)), np.int64)
@@ -170,7 +171,7 @@ def write_token_files(tokens: DataFrame, path: str, ids_per_file: int = 16_000_0
         code = kept_by_worker(("code", lengths.tobytes()), lambda: CanonicalCode(lengths))
         for batch in batches:
             bits, offsets = [], []
-            sizes = _ids(batch)[1]
+            sizes = pc.binary_length(batch).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64) // 4
             for part in _slices(sizes):
                 ids, n = _ids(batch[part.start:part.stop])
                 data, n_bytes, at = code.encode(ids, n)
