@@ -53,27 +53,23 @@ def app_daily_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Per app and UTC+8 day: active, new and member users, registrations, launches.
 
     Two aggregation levels (app, day, device) then (app, day) replace several
-    distinct counts; a device's first day comes from a ``min_by`` per
-    (app, device), which is combined map-side.
+    distinct counts.  Between them a device's days are ordered by its first
+    arrival in each, so the log is read once.
     """
     ev = app_events(spark, base, fields=("app_key", "uid", "event", "member")).where(
         F.col("app_key").isNotNull()).withColumn("day", local_date(F.col("kafka_ts")))
     per_device = ev.groupBy("app_key", "day", "uid").agg(
         F.max(F.coalesce(F.col("member"), F.lit(False))).alias("is_member"),
         F.count(F.when(F.col("event") == "register", 1)).alias("regs"),
-        F.count(F.when(F.col("event") == "launch", 1)).alias("launches"))
-    daily = per_device.groupBy("app_key", "day").agg(
+        F.count(F.when(F.col("event") == "launch", 1)).alias("launches"),
+        F.min(arrival_key()).alias("arrival"))
+    days = Window.partitionBy("app_key", "uid").orderBy("arrival")
+    return per_device.withColumn("is_new", F.row_number().over(days) == 1).groupBy("app_key", "day").agg(
         F.count("uid").alias("active_users"),
+        F.count(F.when(F.col("uid").isNotNull() & F.col("is_new"), 1)).alias("new_users"),
         F.count(F.when(F.col("uid").isNotNull() & F.col("is_member"), 1)).alias("member_users"),
         F.sum("regs").alias("registrations"),
         F.sum("launches").alias("launches"))
-    first_day = (ev.where(F.col("uid").isNotNull()).groupBy("app_key", "uid")
-                 .agg(F.min_by("day", arrival_key()).alias("day"))
-                 .groupBy("app_key", "day").agg(F.count(F.lit(1)).alias("new_users")))
-    out = daily.join(first_day, ["app_key", "day"], "left")
-    return out.select("app_key", "day", "active_users",
-                      F.coalesce(F.col("new_users"), F.lit(0)).alias("new_users"),
-                      "member_users", "registrations", "launches")
 
 
 APP_DAILY_METRICS_SQL = f"""

@@ -7,9 +7,12 @@ store.  The batch forms here compute the same values over the landed topic.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from riverbed.functions.numbers import decimal_text_to_double, is_decimal_text, sum_decimal_text
+from riverbed.functions.numbers import (decimal_text_to_double, decimal_text_to_money, is_decimal_text,
+                                        sum_decimal_text)
 from riverbed.functions.timefmt import wall_text_to_instant
 from riverbed.operators.aggregates import distinct_counts
 from riverbed.operators.lateness import is_late, with_record_watermark
@@ -85,15 +88,25 @@ def live_product_running_totals(spark: SparkSession, base: str) -> DataFrame:
 
     The running values come from an ordered scan keyed by (product, window),
     so even a hot product inside one window is spread over several tasks.
+    Whole units and fractions are summed apart, both as whole numbers, so the
+    last running amount of a window equals its total.
     """
     priced = priced_orders(spark, base, fields=("commodity_id", "amount"))
     rows = (priced.withColumn("window_start", tumbling("kafka_ts", WINDOW).start)
-            .withColumn("_amount", decimal_text_to_double(F.col("amount")))
-            .select("kafka_partition", "kafka_offset", "kafka_ts", "commodity_id", "window_start", "_amount"))
+            .withColumn("_money", decimal_text_to_money(F.col("amount")))
+            .withColumn("_units", F.floor("_money"))
+            .select("kafka_partition", "kafka_offset", "kafka_ts", "commodity_id", "window_start",
+                    F.col("_units").cast("double").alias("_units"),
+                    ((F.col("_money") - F.col("_units")).cast("decimal(11,10)") * 10 ** 10).cast("double")
+                    .alias("_fraction"),
+                    F.when(F.col("_money").isNull(), decimal_text_to_double(F.col("amount"))).alias("_larger")))
     scanned = keyed_scan(rows, ["commodity_id", "window_start"], list(ARRIVAL_ORDER),
-                         [RowNumber("running_count"), RunningSum("_amount", "running_amount")])
+                         [RowNumber("running_count"), RunningSum("_units", "_all_units"),
+                          RunningSum("_fraction", "_all_fractions"), RunningSum("_larger", "_all_larger")])
+    exact = (F.col("_all_units").cast("decimal(26,0)")
+             + F.col("_all_fractions").cast("decimal(20,0)") * F.lit(Decimal("0.0000000001")))
     return scanned.select("kafka_partition", "kafka_offset", "commodity_id", "window_start",
-                          "running_count", "running_amount")
+                          "running_count", (exact.cast("double") + F.col("_all_larger")).alias("running_amount"))
 
 
 LIVE_PRODUCT_RUNNING_TOTALS_SQL = f"""
@@ -139,9 +152,9 @@ FROM orders WHERE NOT regexp_full_match(amount, '-?[0-9]+(\\.[0-9]+)?')
 def _event_time_orders(spark: SparkSession, base: str) -> DataFrame:
     """Priced orders with a real create_time, their event time, window and watermark."""
     priced = priced_orders(spark, base)
-    ev = priced.withColumn("event_ts", wall_text_to_instant(F.col("create_time"))).where(
-        F.col("event_ts").isNotNull())
-    ev = ev.withColumn("event_ms", F.unix_millis("event_ts"))
+    # milliseconds, as the ordered scan holds no timestamps of far years
+    ev = priced.withColumn("event_ms", F.unix_millis(wall_text_to_instant(F.col("create_time")))).where(
+        F.col("event_ms").isNotNull())
     start, end = tumbling_ms(F.col("event_ms"), WINDOW_MS)
     ev = ev.withColumn("window_start_ms", start).withColumn("window_end_ms", end)
     ev = with_record_watermark(ev, "event_ms", list(ARRIVAL_ORDER), WATERMARK_DELAY_MS)
@@ -163,7 +176,8 @@ def product_event_time_windows(spark: SparkSession, base: str) -> DataFrame:
 def product_late_orders(spark: SparkSession, base: str) -> DataFrame:
     """Side output: order messages whose event-time window had already closed."""
     ev = _event_time_orders(spark, base).where(F.col("is_late"))
-    return ev.select("kafka_partition", "kafka_offset", "commodity_id", "event_ts",
+    return ev.select("kafka_partition", "kafka_offset", "commodity_id",
+                     F.timestamp_millis("event_ms").alias("event_ts"),
                      F.timestamp_millis("window_start_ms").alias("window_start"),
                      F.timestamp_millis("watermark_ms").alias("watermark"))
 

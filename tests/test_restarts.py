@@ -13,9 +13,10 @@ from tables import write_table
 NOON = dt.datetime(2026, 3, 2, 12)
 
 
-def message(offset: int, minutes: float, product: str = "c1", amount: str = "1.5", partition: int = 0) -> tuple:
+def message(offset: int, minutes: float, product: str = "c1", amount: str = "1.5", partition: int = 0,
+            created: str = "2026-03-02 20:00:00.0") -> tuple:
     """A made-up order message that arrives some minutes after noon."""
-    fields = [str(offset), product, "1", "u1", "00", amount, "1", "2026-03-02 20:00:00.0", "", "1"]
+    fields = [str(offset), product, "1", "u1", "00", amount, "1", created, "", "1"]
     return partition, offset, NOON + dt.timedelta(minutes=minutes), '"' + '","'.join(fields) + '"'
 
 
@@ -69,6 +70,22 @@ def test_long_amounts_are_summed(spark, scratch):
     assert row.order_count == 2 and row.amount_sum == pytest.approx(1e24)
 
 
+def test_the_last_running_amount_is_the_total(spark, scratch):
+    amounts = ["0.1", "0.2", "-0.7", "1234567.89", "0.3333333333", "1" + "0" * 24, "0.1"]
+    land(spark, scratch, [message(i, i / 10, amount=x) for i, x in enumerate(amounts[:5])])
+    land(spark, scratch, [message(i, i / 10, "c2", x) for i, x in enumerate(amounts, 10)])
+    totals = {r.commodity_id: r.amount_sum for r in order_totals.product_window_totals(spark, scratch).collect()}
+    running = order_totals.live_product_running_totals(spark, scratch).orderBy("running_count").collect()
+    assert {r.commodity_id: r.running_amount for r in running} == totals and len(totals) == 2
+
+
+def test_orders_of_far_years_count(spark, scratch):
+    land(spark, scratch, [message(1, 0), message(2, 1, created="9999-12-30 20:00:00.0"), message(3, 2)])
+    assert order_totals.product_event_time_windows(spark, scratch).count() == 2
+    late = order_totals.product_late_orders(spark, scratch).collect()
+    assert [r.kafka_offset for r in late] == [3]
+
+
 def test_runs_that_start_together_alert_once_each(spark, scratch):
     # made-up scores: two rises in one millisecond
     rows = [(i, NOON, "s1", "1", "math", score, "a", 1.0, 1000 + i, "") for i, score in enumerate([50, 60])]
