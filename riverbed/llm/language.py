@@ -29,7 +29,11 @@ ORDER = 4
 # Letters of all scripts, for the probability of one never seen.
 ALPHABET = 100_000
 # Texts shorter than this many letters may stray further from a model.
-STEADY_LETTERS = 100
+STEADY_LETTERS = 300
+# The share of known texts that sets the limit for rejection, and the nats a
+# letter beyond it; the other texts may be junk under a language's label.
+USUAL_SHARE = 0.95
+MARGIN = 1.0
 LETTERS = regex.compile(r"\p{L}+")
 
 
@@ -172,9 +176,12 @@ def fit_languages(labelled: DataFrame, docs_per_language: int = 1000) -> tuple[L
     for i, language in enumerate(models.languages):
         own = costs[costs["lang"] == language]
         entropy = np.array([x[i] for x in own["entropies"]])
-        middle = float(np.median(entropy)) if len(own) else math.inf
+        if not len(own):
+            usual[language] = math.inf, MARGIN
+            continue
+        middle = float(np.median(entropy))
         strays = (entropy - middle) * np.minimum(1, np.sqrt(own["letters"].to_numpy() / STEADY_LETTERS))
-        usual[language] = middle, 1.5 * float(strays.max(initial=0)) + 1.0
+        usual[language] = middle, max(0.0, float(np.quantile(strays, USUAL_SHARE))) + MARGIN
     return models, usual
 
 

@@ -156,6 +156,18 @@ def test_languages_are_told_apart(spark):
     assert drop_unknown_languages(docs.limit(0)).count() == 0
 
 
+def test_junk_under_a_label_does_not_admit_other_languages(spark):
+    # made up: texts of one repeated word under a known label, and a third language of the same letters
+    rng = random.Random(6)
+    rows = [(i, text, lang) for i, text, lang, _ in made_documents(1600)]
+    junk = [(2000 + i, ("".join(rng.choices("zxqvwyjpdf", k=12)) + " ") * 300, "aa") for i in range(10)]
+    other = [(3000 + i, " ".join("".join(rng.choices(["nak", "ol", "im", "urt", "hcs", "gnu"], k=3)) for _ in range(60)),
+              None) for i in range(50)]
+    docs = spark.createDataFrame(rows + junk + other, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in drop_unknown_languages(docs).select("doc_id").collect()}
+    assert kept - {i for i, _, _ in junk} == {i for i, _, _ in rows}
+
+
 def test_toxic_texts_are_found(spark):
     rows = made_documents(1600)
     docs = spark.createDataFrame([(i, t, "x") for i, t, _, _ in rows] + [(-1, None, "x"), (-2, "", "x")],
