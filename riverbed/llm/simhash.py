@@ -158,12 +158,13 @@ def near_links(prints: DataFrame, distance: int, segments: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, run_dir: str, shingle_words: int = 4, distance: int = 4) -> DataFrame:
-    """For each row of ``docs``: doc_id, print (long), component_id and row_key.
+    """For each row of ``docs``: doc_id, print (long), component_id, component and row_key.
 
     Rows whose fingerprints differ in at most ``distance`` bits are linked;
     component_id is the smallest doc_id reachable.  Null, empty and blank texts
     have fingerprint 0 and link like any other.  Null ids count only where a
-    component has no other.  row_key tells rows of one doc_id apart by text.
+    component has no other.  component, a fingerprint, tells components apart
+    where ids repeat or are null; row_key tells rows of one doc_id apart by text.
     Other columns are ignored; no rows give no rows.
     """
     spark = docs.sparkSession
@@ -179,14 +180,14 @@ def near_duplicates(docs: DataFrame, run_dir: str, shingle_words: int = 4, dista
     classes = distinct.join(components.withColumnRenamed("node", "print"), "print", "left").withColumn(
         "component", F.coalesce("component", "print"))
     least = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return rows.join(classes.join(least, "component").select("print", "component_id"), "print").select(
-        "doc_id", "print", "component_id", "row_key")
+    return rows.join(classes.join(least, "component").select("print", "component_id", "component"), "print").select(
+        "doc_id", "print", "component_id", "component", "row_key")
 
 
 def drop_near_duplicates(docs: DataFrame, run_dir: str, shingle_words: int = 4, distance: int = 4) -> DataFrame:
     """One row of each component, that with the smallest doc_id, with all its columns."""
     rows = near_duplicates(docs, run_dir, shingle_words, distance)
-    stays = rows.groupBy("component_id").agg(
+    stays = rows.groupBy("component").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")).select(
         F.col("first.row_key").alias("row_key"))
     row = F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row")

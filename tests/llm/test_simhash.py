@@ -63,14 +63,14 @@ def test_links_connect_what_brute_force_connects(spark, scratch, segments, dista
 def test_documents_with_odd_rows(spark, scratch):
     base = " ".join(f"word{i}" for i in range(300))
     rows = [(5, base, 1), (3, base + " more", 2), (9, None, 3), (8, "", 4), (8, "", 4), (7, "alone here", 5),
-            (7, "something else entirely", 6), (None, "no id at all", 7)]
+            (7, "something else entirely", 6), (None, "no id at all", 7), (None, "nor has this one", 8)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, print int")
     got = near_duplicates(docs, f"{scratch}/a").collect()
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [
-        (0, 0), (3, 3), (5, 3), (7, 7), (7, 7), (8, 8), (8, 8), (9, 8)]
+        (0, 0), (0, 0), (3, 3), (5, 3), (7, 7), (7, 7), (8, 8), (8, 8), (9, 8)]
     kept = drop_near_duplicates(docs, f"{scratch}/b")
     assert kept.columns == docs.columns
-    assert sorted(r.print for r in kept.collect())[:2] == [2, 4] and kept.count() >= 4
+    assert sorted(r.print for r in kept.collect()) == [2, 4, 5, 6, 7, 8]
     assert near_duplicates(docs.limit(0), f"{scratch}/c").count() == 0
 
 
