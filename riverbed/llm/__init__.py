@@ -13,4 +13,7 @@ texts, ties and repeated rows give:
 * ``archives``      web archives that store equal payloads once
 * ``chat``          chat transcripts with typed content parts and a loss mask
 * ``neighbours``    exact top-k inner products from an impact-ordered index
+* ``hard_negatives``   rows of other labels that score well below an anchor's positives
+* ``importance``       documents drawn to resemble a target collection
+* ``sentence_pieces``  SentencePiece encoding and decoding in numpy
 """
