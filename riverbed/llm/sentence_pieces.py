@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ _PROBE = "  \ufb01 \uff21\u00a0x  "
 
 
 class PieceModel:
-    """The pieces of a byte-pair model with byte fallback: encodes words and decodes ids.
+    """The pieces of a byte-pair model with byte fallback, and how they merge.
 
     Models that rewrite characters, drop spaces, or have unused or user-defined
     pieces are refused.
@@ -46,11 +47,6 @@ class PieceModel:
             raise ValueError("not a plain byte-pair model with byte fallback")
         self._size = size
         self._bytes = np.array([reader.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int64)
-        self.piece_bytes = [b""] * size
-        for piece, number in pieces.items():
-            self.piece_bytes[number] = piece.replace(SPACE, " ").encode()
-        for byte, number in enumerate(self._bytes.tolist()):
-            self.piece_bytes[number] = bytes([byte])
         # pieces of higher scores are merged first
         by_score = sorted((x for x in pieces if len(x) > 1), key=lambda x: (-reader.get_score(pieces[x]), pieces[x]))
         pairs = [(pieces[x[:cut]] * size + pieces[x[cut:]], rank) for rank, x in enumerate(by_score)
@@ -122,12 +118,24 @@ class PieceModel:
         return pieces[order], np.bincount(word[apart][of_part], minlength=len(words))
 
     def encoder(self) -> ChunkEncoder:
-        return ChunkEncoder(spaced_words, self.encode_words)
+        return ChunkEncoder(spaced_words, self.encode_words, limit=150_000)
+
+
+@lru_cache(1)
+def piece_bytes(model: bytes) -> list[bytes]:
+    """What each id of a model stands for; control ids stand for nothing."""
+    import sentencepiece
+
+    reader = sentencepiece.SentencePieceProcessor(model_proto=model)
+    return [b"" if reader.is_control(i) or reader.is_unknown(i) else bytes([int(reader.id_to_piece(i)[1:-1], 16)])
+            if reader.is_byte(i) else reader.id_to_piece(i).replace(SPACE, " ").encode()
+            for i in range(reader.get_piece_size())]
+
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of some ids, without the space that encoding puts first."""
-        text = b"".join(map(self.piece_bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
-        return text[1:] if text.startswith(" ") else text
+def decode(ids: np.ndarray, model: bytes) -> str:
+    """The text of some ids, without the space that encoding puts first."""
+    text = b"".join(map(piece_bytes(model).__getitem__, ids.tolist())).decode("utf-8", "replace")
+    return text[1:] if text.startswith(" ") else text
 
 
 def spaced_words(text: str) -> list[str]:
@@ -159,11 +167,9 @@ def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text", to: str
 def decode_texts(tokens: DataFrame, model: bytes, ids_col: str = "token_ids", to: str = "text") -> DataFrame:
     """``tokens`` with the text of each row's ids; control ids give nothing, null ids an empty text."""
     @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = PieceModel(model)
-        for rows in batches:
-            yield pa.array([pieces.decode(np.frombuffer(x or b"", "<u4")) for x in rows.to_pylist()], pa.string())
-    return tokens.withColumn(to, decode(ids_col))
+    def texts(rows: pa.Array) -> pa.Array:
+        return pa.array([decode(np.frombuffer(row.as_py() or b"", "<u4"), model) for row in rows], pa.string())
+    return tokens.withColumn(to, texts(ids_col))
 
 
 def read_model(folder: str | None = None, name: str = "piece_bpe_32k.model") -> bytes:
