@@ -11,6 +11,7 @@ import hashlib
 import json
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -30,7 +31,7 @@ NO_PAIR = np.iinfo(np.int64).max
 
 
 class BytePairs:
-    """A byte-level vocabulary: encodes words and decodes ids."""
+    """A byte-level vocabulary and how its symbols merge."""
 
     def __init__(self, definition: str):
         content = json.loads(definition)
@@ -38,11 +39,6 @@ class BytePairs:
         letters = byte_letters()
         self.specials = {x["content"]: x["id"] for x in content["added_tokens"]}
         self._size = max(*vocabulary.values(), *self.specials.values()) + 1
-        self.token_bytes = [b""] * self._size
-        for token, number in vocabulary.items():
-            self.token_bytes[number] = bytes(letters[c] for c in token) if token not in self.specials else b""
-        for token, number in self.specials.items():
-            self.token_bytes[number] = token.encode()
         self._byte_ids = np.zeros(256, np.int64)
         for letter, byte in letters.items():
             self._byte_ids[byte] = vocabulary[letter]
@@ -107,11 +103,22 @@ class BytePairs:
         return ids, np.diff(ends, prepend=0)
 
     def encoder(self) -> ChunkEncoder:
-        return ChunkEncoder(spaced_chunks(list(self.specials)), self.encode_chunks)
+        return ChunkEncoder(spaced_chunks(list(self.specials)), self.encode_chunks, limit=200_000)
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of some ids; bytes that are not UTF-8 become replacement characters."""
-        return b"".join(map(self.token_bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
+
+@lru_cache(1)
+def token_bytes(definition: str) -> list[bytes]:
+    """What each id of a vocabulary stands for."""
+    content, letters = json.loads(definition), byte_letters()
+    specials = {x["id"]: x["content"].encode() for x in content["added_tokens"]}
+    tokens = {number: bytes(map(letters.__getitem__, token)) for token, number in content["model"]["vocab"].items()
+              if number not in specials} | specials
+    return [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+
+
+def decode(ids: np.ndarray, definition: str) -> str:
+    """The text of some ids; bytes that are not UTF-8 become replacement characters."""
+    return b"".join(map(token_bytes(definition).__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
 def encode_texts(docs: DataFrame, definition: str, text_col: str = "text", to: str = "token_ids") -> DataFrame:
@@ -134,18 +141,16 @@ def encode_texts(docs: DataFrame, definition: str, text_col: str = "text", to: s
 def decode_texts(tokens: DataFrame, definition: str, ids_col: str = "token_ids", to: str = "text") -> DataFrame:
     """``tokens`` with the text of each row's ids, special tokens included; null ids give an empty text."""
     @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pairs = BytePairs(definition)
-        for rows in batches:
-            yield pa.array([pairs.decode(np.frombuffer(x or b"", "<u4")) for x in rows.to_pylist()], pa.string())
-    return tokens.withColumn(to, decode(ids_col))
+    def texts(rows: pa.Array) -> pa.Array:
+        return pa.array([decode(np.frombuffer(row.as_py() or b"", "<u4"), definition) for row in rows], pa.string())
+    return tokens.withColumn(to, texts(ids_col))
 
 
 @F.arrow_udf(StringType())
 def ids_sha256(rows: pa.Array) -> pa.Array:
     """SHA-256 of each row's ids as decimal numbers joined by commas."""
     return pa.array([hashlib.sha256(",".join(map(str, np.frombuffer(x, "<u4").tolist())).encode()).hexdigest()
-                     for x in rows.to_pylist()], pa.string())
+                     for x in (row.as_py() for row in rows)], pa.string())
 
 
 def document_round_trips(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
