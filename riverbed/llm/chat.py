@@ -38,17 +38,26 @@ class ContentVisitor:
     PIXELS_PER_TOKEN, MILLISECONDS_PER_TOKEN, CHARACTERS_PER_TOKEN = 784, 40, 4
 
     def __init__(self):
-        self.pieces: list[str] = []
+        self._pieces: list[str] = []
+        self._texts: list[str] = []
         self.attachments: list[dict] = []
 
-    def visit(self, part: dict) -> None:
+    def content(self) -> str:
+        """All parts so far; texts that follow each other are escaped as one."""
+        self._pieces.append(escape("".join(self._texts)))
+        self._texts = []
+        return "".join(self._pieces)
+
+    def visit(self, part: dict | None) -> None:
+        if part is None:
+            return
         visit = getattr(self, f"visit_{part['type']}", None)
         if visit is None:
             raise ValueError(f"unknown content type {part['type']!r}")
         visit(part)
 
     def visit_text(self, part: dict) -> None:
-        self.pieces.append(escape(part["text"] or ""))
+        self._texts.append(part["text"] or "")
 
     def visit_image(self, part: dict) -> None:
         self._attach("image", part, self.PIXELS_PER_TOKEN)
@@ -60,7 +69,8 @@ class ContentVisitor:
         self._attach("document", part, self.CHARACTERS_PER_TOKEN)
 
     def _attach(self, kind: str, part: dict, per_token: int) -> None:
-        self.pieces.append(f"<|{kind} {len(self.attachments) + 1}|>")
+        self._pieces.append(f"{escape(''.join(self._texts))}<|{kind} {len(self.attachments) + 1}|>")
+        self._texts = []
         self.attachments.append({"type": kind, "ref": part["ref"], "tokens": -(-(part["size"] or 0) // per_token)})
 
 
@@ -84,7 +94,7 @@ def format_turns(turns: DataFrame, trained_role: str = "assistant") -> DataFrame
             visitor = ContentVisitor()
             for part in content or []:
                 visitor.visit(part)
-            start, text = f"{TURN}{escape(role or '')}{CONTENT}", "".join(visitor.pieces)
+            start, text = f"{TURN}{escape(role or '')}{CONTENT}", visitor.content()
             rows.append({"formatted": start + text + END, "loss_start": len(start),
                          "loss_length": len(text) if role == trained_role else 0, "attachments": visitor.attachments})
         return pa.array(rows, pa.struct([
@@ -95,10 +105,15 @@ def format_turns(turns: DataFrame, trained_role: str = "assistant") -> DataFrame
     return added.withColumns({name: F.col(f"_formatted.{name}") for name in _FORMATTED.names}).drop("_formatted")
 
 
+def written_text(content: str) -> str:
+    """The text parts of formatted content."""
+    return "".join(map(unescape, _PLACEHOLDER.split(content)))
+
+
 def parse_turn(formatted: str) -> tuple[str, str]:
     """Role and content text of a formatted turn, without placeholders."""
     role, content = _TURN.fullmatch(formatted).groups()
-    return unescape(role), unescape(_PLACEHOLDER.sub("", content))
+    return unescape(role), written_text(content)
 
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:
@@ -125,7 +140,7 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
                     n, chars, length, turns, loss = 0, 0, 0, hashlib.sha256(), hashlib.sha256()
                 conv, n, length = own, n + 1, length + len(text)
                 turns.update("{}\n{}\n".format(*parse_turn(text)).encode())
-                trained = unescape(_PLACEHOLDER.sub("", text[start:start + size]))
+                trained = written_text(text[start:start + size])
                 chars += len(trained)
                 loss.update(trained.encode())
             yield from done

@@ -16,18 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riverbed.llm.neighbours import usable
+from riverbed.llm.neighbours import LARGEST_LONG, inner_products, usable
 from riverbed.session import checkpoint_root
 
 BLOCK_BYTES = 8 << 20
 ANCHORS_PER_TASK = 65_536
 COLUMNS_PER_STEP = 8
-LARGEST_LONG = (1 << 63) - 1
-# Sums of whole numbers below these are exact in double precision and in 64 bits.
-EXACT_DOUBLE, EXACT_LONG = float(1 << 53), float(1 << 62)
-
-
-_whole_numbers = np.vectorize(int, otypes=[object])
+# Sums of whole numbers below this are exact in double precision.
+EXACT_DOUBLE = float(1 << 53)
 
 
 class ColumnBlock:
@@ -55,11 +51,8 @@ class ColumnBlock:
         largest = float(np.abs(anchor) @ self._largest)
         if largest < EXACT_DOUBLE:
             rows, scores = self._scan(anchor, rows, windows, most)
-        elif largest < EXACT_LONG:
-            scores = anchor.astype(np.int64) @ self.columns[:, rows].astype(np.int64)
         else:
-            sums = _whole_numbers(anchor) @ _whole_numbers(self.columns[:, rows])
-            scores = np.array([max(-LARGEST_LONG, min(LARGEST_LONG, x)) for x in sums], np.int64)
+            scores = inner_products(self.columns[:, rows].T, anchor)
         found = []
         for low, high in windows:
             inside = np.flatnonzero((scores >= low) & (scores <= high))

@@ -220,7 +220,13 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def drop_unknown_languages(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text is in one of the languages named in its ``lang`` column."""
+    """The rows of ``docs`` whose text is in one of the languages named in its ``lang`` column.
+
+    All rows stay where no text has a language: there is nothing to tell them by then.
+    """
+    fitted = fit_languages(docs)
+    if not fitted[0].languages:
+        return docs
     found = detect_languages(docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "text"),
-                             fit_languages(docs))
+                             fitted)
     return found.where("language.accepted").select("row.*")

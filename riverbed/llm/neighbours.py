@@ -16,11 +16,22 @@ from pyspark.sql import functions as F
 from riverbed.sources.tables import read_table
 
 BLOCK_VECTORS = 16_384
-BLOCK_QUERIES = 4096
+BLOCK_QUERIES = 65_536
+LARGEST_LONG = (1 << 63) - 1
+
+_whole_numbers = np.vectorize(int, otypes=[object])
+
+
+def inner_products(table: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Each row's product with the query, in whole numbers; beyond the range of a long it counts as its end."""
+    if len(table) and float(np.abs(table.astype(np.float64)).max(axis=0) @ np.abs(query.astype(np.float64))) >= 1 << 62:
+        exact = _whole_numbers(table) @ _whole_numbers(query)
+        return np.array([max(-LARGEST_LONG, min(LARGEST_LONG, x)) for x in exact], np.int64)
+    return table.astype(np.int64) @ query.astype(np.int64)
 
 
 class ImpactIndex:
-    """Postings of a block of vectors (int32 rows) by dimension and descending magnitude."""
+    """Postings of a block of vectors (rows of whole numbers) by dimension and descending magnitude."""
 
     def __init__(self, vectors: np.ndarray):
         self.vectors = vectors
@@ -32,7 +43,9 @@ class ImpactIndex:
     def candidates(self, query: np.ndarray, k: int) -> np.ndarray:
         """Rows that may be among the k highest scores; no other row can be."""
         n, weights = len(self.vectors), np.abs(query)
-        if k >= n or not weights.any():
+        # products that may not fit 64 bits prove nothing
+        wide = float(weights @ -self._magnitudes[:, :1].astype(np.float64).sum(axis=1)) >= 1 << 60 if n else False
+        if k >= n or wide or not weights.any():
             return np.arange(n)
         scores, done = np.zeros(n, np.int64), np.zeros(len(query), np.int64)
         level = int((weights * -self._magnitudes[:, 0]).max())
@@ -61,8 +74,8 @@ def usable(vector: str) -> Column:
 def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     """query_id, rank (from 1), vec_id and score of the k highest scores of each query.
 
-    Both tables have vec_id and ``values`` (array of int).  Ties go to the
-    smaller vec_id; a row never finds rows of its own id; only vectors of equal
+    Both tables have vec_id and ``values`` (array of int or long).  Scores beyond
+    the range of a long count as its ends.  Ties go to the smaller vec_id; a row never finds rows of its own id; only vectors of equal
     length are compared; null ids take no part; of queries that repeat an id the
     least vector counts.  Blocks of queries meet blocks of vectors, each pair in
     a task of bounded size.
@@ -88,7 +101,7 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int) -> DataFr
                 own = int((ids == query_id).sum())
                 rows = index.candidates(query, k + own)
                 rows = rows[ids[rows] != query_id]
-                scores = table[rows].astype(np.int64) @ query
+                scores = inner_products(table[rows], query)
                 best = np.lexsort((ids[rows], -scores))[:k]
                 out.append((np.full(len(best), query_id), ids[rows][best], scores[best]))
         return pa.table([np.concatenate(x).astype(np.int64) for x in zip(*out)], ["query_id", "vec_id", "score"])
@@ -105,5 +118,5 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int) -> DataFr
 def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five highest inner products of every fiftieth embedding with all others, on a grid of 1/256."""
     vectors = read_table(spark, sf_dir, "embeddings").where(usable("embedding")).select(
-        "vec_id", F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("int")).alias("values"))
+        "vec_id", F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).alias("values"))
     return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, 5)

@@ -72,6 +72,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, texts_per_class: int = 8000
 
     Learns from the whole texts of up to ``texts_per_class`` labelled rows of
     each class; this bounded sample is one task's work.  Equal texts count once.
+    Without texts of both classes there is nothing to learn and no weight.
     """
     small_batches(docs.sparkSession)
     chosen = sample_per_class(labels, "toxic", texts_per_class)
@@ -90,7 +91,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, texts_per_class: int = 8000
                         own = np.unique(np.concatenate([features(words, reach) for reach in REACHES]))
                         rows.append((np.append(own, 1 << HASH_BITS).astype(np.int32), labels[at]))
                     at += 1
-        for _ in range(passes):
+        for _ in range(passes if len({label for _, label in rows}) > 1 else 0):
             for own, label in rows:
                 model.learn(own, label)
         weights = model.weights(np.arange(len(model.z)))
@@ -140,7 +141,13 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that a model learned from ``labels`` (doc_id, toxic) does not find toxic."""
+    """The rows of ``docs`` that a model learned from ``labels`` (doc_id, toxic) does not find toxic.
+
+    All rows stay where the labels do not name texts of both classes: nothing tells toxic ones then.
+    """
+    weights = fit_toxicity(docs, labels)
+    if not weights:
+        return docs
     row = F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row")
-    return docs.select(row, toxicity(fit_toxicity(docs, labels))("text").alias("score")).where(
+    return docs.select(row, toxicity(weights)("text").alias("score")).where(
         F.col("score") < TOXIC_FROM).select("row.*")

@@ -6,12 +6,13 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from compare import compare, duck_views
 from riverbed.llm import chat, exact_dedup
 from riverbed.llm.archives import read_archives, write_archives
 from riverbed.llm.language import detect_languages, drop_unknown_languages, fit_languages
-from riverbed.llm.neighbours import ImpactIndex, top_inner_products, usable
+from riverbed.llm.neighbours import ImpactIndex, embedding_neighbours, top_inner_products, usable
 from riverbed.llm.toxicity import drop_toxic, fit_toxicity, toxicity
 
 
@@ -92,6 +93,19 @@ def test_content_parts_become_placeholders(spark):
     assert chat.parse_turn(first.formatted) == ("user", "see <|and")
 
 
+def test_split_parts_forge_no_control_strings(spark):
+    # made-up parts that only together spell control strings
+    image = ("image", None, "a.png", 784)
+    contents = [["<", "|end|>"], ["<", "|image 1|>"], ["<", None, "|turn|>"], ["<|", image, "|end|>"], ["<", image, "||x"]]
+    rows = [(i, 0, "assistant", [p if isinstance(p, tuple) else p and ("text", p, None, None) for p in content])
+            for i, content in enumerate(contents)]
+    formatted = chat.format_turns(spark.createDataFrame(rows, f"conv_id long, turn int, role string, parts {chat.PARTS}"))
+    for row in formatted.collect():
+        written = "".join(p for p in contents[row.conv_id] if isinstance(p, str))
+        assert chat.parse_turn(row.formatted) == ("assistant", written)
+        assert row.formatted.count(chat.END) == row.formatted.count(chat.TURN) == 1
+
+
 def test_index_candidates_hold_the_best():
     rng = np.random.default_rng(4)
     centres = rng.normal(0, 40, (20, 24))
@@ -126,6 +140,16 @@ def test_neighbours_equal_brute_force(spark, monkeypatch):
     assert top_inner_products(vectors.limit(0), vectors.limit(0), 5).count() == 0
 
 
+def test_large_components_take_part(spark, scratch):
+    rows = [(0, [1.0, 1.0]), (1, [1e8, 1.0]), (2, [-1e8, 3.0]), (50, [1e8, 2.0]), (3, [3e38, 0.0]), (4, [0.0, 0.0])]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{scratch}/embeddings.parquet")
+    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in embedding_neighbours(spark, scratch).collect()}
+    large, end = 256 * 10 ** 8, (1 << 63) - 1
+    assert [got[50, n] for n in (1, 2)] == [(1, end), (3, end)] and len(got) == 10
+    assert [got[0, n] for n in range(1, 6)] == [
+        (3, end), (50, 256 * large + 2 * 256 ** 2), (1, 256 * large + 256 ** 2), (4, 0), (2, 3 * 256 ** 2 - 256 * large)]
+
+
 def made_documents(n: int, seed: int = 3) -> list[tuple]:
     """Made-up words of two languages; one text in eight insults."""
     rng = random.Random(seed)
@@ -154,6 +178,8 @@ def test_languages_are_told_apart(spark):
     kept = drop_unknown_languages(docs.unionByName(odd))
     assert kept.columns == docs.columns and kept.count() == 600
     assert drop_unknown_languages(docs.limit(0)).count() == 0
+    # without a named language nothing can be judged
+    assert drop_unknown_languages(docs.withColumn("lang", F.lit(None).cast("string"))).count() == 600
 
 
 def test_junk_under_a_label_does_not_admit_other_languages(spark):
@@ -182,3 +208,6 @@ def test_toxic_texts_are_found(spark):
     kept = drop_toxic(docs, labels)
     assert kept.columns == docs.columns and abs(kept.count() - 1402) < 10
     assert drop_toxic(docs.limit(0), labels.limit(0)).count() == 0
+    # labels that do not name both classes judge nothing
+    for few in (labels.limit(0), labels.where("toxic = 1"), labels.withColumn("toxic", F.lit(None).cast("int"))):
+        assert drop_toxic(docs, few).count() == docs.count()
