@@ -22,15 +22,15 @@ from riverbed.plans.order_landing import order_rejects_from
 from riverbed.plans.sql_common import ORDERS_CTE
 from riverbed.plans.users import USER_DIM_CURRENT_SQL, current_profiles
 from riverbed.session import new_run_dir
-from riverbed.sources.replay import replay_stream, stage_blocks
-from riverbed.sources.tables import SCHEMAS, TOPIC_SCHEMA, read_table
+from riverbed.sources.replay import replay
+from riverbed.sources.tables import TOPIC_SCHEMA, read_table
 from riverbed.sources.topic import (ARRIVAL_ORDER, MESSAGE_KEY, arrival_key, distinct_messages,
                                     distinct_messages_stream, order_stream, valid_orders_from,
                                     with_order_fields)
 from riverbed.streaming.processors import running_window_totals_stream
-from riverbed.streaming.runs import run_until_caught_up
-from riverbed.streaming.sinks import (FileKeyValueStore, MergeTable, orc_sink,
-                                      upsert_partitions, with_field_bucket)
+from riverbed.streaming.runs import append_parquet, read_output, run_until_caught_up
+from riverbed.streaming.sinks import (BatchTable, FileKeyValueStore, orc_sink, upsert_partitions,
+                                      with_field_bucket)
 from riverbed.functions.jsonfields import to_sorted_json
 
 ODS_SCHEMA = ", ".join(f"{c} STRING" for c in ORDER_FIELDS) + ", pp STRING"
@@ -171,34 +171,34 @@ def latest_state_partial(batch: DataFrame) -> DataFrame:
 
 
 def latest_state_combine(rows: DataFrame) -> DataFrame:
-    """Merge current-orders rows of several batches (associative)."""
+    """Merge the current-orders rows of all batches."""
     return rows.groupBy("id").agg(
         F.max_by("last", "_last_key").alias("last"), F.max("_last_key").alias("_last_key"),
         F.min("first_kafka_ts").alias("first_kafka_ts"), F.max("last_kafka_ts").alias("last_kafka_ts"),
-        F.sum("messages").alias("messages"), F.max("batch_id").alias("batch_id"))
+        F.sum("messages").alias("messages"))
 
 
 def orders_latest_state(spark: SparkSession, base: str, run_dir: str | None = None,
                         rows_per_batch: int | None = None) -> DataFrame:
     """Maintain a current-orders table (latest message per order id), merged batch by batch.
 
-    Each batch writes its own delta keyed by batch id (a retried batch rewrites
-    it) and deltas are compacted periodically.  With ``rows_per_batch`` the
-    topic is replayed in arrival order in batches of that size.
+    Each batch writes the latest state of its own orders to a folder of its own,
+    which a retried batch rewrites.  With ``rows_per_batch`` the topic is replayed
+    in arrival order in batches of that size.
     """
     run = run_dir or new_run_dir(spark, "orders_latest")
-    table = MergeTable(f"{run}/current", latest_state_partial, latest_state_combine)
+    table = BatchTable(f"{run}/current", latest_state_partial, latest_state_combine)
+
+    def maintain(stream: DataFrame):
+        valid = distinct_messages_stream(valid_orders_from(stream))
+        return valid.writeStream.foreachBatch(table.write_batch).option("checkpointLocation", f"{run}/ckpt")
+
     if rows_per_batch:
         msgs = distinct_messages(read_table(spark, base, "order_feed"))
-        stage_blocks(msgs, list(ARRIVAL_ORDER), rows_per_batch, f"{run}/replay")
-        stream = replay_stream(spark, f"{run}/replay", SCHEMAS["order_feed"])
+        replay(msgs, list(ARRIVAL_ORDER), rows_per_batch, f"{run}/replay", maintain)
     else:
-        stream = order_stream(spark, base)
-    valid = distinct_messages_stream(valid_orders_from(stream))
-    writer = valid.writeStream.foreachBatch(table.write_batch).option("checkpointLocation", f"{run}/ckpt")
-    run_until_caught_up(writer)
-    snap = table.snapshot(spark)
-    return snap.select("id", *[F.col("last." + c).alias(c) for c in ORDER_FIELDS if c != "id"],
+        run_until_caught_up(maintain(order_stream(spark, base)))
+    return table.read(spark).select("id", *[F.col("last." + c).alias(c) for c in ORDER_FIELDS if c != "id"],
                        "first_kafka_ts", "last_kafka_ts", "messages")
 
 
@@ -214,19 +214,20 @@ def order_feed_replay(spark: SparkSession, base: str, run_dir: str | None = None
 
 def replay_batches(spark: SparkSession, base: str, run_dir: str | None = None,
                    rows_per_batch: int = 50_000) -> DataFrame:
-    """The replayed messages with the id of the micro-batch that released each."""
+    """The replayed messages with the id of the micro-batch that released each.
+
+    Running again with the same ``run_dir`` delivers the messages that came since.
+    """
     run = run_dir or new_run_dir(spark, "replay")
     msgs = distinct_messages(read_table(spark, base, "order_feed"))
-    stage_blocks(msgs, list(ARRIVAL_ORDER), rows_per_batch, f"{run}/replay")
-    stream = replay_stream(spark, f"{run}/replay", TOPIC_SCHEMA)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
             f"{run}/delivered/batch={batch_id:012d}")
 
-    run_until_caught_up(stream.writeStream.foreachBatch(deliver).option("checkpointLocation", f"{run}/ckpt"))
-    delivered = spark.read.schema(TOPIC_SCHEMA + ", batch_id LONG").parquet(f"{run}/delivered")
-    return delivered.drop("batch")
+    replay(msgs, list(ARRIVAL_ORDER), rows_per_batch, f"{run}/replay",
+           lambda stream: stream.writeStream.foreachBatch(deliver).option("checkpointLocation", f"{run}/ckpt"))
+    return read_output(spark, f"{run}/delivered", TOPIC_SCHEMA + ", batch_id LONG").drop("batch")
 
 
 ORDERS_ODS_LOAD_SQL = f"""
@@ -261,16 +262,16 @@ def live_product_running_totals_stream(spark: SparkSession, base: str, run_dir:
     """
     run = run_dir or new_run_dir(spark, "running_totals_stream")
     msgs = distinct_messages(read_table(spark, base, "order_feed"))
-    stage_blocks(msgs, list(ARRIVAL_ORDER), rows_per_batch, f"{run}/replay")
-    valid = valid_orders_from(replay_stream(spark, f"{run}/replay", SCHEMAS["order_feed"]),
-                              fields=("commodity_id", "amount"))
-    priced = valid.where(is_decimal_text(F.col("amount"))).select(
-        "commodity_id", F.unix_millis("kafka_ts").alias("t"), "kafka_partition", "kafka_offset",
-        F.col("amount").cast("double").alias("amount"))
-    fired = running_window_totals_stream(priced, 300_000)
-    run_until_caught_up(fired.writeStream.format("parquet").option("path", f"{run}/out")
-                        .option("checkpointLocation", f"{run}/ckpt").outputMode("append"))
-    out = spark.read.schema("kafka_partition INT, kafka_offset BIGINT, commodity_id STRING, window_start_ms BIGINT, "
-                            "running_count BIGINT, running_amount DOUBLE").parquet(f"{run}/out")
+
+    def fire(stream: DataFrame):
+        priced = valid_orders_from(stream, fields=("commodity_id", "amount")).where(is_decimal_text(F.col("amount")))
+        fired = running_window_totals_stream(priced.select(
+            "commodity_id", F.unix_millis("kafka_ts").alias("t"), "kafka_partition", "kafka_offset",
+            F.col("amount").cast("double").alias("amount")), 300_000)
+        return append_parquet(fired, run)
+
+    replay(msgs, list(ARRIVAL_ORDER), rows_per_batch, f"{run}/replay", fire)
+    out = read_output(spark, f"{run}/out", "kafka_partition INT, kafka_offset BIGINT, commodity_id STRING, "
+                                           "window_start_ms BIGINT, running_count BIGINT, running_amount DOUBLE")
     return out.select("kafka_partition", "kafka_offset", "commodity_id",
                       F.timestamp_millis("window_start_ms").alias("window_start"), "running_count", "running_amount")

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from riverbed.operators.scan import RunningMax, keyed_scan
 from riverbed.session import new_run_dir
-from riverbed.sources.replay import replay_stream, stage_blocks
-from riverbed.sources.tables import SCHEMAS, read_table
+from riverbed.sources.replay import replay
+from riverbed.sources.tables import read_table
 from riverbed.streaming.catalog import PartitionCommitter, create_partitioned_table
-from riverbed.streaming.runs import run_until_caught_up
 
 MINUTE_MS = 60_000
 TABLE_COLUMNS = "user_id STRING, order_amount DOUBLE, dt STRING, h STRING, m STRING"
@@ -33,23 +32,26 @@ def user_amount_catalog_insert(spark: SparkSession, base: str, run_dir: str | No
     The stream is registered as a view and selected with SQL; columns match
     the table by position.  Each partition is added to the catalog once the
     watermark (largest event time so far) passes its start plus the delay.
-    Returns the table as the catalog shows it.
+    Returns the table as the catalog shows it; with the ``run_dir`` of an
+    earlier run, payments that came since are added.
     """
     run = run_dir or new_run_dir(spark, "user_amount_fs")
     name = table or f"user_amount_fs_{uuid.uuid4().hex[:8]}"
     location = f"{run}/table"
     create_partitioned_table(spark, name, "user_id STRING, order_amount DOUBLE, dt STRING, h STRING, m STRING",
                              ["dt", "h", "m"], location)
-    payments = read_table(spark, base, "user_amount")
-    stage_blocks(payments, ["seq"], rows_per_batch, f"{run}/replay")
-    view = f"user_amount_stream_{uuid.uuid4().hex[:8]}"
-    replay_stream(spark, f"{run}/replay", SCHEMAS["user_amount"]).createOrReplaceTempView(view)
-    selected = spark.sql(INSERT_SELECT.format(view=view))
-    positional = selected.toDF("user_id", "order_amount", "dt", "h", "m", "_event_ms", "_part_start")
     committer = PartitionCommitter(name, location, f"{run}/commits", ["dt", "h", "m"], "_event_ms",
                                    "_part_start", commit_delay_ms)
-    run_until_caught_up(positional.writeStream.foreachBatch(committer)
-                        .option("checkpointLocation", f"{run}/ckpt"))
+    view = f"user_amount_stream_{uuid.uuid4().hex[:8]}"
+
+    def insert(stream: DataFrame):
+        stream.createOrReplaceTempView(view)
+        positional = spark.sql(INSERT_SELECT.format(view=view)).toDF(
+            "user_id", "order_amount", "dt", "h", "m", "_event_ms", "_part_start")
+        return positional.writeStream.foreachBatch(committer).option("checkpointLocation", f"{run}/ckpt")
+
+    replay(read_table(spark, base, "user_amount"), ["seq"], rows_per_batch, f"{run}/replay", insert)
+    committer.publish(spark)
     spark.catalog.refreshTable(name)
     return spark.table(name)
 

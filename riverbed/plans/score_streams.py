@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from riverbed.session import new_run_dir
-from riverbed.sources.replay import publish_blocks, publish_end_marker, replay_stream, stage_blocks
+from riverbed.sources.replay import replay
 from riverbed.sources.tables import SCHEMAS, read_table, read_table_stream
-from riverbed.streaming.runs import run_until_caught_up
-from riverbed.streaming.processors import (count_or_timeout_stream, count_window_stream,
-                                          cumulative_window_stream, score_decline_alert_stream,
-                                          score_run_states, score_timer_alert_stream, threshold_panes_stream)
-from riverbed.streaming.sinks import (MergeTable, hourly_bucket, json_lines, newest_per_key, orc_sink,
+from riverbed.streaming.runs import append_parquet, read_output, run_until_caught_up
+from riverbed.streaming.processors import (ALERT_OUTPUT, COUNT_WINDOW_OUTPUT, CUMULATIVE_OUTPUT, DECLINE_OUTPUT,
+                                          PANE_OUTPUT, TRIGGER_OUTPUT, count_or_timeout_stream, count_window_stream,
+                                          cumulative_window_stream, score_decline_alert_stream, score_run_states,
+                                          score_timer_alert_stream, settled, threshold_panes_stream)
+from riverbed.streaming.sinks import (BatchTable, hourly_bucket, json_lines, newest_per_key, orc_sink,
                                       tee, text_sink, with_field_bucket)
 
 ARRIVAL = ["proc_ts", "seq"]
@@ -65,33 +64,26 @@ SCORE_SIDE_OUTPUTS_SQL = "SELECT seq, subject FROM score_feed"
 
 
 def subject_totals_after_restart(spark: SparkSession, base: str, run_dir: str | None = None,
-                                 rows_per_batch: int | None = None, restarts: int = 2,
-                                 batches: int = 6) -> DataFrame:
-    """A streaming per-subject total, stopped and restarted from its checkpoint.
-
-    The feed is replayed in arrival order; the query is stopped after each
-    share of the blocks and restarted on the same checkpoint ``restarts``
-    times.  Updated totals go to a merge table keyed by batch id, so a
-    retried batch rewrites the same delta.  Without ``rows_per_batch`` the
-    feed is cut into about ``batches`` micro-batches.
+                                 rows_per_batch: int = 500_000, restarts: int = 2) -> DataFrame:
+    """A streaming per-subject total, stopped and restarted from its checkpoint after every batch.
+
+    The feed makes at least ``restarts`` + 1 batches.
+
+    The feed is replayed in arrival order.  Updated totals are kept by batch id,
+    so a retried batch rewrites the same rows.
     """
     run = run_dir or new_run_dir(spark, "subject_totals")
+    table = BatchTable(f"{run}/totals", lambda b: b, newest_per_key(["subject"]))
     feed = read_table(spark, base, "score_feed")
-    if rows_per_batch is None:
-        rows_per_batch = max(1, -(-feed.count() // batches))
-    n_blocks = stage_blocks(feed, ARRIVAL, rows_per_batch, f"{run}/replay", publish=False)
-    table = MergeTable(f"{run}/totals", lambda b: b, newest_per_key(["subject"]), compact_every=4)
-    cuts = sorted({round(n_blocks * (i + 1) / (restarts + 1)) for i in range(restarts + 1)})
-    published = 0
-    for cut in cuts:
-        publish_blocks(spark, f"{run}/replay", published, cut, feed.columns, ARRIVAL)
-        published = cut
-        stream = replay_stream(spark, f"{run}/replay", SCHEMAS["score_feed"])
+    rows_per_batch = max(1, min(rows_per_batch, -(-feed.count() // (restarts + 1))))
+
+    def total(stream: DataFrame):
         totals = stream.groupBy("subject").agg(F.count(F.lit(1)).alias("rows"), F.sum("score").alias("score_sum"))
-        writer = (totals.writeStream.outputMode("update").foreachBatch(table.write_batch)
-                  .option("checkpointLocation", f"{run}/ckpt"))
-        run_until_caught_up(writer)
-    return table.snapshot(spark)
+        return totals.writeStream.outputMode("update").foreachBatch(table.write_batch).option(
+            "checkpointLocation", f"{run}/ckpt")
+
+    replay(feed, ARRIVAL, rows_per_batch, f"{run}/replay", total)
+    return table.read(spark)
 
 
 SUBJECT_TOTALS_AFTER_RESTART_SQL = "SELECT subject, count(*) AS rows, sum(score) AS score_sum FROM score_feed GROUP BY subject"
@@ -105,65 +97,47 @@ def student_score_state_stream(spark: SparkSession, base: str, run_dir: str | No
     batch size, since batches are released in arrival order.
     """
     run = run_dir or new_run_dir(spark, "score_state_stream")
-    feed = read_table(spark, base, "score_feed")
-    stage_blocks(feed, ARRIVAL, rows_per_batch, f"{run}/replay")
-    stream = replay_stream(spark, f"{run}/replay", SCHEMAS["score_feed"]).where(F.col("score").isNotNull())
-    rows = stream.select("name", F.unix_millis("proc_ts").alias("proc_ms"), "seq", "score", "event_ms")
-    table = MergeTable(f"{run}/state", lambda b: b, newest_per_key(["name"]), compact_every=4)
-    writer = score_run_states(rows).writeStream.outputMode("update").foreachBatch(table.write_batch).option(
-        "checkpointLocation", f"{run}/ckpt")
-    run_until_caught_up(writer)
-    snap = table.snapshot(spark)
-    return snap.select("name", "first_event_ms", "latest_score",
-                       F.timestamp_millis("last_rise_ms").alias("last_rise_ts"), "runs", "rows")
-
-
-def _replay_scores_until_closed(spark: SparkSession, base: str, run: str, rows_per_batch: int,
-                                close_at_end: bool) -> DataFrame:
-    """The score feed replayed in arrival order, optionally followed by two far-future
-    rows without a score: the first moves the watermark past every deadline, the
-    second runs the timers against that watermark, as at the end of a bounded input."""
-    feed = read_table(spark, base, "score_feed")
-    n_blocks = stage_blocks(feed, ARRIVAL, rows_per_batch, f"{run}/replay")
-    if close_at_end:
-        last = feed.agg(F.max("proc_ts"), F.max("seq")).first()
-        if last[0] is not None:
-            for i in (1, 2):
-                end = (last[1] + i, last[0] + dt.timedelta(days=i), None, None, None, None, None, None, None, None)
-                publish_end_marker(spark, f"{run}/replay", [end], SCHEMAS["score_feed"], n_blocks + i - 1)
-    stream = replay_stream(spark, f"{run}/replay", SCHEMAS["score_feed"])
-    return stream.select("name", "proc_ts", F.unix_millis("proc_ts").alias("proc_ms"), "seq", "score", "event_ms",
-                         "subject")
+    table = BatchTable(f"{run}/state", lambda b: b, newest_per_key(["name"]))
+
+    def follow(rows: DataFrame):
+        states = score_run_states(rows.where(F.col("score").isNotNull()))
+        return states.writeStream.outputMode("update").foreachBatch(table.write_batch).option(
+            "checkpointLocation", f"{run}/ckpt")
+
+    _replay_scores(spark, base, run, rows_per_batch, follow)
+    return table.read(spark).select("name", "first_event_ms", "latest_score",
+                                    F.timestamp_millis("last_rise_ms").alias("last_rise_ts"), "runs", "rows")
+
+
+def _replay_scores(spark: SparkSession, base: str, run: str, rows_per_batch: int, start) -> None:
+    """Replay the score feed in arrival order with its arrival time also in milliseconds."""
+    def started(stream: DataFrame):
+        return start(stream.select("name", "proc_ts", F.unix_millis("proc_ts").alias("proc_ms"), "seq", "score",
+                                   "event_ms", "subject"))
+    replay(read_table(spark, base, "score_feed"), ARRIVAL, rows_per_batch, f"{run}/replay", started)
 
 
 def score_timer_alerts_stream(spark: SparkSession, base: str, run_dir: str | None = None,
-                              rows_per_batch: int = 50_000, close_at_end: bool = True) -> DataFrame:
-    """The timer alerts from keyed state with event-time timers.
+                              rows_per_batch: int = 50_000) -> DataFrame:
+    """The timer alerts from keyed state with event-time timers; pending ones count as at the end of the input.
 
-    With ``close_at_end`` every pending timer fires at the end of the replayed
-    input; the result then equals ``score_state.score_timer_alerts``.
+    Equals ``score_state.score_timer_alerts`` at any batch size, also after the feed has grown.
     """
     run = run_dir or new_run_dir(spark, "score_alerts_stream")
-    rows = _replay_scores_until_closed(spark, base, run, rows_per_batch, close_at_end)
-    writer = (score_timer_alert_stream(rows).writeStream.format("parquet").option("path", f"{run}/alerts")
-              .option("checkpointLocation", f"{run}/ckpt").outputMode("append"))
-    run_until_caught_up(writer)
-    out = spark.read.schema("name STRING, alert_ms BIGINT, score INT, first_event_ms BIGINT").parquet(f"{run}/alerts")
+    _replay_scores(spark, base, run, rows_per_batch, lambda rows: append_parquet(score_timer_alert_stream(rows), run))
+    out = settled(read_output(spark, f"{run}/out", ALERT_OUTPUT), "name", "alert_ms")
     return out.select("name", F.timestamp_millis("alert_ms").alias("alert_ts"), "score", "first_event_ms")
 
 
 def score_decline_alerts_stream(spark: SparkSession, base: str, run_dir: str | None = None,
-                                rows_per_batch: int = 50_000, close_at_end: bool = True) -> DataFrame:
+                                rows_per_batch: int = 50_000) -> DataFrame:
     """Decline alerts from keyed state: a rise cancels the pending timer.
 
-    Equals ``score_state.score_decline_alerts`` when the input is closed at the end.
+    Equals ``score_state.score_decline_alerts``; pending alerts count as at the end of the input.
     """
     run = run_dir or new_run_dir(spark, "score_decline_stream")
-    rows = _replay_scores_until_closed(spark, base, run, rows_per_batch, close_at_end)
-    writer = (score_decline_alert_stream(rows).writeStream.format("parquet").option("path", f"{run}/alerts")
-              .option("checkpointLocation", f"{run}/ckpt").outputMode("append"))
-    run_until_caught_up(writer)
-    out = spark.read.schema("name STRING, alert_ms BIGINT, score INT").parquet(f"{run}/alerts")
+    _replay_scores(spark, base, run, rows_per_batch, lambda rows: append_parquet(score_decline_alert_stream(rows), run))
+    out = settled(read_output(spark, f"{run}/out", DECLINE_OUTPUT), "name", "alert_ms")
     return out.select("name", F.timestamp_millis("alert_ms").alias("alert_ts"), "score")
 
 
@@ -172,33 +146,18 @@ def subject_count_or_timeout_stream(spark: SparkSession, base: str, run_dir: str
                                     window_ms: int = 20_000) -> DataFrame:
     """Count-or-timeout firings of subject windows from keyed state with timers.
 
-    Equals ``score_windows.subject_count_or_timeout`` when the input is closed at the end.
+    Equals ``score_windows.subject_count_or_timeout``; open windows count as at the end of the input.
     """
     run = run_dir or new_run_dir(spark, "subject_trigger_stream")
-    rows = _replay_scores_until_closed(spark, base, run, rows_per_batch, True)
-    keyed = rows.select(F.col("name").alias("_name"), F.col("proc_ts").alias("ts"), F.col("proc_ms").alias("t"),
-                        "seq", F.col("subject").alias("key"))
-    # The far-future closing rows carry no name; they only move the watermark.
-    keyed = keyed.where(F.col("key").isNotNull() | F.col("_name").isNull()).drop("_name")
-    fired = count_or_timeout_stream(keyed, size, interval_ms, window_ms).where(F.col("key").isNotNull())
-    writer = (fired.writeStream.format("parquet").option("path", f"{run}/firings")
-              .option("checkpointLocation", f"{run}/ckpt").outputMode("append"))
-    run_until_caught_up(writer)
-    out = spark.read.schema("key STRING, ws BIGINT, fire_ms BIGINT, fire_kind STRING, rows BIGINT").parquet(
-        f"{run}/firings")
-    return out.select(F.col("key").alias("subject"), F.timestamp_millis("ws").alias("window_start"),
-                      F.timestamp_millis("fire_ms").alias("fire_time"), "fire_kind", "rows")
-
 
-COUNT_WINDOW_SCHEMA = "subject STRING, window_index BIGINT, first_seq BIGINT, last_seq BIGINT, score_sum BIGINT"
+    def fire(rows: DataFrame):
+        keyed = rows.select(F.col("subject").alias("key"), F.col("proc_ts").alias("ts"), F.col("proc_ms").alias("t"), "seq")
+        return append_parquet(count_or_timeout_stream(keyed, size, interval_ms, window_ms), run)
 
-
-def _stream_to_parquet(df: DataFrame, run: str, schema: str) -> DataFrame:
-    """Run an append-mode stream into parquet files and read them back."""
-    writer = (df.writeStream.format("parquet").option("path", f"{run}/out")
-              .option("checkpointLocation", f"{run}/ckpt").outputMode("append"))
-    run_until_caught_up(writer)
-    return df.sparkSession.read.schema(schema).parquet(f"{run}/out")
+    _replay_scores(spark, base, run, rows_per_batch, fire)
+    out = settled(read_output(spark, f"{run}/out", TRIGGER_OUTPUT), "key", "ws")
+    return out.select(F.col("key").alias("subject"), F.timestamp_millis("ws").alias("window_start"),
+                      F.timestamp_millis("fire_ms").alias("fire_time"), "fire_kind", "rows")
 
 
 def subject_count_windows_stream(spark: SparkSession, base: str, run_dir: str | None = None,
@@ -206,22 +165,26 @@ def subject_count_windows_stream(spark: SparkSession, base: str, run_dir: str |
     """Score sums over every ``size`` rows of a subject, from keyed state; equals
     ``score_windows.subject_count_windows`` at any batch size."""
     run = run_dir or new_run_dir(spark, "count_windows_stream")
-    rows = _replay_scores_until_closed(spark, base, run, rows_per_batch, False)
-    rows = rows.where(F.col("subject").isNotNull()).select("subject", "proc_ms", "seq", "score")
-    return _stream_to_parquet(count_window_stream(rows, size), run, COUNT_WINDOW_SCHEMA)
+
+    def fire(rows: DataFrame):
+        rows = rows.where(F.col("subject").isNotNull()).select("subject", "proc_ms", "seq", "score")
+        return append_parquet(count_window_stream(rows, size), run)
+
+    _replay_scores(spark, base, run, rows_per_batch, fire)
+    return read_output(spark, f"{run}/out", COUNT_WINDOW_OUTPUT)
 
 
 def score_cumulative_windows_stream(spark: SparkSession, base: str, run_dir: str | None = None,
                                     rows_per_batch: int = 50_000, window_ms: int = 5000) -> DataFrame:
     """Each score value's 5-second window sums with a never-reset running total, from
-    keyed state with window-end timers; equals ``score_windows.score_cumulative_windows``
-    when the input is closed at the end."""
+    keyed state with window-end timers; equals ``score_windows.score_cumulative_windows``.
+    Open windows count as at the end of the input."""
     run = run_dir or new_run_dir(spark, "cumulative_stream")
-    rows = _replay_scores_until_closed(spark, base, run, rows_per_batch, True)
-    sums = cumulative_window_stream(rows.select("score", "proc_ts", "proc_ms", "seq"), window_ms)
-    out = _stream_to_parquet(sums.where(F.col("score").isNotNull()), run,
-                             "score INT, ws BIGINT, window_sum BIGINT, running_sum BIGINT")
-    return out.select("score", F.timestamp_millis("ws").alias("window_start"), "window_sum", "running_sum")
+    _replay_scores(spark, base, run, rows_per_batch, lambda rows: append_parquet(
+        cumulative_window_stream(rows.select("score", "proc_ts", "proc_ms", "seq"), window_ms), run))
+    out = settled(read_output(spark, f"{run}/out", CUMULATIVE_OUTPUT), "key", "ws")
+    return out.select(F.col("key").cast("int").alias("score"), F.timestamp_millis("ws").alias("window_start"),
+                      "window_sum", "running_sum")
 
 
 def subject_threshold_panes_stream(spark: SparkSession, base: str, run_dir: str | None = None,
@@ -229,11 +192,13 @@ def subject_threshold_panes_stream(spark: SparkSession, base: str, run_dir: str
     """Fire-and-purge panes of subject windows from keyed state; equals
     ``score_windows.subject_threshold_panes`` at any batch size."""
     run = run_dir or new_run_dir(spark, "threshold_panes_stream")
-    rows = _replay_scores_until_closed(spark, base, run, rows_per_batch, False)
-    rows = rows.where(F.col("subject").isNotNull()).select(
-        "subject", F.col("proc_ms").alias("t"), "seq", F.lit(1).alias("value"))
-    out = _stream_to_parquet(threshold_panes_stream(rows, threshold, 5000), run,
-                             "subject STRING, window_start_ms BIGINT, pane_index INT, rows BIGINT, "
-                             "first_seq BIGINT, last_seq BIGINT")
+
+    def fire(rows: DataFrame):
+        rows = rows.where(F.col("subject").isNotNull()).select(
+            "subject", F.col("proc_ms").alias("t"), "seq", F.lit(1).alias("value"))
+        return append_parquet(threshold_panes_stream(rows, threshold, 5000), run)
+
+    _replay_scores(spark, base, run, rows_per_batch, fire)
+    out = read_output(spark, f"{run}/out", PANE_OUTPUT)
     return out.select("subject", F.timestamp_millis("window_start_ms").alias("window_start"), "pane_index", "rows",
                       "first_seq", "last_seq")

@@ -1,43 +1,26 @@
 """Replay a table as a stream in arrival order, for backfills.
 
-The table is cut into blocks of consecutive rows in arrival order (block
-numbers come from a skew-safe ordered scan, not a single-task sort).  One job
-writes all blocks, one file each; then the files get modification times in
-block order, by which the file source releases them.  A restarted query
-resumes after the last block its checkpoint committed, and a restarted replay
-uses the blocks that are there.
+Rows are cut into numbered batches of consecutive rows (numbers come from a
+skew-safe ordered scan, not a single-task sort), each in a folder of its own that
+several tasks write and read.  The streaming query then runs over one folder after
+the other on the same checkpoint, so the order needs no file times and holds on
+any store.  Rows that the table gains later make further batches: running a
+replay again goes on after the last batch that was finished.
 """
 
 from __future__ import annotations
 
-import time
+import uuid
+from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from riverbed.operators.scan import RowNumber, keyed_scan
+from riverbed.streaming.runs import run_until_caught_up
 
-BLOCK = "_replay_block"
-
-
-def stage_blocks(df: DataFrame, order: list[str], rows_per_block: int, path: str,
-                 publish: bool = True) -> int:
-    """Cut ``df`` into numbered blocks in ``order`` under ``path``; returns the block count.
-
-    ``order`` must be a total order (add a unique tiebreak).  Blocks hold at
-    most ``rows_per_block`` rows, so each is published by a single task.  With
-    ``publish`` every block is released to the feed at once.
-    """
-    spark = df.sparkSession
-    if not _finished(spark, f"{path}/staged"):
-        numbered = keyed_scan(df, [], order, [RowNumber("_replay_row")])
-        blocked = numbered.withColumn(
-            BLOCK, F.floor((F.col("_replay_row") - 1) / F.lit(rows_per_block)).cast("long"))
-        blocked.drop("_replay_row").write.mode("append").partitionBy(BLOCK).parquet(f"{path}/staged")
-    n_blocks = spark.read.parquet(f"{path}/staged").agg(F.max(BLOCK)).first()[0]
-    n_blocks = 0 if n_blocks is None else int(n_blocks) + 1
-    if publish:
-        publish_blocks(spark, path, 0, n_blocks, df.columns, order)
-    return n_blocks
+BATCH = "_replay_batch"
+ROWS_PER_FILE = 100_000
 
 
 def _file_system(spark: SparkSession, path: str):
@@ -46,40 +29,58 @@ def _file_system(spark: SparkSession, path: str):
     return to_path(path).getFileSystem(spark._jsc.hadoopConfiguration()), to_path
 
 
-def _finished(spark: SparkSession, folder: str) -> bool:
-    files, to_path = _file_system(spark, folder)
-    return files.exists(to_path(f"{folder}/_SUCCESS"))
+def staged_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders of batches that were written to their end, oldest first; others are leftovers of a stopped run."""
+    files, to_path = _file_system(spark, path)
+    done = files.globStatus(to_path(f"{path}/staged/*/_SUCCESS")) or []
+    return sorted(str(status.getPath().getParent()) for status in done)
 
 
-def publish_blocks(spark: SparkSession, path: str, start: int, stop: int, columns: list[str],
-                   order: list[str]) -> None:
-    """Release blocks ``start .. stop-1`` to the feed.
+def stage_batches(df: DataFrame, order: list[str], rows_per_batch: int, path: str) -> None:
+    """Cut the rows of ``df`` that are not staged yet into batches after the last one.
 
-    The blocks are written in parallel; only the times of their files are set
-    one after the other, a millisecond apart.
+    ``order`` must be a total order (add a unique tiebreak); it also tells
+    whether a row is known.
+    """
+    spark = df.sparkSession
+    folders, first = staged_folders(spark, path), 0
+    if folders:
+        known = spark.read.option("basePath", f"{path}/staged").parquet(*folders)
+        last = known.agg(F.max(BATCH)).first()[0]
+        first = 0 if last is None else last + 1
+        seen = known.select(*[F.col(c).alias(f"_seen_{c}") for c in order])
+        same = [F.col(c).eqNullSafe(F.col(f"_seen_{c}")) for c in order]
+        df = df.join(seen, same, "left_anti")
+        if not df.take(1):
+            return
+    numbered = keyed_scan(df, [], order, [RowNumber("_replay_row")])
+    row = F.col("_replay_row") - 1
+    batch = (F.floor(row / F.lit(rows_per_batch)) + first).cast("long")
+    part = F.floor(row / F.lit(min(rows_per_batch, ROWS_PER_FILE)))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (numbered.withColumn(BATCH, batch).withColumn("_replay_part", part).repartition(tasks, BATCH, "_replay_part")
+     .drop("_replay_row", "_replay_part").write.partitionBy(BATCH)
+     .parquet(f"{path}/staged/{len(folders):09d}-{uuid.uuid4().hex}"))
+
+
+def replay(df: DataFrame, order: list[str], rows_per_batch: int, path: str,
+           start: Callable[[DataFrame], DataStreamWriter]) -> None:
+    """Run the query ``start(stream)`` over the rows of ``df`` in ``order``, batch by batch.
+
+    ``start`` gets a stream with the columns of ``df`` and returns a writer with a
+    fixed checkpoint.  A batch that a stopped run left unfinished is taken up
+    first; one that its checkpoint holds already is not repeated.
     """
-    feed = f"{path}/feed/{start:09d}"
-    if start >= stop or _finished(spark, feed):
-        return
-    blocks = spark.read.parquet(f"{path}/staged").where(F.col(BLOCK).between(start, stop - 1))
-    tasks = min(stop - start, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    (blocks.select(*columns, BLOCK).repartition(tasks, BLOCK).sortWithinPartitions(BLOCK, *order)
-     .write.mode("append").partitionBy(BLOCK).parquet(feed))
-    files, to_path = _file_system(spark, feed)
-    now = int(time.time() * 1000)
-    for status in files.globStatus(to_path(f"{feed}/*/*.parquet")):
-        block = int(status.getPath().getParent().getName().rpartition("=")[2])
-        files.setTimes(status.getPath(), now - (stop - block), -1)
-
-
-def replay_stream(spark: SparkSession, path: str, schema, blocks_per_batch: int = 1) -> DataFrame:
-    """The staged blocks under ``path`` as a stream, ``blocks_per_batch`` blocks per micro-batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", blocks_per_batch)
-            .parquet(f"{path}/feed/*/*/*.parquet"))
-
-
-def publish_end_marker(spark: SparkSession, path: str, rows: list[tuple], schema, n_blocks: int) -> None:
-    """Publish one last file after all blocks, e.g. a far-future row that moves
-    the watermark past everything so that pending timers and windows close."""
-    spark.createDataFrame(rows, schema).coalesce(1).write.mode("errorifexists").parquet(
-        f"{path}/feed/{n_blocks:09d}/end")
+    spark = df.sparkSession
+    stage_batches(df, order, rows_per_batch, path)
+    files, to_path = _file_system(spark, path)
+    for folder in staged_folders(spark, path):
+        found = {int(status.getPath().getName().rpartition("=")[2]): str(status.getPath())
+                 for status in files.globStatus(to_path(f"{folder}/{BATCH}=*"))}
+        for number, batch in sorted(found.items()):
+            marker = to_path(f"{path}/finished/{number:012d}")
+            if not files.exists(marker):
+                # a pattern: the source then also finds the batches that it read under other paths
+                pattern = f"{batch[:-1]}[{batch[-1]}]"
+                run_until_caught_up(start(spark.readStream.schema(df.schema).parquet(pattern)))
+                files.create(marker).close()

@@ -17,6 +17,53 @@ from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, St
 
 from riverbed.session import use_rocksdb_state
 
+STEP = StructType([StructField("step", LongType())])
+
+
+class SettlingProcessor(StatefulProcessor):
+    """Keyed state with timers whose result can be read at any time as if the input had ended.
+
+    ``apply`` and ``expire`` return the rows that are final; ``at_end`` returns
+    what the key would still emit if no row came any more.  Final rows go out
+    with step 0; after each change the others go out under the key's next step,
+    or one row of nulls where there are none, and replace those of earlier
+    steps.  Read the output with ``settled``.
+    """
+
+    columns: list[str]
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.steps = handle.getValueState("steps", STEP)
+
+    def _rows(self, key, final: list[tuple]) -> pd.DataFrame:
+        step = (self.steps.get()[0] if self.steps.exists() else 0) + 1
+        self.steps.update((step,))
+        pending = self.at_end(key) or [(key[0], *[None] * (len(self.columns) - 1))]
+        return pd.DataFrame([(*row, 0) for row in final] + [(*row, step) for row in pending],
+                            columns=[*self.columns, "step"]).astype({c: "Int64" for c in self.whole_numbers})
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        final = self.apply(key, pd.concat(list(rows)))
+        if final is not None:
+            yield self._rows(key, final)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        final = self.expire(key, expiredTimerInfo.getExpiryTimeInMs())
+        if final is not None:
+            yield self._rows(key, final)
+
+    def close(self) -> None:
+        pass
+
+
+def settled(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """The output of a ``SettlingProcessor`` as if its input ended now; ``value`` is null only in rows of nulls."""
+    newest = rows.groupBy(F.col(key).alias("_key")).agg(F.max("step").alias("_newest"))
+    current = (F.col("step") == 0) | ((F.col("step") == F.col("_newest")) & F.col(value).isNotNull())
+    return rows.join(newest, F.col(key) == F.col("_key")).where(current).select(*rows.columns).drop("step")
+
+
 RUN_STATE = StructType([
     StructField("first_event_ms", LongType()), StructField("latest_score", IntegerType()),
     StructField("last_rise_ms", LongType()), StructField("runs", LongType()), StructField("rows", LongType()),
@@ -71,10 +118,10 @@ ALERT_STATE = StructType([
     StructField("first_event_ms", LongType()), StructField("latest_score", IntegerType()),
     StructField("run_deadline_ms", LongType()),
 ])
-ALERT_OUTPUT = "name string, alert_ms long, score int, first_event_ms long"
+ALERT_OUTPUT = "name string, alert_ms long, score int, first_event_ms long, step long"
 
 
-class ScoreTimerAlerts(StatefulProcessor):
+class ScoreTimerAlerts(SettlingProcessor):
     """Timer alerts: a timer 11 s after each run start, never cancelled.
 
     Each run arms an event-time timer at its deadline.  A deadline that falls
@@ -87,22 +134,29 @@ class ScoreTimerAlerts(StatefulProcessor):
     still move the watermark.
     """
 
+    columns = ["name", "alert_ms", "score", "first_event_ms"]
+    whole_numbers = columns[1:]
+
     def __init__(self, delay_ms: int = 11_000):
         self.delay_ms = delay_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
+        super().init(handle)
         self.state = handle.getValueState("alert_state", ALERT_STATE)
         self.pending = handle.getListState("pending_deadlines", StructType([StructField("d", LongType())]))
 
     def _pending(self) -> list[int]:
         return sorted(int(r[0]) for r in self.pending.get()) if self.pending.exists() else []
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows))
+    def _keep(self, pending: list[int]) -> None:
+        self.pending.clear()
+        if pending:
+            self.pending.put([(d,) for d in pending])
+
+    def apply(self, key, pdf: pd.DataFrame) -> list[tuple] | None:
         pdf = pdf[pdf["score"].notna()].sort_values(["proc_ms", "seq"])
         if pdf.empty:
-            return
+            return None
         pending = self._pending()
         if self.state.exists():
             first_event, latest, run_deadline = self.state.get()
@@ -113,7 +167,8 @@ class ScoreTimerAlerts(StatefulProcessor):
         for t, score in zip(pdf["proc_ms"].tolist(), pdf["score"].astype("int64").tolist()):
             while pending and pending[0] < t:
                 out.append((key[0], pending[0], latest, first_event))
-                self.handle.deleteTimer(pending[0])
+                if pending.count(pending[0]) == 1:
+                    self.handle.deleteTimer(pending[0])
                 pending.pop(0)
             if latest is None or score > latest:
                 run_deadline = t + self.delay_ms
@@ -123,26 +178,21 @@ class ScoreTimerAlerts(StatefulProcessor):
                 out.append((key[0], t, score, first_event))
             latest = score
         self.state.update((first_event, latest, run_deadline))
-        self.pending.clear()
-        if pending:
-            self.pending.put([(d,) for d in pending])
-        if out:
-            yield pd.DataFrame(out, columns=["name", "alert_ms", "score", "first_event_ms"])
+        self._keep(pending)
+        return out
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        deadline = expiredTimerInfo.getExpiryTimeInMs()
+    def expire(self, key, at: int) -> list[tuple] | None:
         pending = self._pending()
-        if deadline in pending and self.state.exists():
-            first_event, latest, _ = self.state.get()
-            pending.remove(deadline)
-            self.pending.clear()
-            if pending:
-                self.pending.put([(d,) for d in pending])
-            yield pd.DataFrame([(key[0], deadline, latest, first_event)],
-                               columns=["name", "alert_ms", "score", "first_event_ms"])
+        if at not in pending:
+            return None
+        # runs that start in one millisecond alert once each
+        self._keep([d for d in pending if d != at])
+        first_event, latest, _ = self.state.get()
+        return [(key[0], at, latest, first_event)] * pending.count(at)
 
-    def close(self) -> None:
-        pass
+    def at_end(self, key) -> list[tuple]:
+        first_event, latest, _ = self.state.get()
+        return [(key[0], deadline, latest, first_event) for deadline in self._pending()]
 
 
 def score_timer_alert_stream(rows: DataFrame, delay_ms: int = 11_000) -> DataFrame:
@@ -162,10 +212,10 @@ DECLINE_STATE = StructType([
     StructField("latest_score", IntegerType()), StructField("deadline_ms", LongType()),
     StructField("fell", BooleanType()),
 ])
-DECLINE_OUTPUT = "name string, alert_ms long, score int"
+DECLINE_OUTPUT = "name string, alert_ms long, score int, step long"
 
 
-class ScoreDeclineAlerts(StatefulProcessor):
+class ScoreDeclineAlerts(SettlingProcessor):
     """One alert per run whose score fell and did not rise again within the delay.
 
     A run arms a timer at ``start + delay``; a rise starts a new run and
@@ -175,18 +225,20 @@ class ScoreDeclineAlerts(StatefulProcessor):
     they still move the watermark.
     """
 
+    columns = ["name", "alert_ms", "score"]
+    whole_numbers = columns[1:]
+
     def __init__(self, delay_ms: int = 11_000):
         self.delay_ms = delay_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
+        super().init(handle)
         self.state = handle.getValueState("decline_state", DECLINE_STATE)
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows))
+    def apply(self, key, pdf: pd.DataFrame) -> list[tuple] | None:
         pdf = pdf[pdf["score"].notna()].sort_values(["proc_ms", "seq"])
         if pdf.empty:
-            return
+            return None
         latest, deadline, fell = self.state.get() if self.state.exists() else (None, None, False)
         out = []
         for t, score in zip(pdf["proc_ms"].tolist(), pdf["score"].astype("int64").tolist()):
@@ -204,20 +256,18 @@ class ScoreDeclineAlerts(StatefulProcessor):
                 fell = True
             latest = score
         self.state.update((latest, deadline, fell))
-        if out:
-            yield pd.DataFrame(out, columns=["name", "alert_ms", "score"])
+        return out
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        if not self.state.exists():
-            return
+    def expire(self, key, at: int) -> list[tuple] | None:
         latest, deadline, fell = self.state.get()
-        if deadline == expiredTimerInfo.getExpiryTimeInMs():
-            self.state.update((latest, None, False))
-            if fell:
-                yield pd.DataFrame([(key[0], deadline, latest)], columns=["name", "alert_ms", "score"])
+        if deadline != at:
+            return None
+        self.state.update((latest, None, False))
+        return [(key[0], at, latest)] if fell else []
 
-    def close(self) -> None:
-        pass
+    def at_end(self, key) -> list[tuple]:
+        latest, deadline, fell = self.state.get()
+        return [(key[0], deadline, latest)] if deadline is not None and fell else []
 
 
 def score_decline_alert_stream(rows: DataFrame, delay_ms: int = 11_000) -> DataFrame:
@@ -233,10 +283,10 @@ TRIGGER_STATE = StructType([
     StructField("ws", LongType()), StructField("rows", LongType()), StructField("counter", LongType()),
     StructField("deadline_ms", LongType()),
 ])
-TRIGGER_OUTPUT = "key string, ws long, fire_ms long, fire_kind string, rows long"
+TRIGGER_OUTPUT = "key string, ws long, fire_ms long, fire_kind string, rows long, step long"
 
 
-class CountOrTimeoutTrigger(StatefulProcessor):
+class CountOrTimeoutTrigger(SettlingProcessor):
     """Count-or-timeout firing of tumbling arrival windows, per key.
 
     A row arriving with the new-row counter at 0 arms a timer at its arrival
@@ -246,18 +296,21 @@ class CountOrTimeoutTrigger(StatefulProcessor):
     ``(key, t, seq)`` with event-time timers on arrival time.
     """
 
+    columns = ["key", "ws", "fire_ms", "fire_kind", "rows"]
+    whole_numbers = ["ws", "fire_ms", "rows"]
+
     def __init__(self, size: int, interval_ms: int, window_ms: int):
         self.size, self.interval_ms, self.window_ms = size, interval_ms, window_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
+        super().init(handle)
         self.state = handle.getValueState("trigger_state", TRIGGER_STATE)
 
     def _load(self):
         return list(self.state.get()) if self.state.exists() else None
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows)).sort_values(["t", "seq"])
+    def apply(self, key, pdf: pd.DataFrame) -> list[tuple] | None:
+        pdf = pdf.sort_values(["t", "seq"])
         st = self._load()
         out = []
         for t in pdf["t"].astype("int64").tolist():
@@ -291,14 +344,21 @@ class CountOrTimeoutTrigger(StatefulProcessor):
             self.state.clear()
         else:
             self.state.update(tuple(st))
-        if out:
-            yield pd.DataFrame(out, columns=["key", "ws", "fire_ms", "fire_kind", "rows"])
+        return out
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+    def at_end(self, key) -> list[tuple]:
         st = self._load()
         if st is None:
-            return
-        at = expiredTimerInfo.getExpiryTimeInMs()
+            return []
+        ws, seen, _, deadline = st
+        end = ws + self.window_ms
+        timer = [(key[0], ws, deadline, "timer", seen)] if deadline is not None and deadline < end else []
+        return [*timer, (key[0], ws, end, "end", seen)]
+
+    def expire(self, key, at: int) -> list[tuple] | None:
+        st = self._load()
+        if st is None:
+            return None
         ws, seen, counter, deadline = st
         out = []
         if deadline is not None and deadline <= at and deadline < ws + self.window_ms:
@@ -309,17 +369,16 @@ class CountOrTimeoutTrigger(StatefulProcessor):
             self.state.clear()
         else:
             self.state.update(tuple(st))
-        if out:
-            yield pd.DataFrame(out, columns=["key", "ws", "fire_ms", "fire_kind", "rows"])
-
-    def close(self) -> None:
-        pass
+        return out
 
 
 def count_or_timeout_stream(rows: DataFrame, size: int, interval_ms: int, window_ms: int) -> DataFrame:
-    """Apply ``CountOrTimeoutTrigger`` to ``(key, ts, t, seq)`` rows (``t`` = epoch ms of ``ts``)."""
+    """Apply ``CountOrTimeoutTrigger`` to ``(key, ts, t, seq)`` rows (``t`` = epoch ms of ``ts``).
+
+    Rows without a key only move the watermark.
+    """
     use_rocksdb_state(rows.sparkSession)
-    watermarked = rows.withWatermark("ts", "1 millisecond")
+    watermarked = rows.withWatermark("ts", "1 millisecond").where(F.col("key").isNotNull())
     return watermarked.groupBy("key").transformWithStateInPandas(
         statefulProcessor=CountOrTimeoutTrigger(size, interval_ms, window_ms), outputStructType=TRIGGER_OUTPUT,
         outputMode="Append", timeMode="EventTime")
@@ -369,10 +428,10 @@ class CountWindows(StatefulProcessor):
 CUMULATIVE_STATE = StructType([
     StructField("ws", LongType()), StructField("window_sum", LongType()), StructField("running", LongType()),
 ])
-CUMULATIVE_OUTPUT = "key string, ws long, window_sum long, running_sum long"
+CUMULATIVE_OUTPUT = "key string, ws long, window_sum long, running_sum long, step long"
 
 
-class CumulativeWindows(StatefulProcessor):
+class CumulativeWindows(SettlingProcessor):
     """Per key, each tumbling window's sum and the running total over all its windows.
 
     A window closes when a later row of the key arrives or when the watermark
@@ -381,18 +440,20 @@ class CumulativeWindows(StatefulProcessor):
     still move the watermark.  The grouping key is the score as text.
     """
 
+    columns = ["key", "ws", "window_sum", "running_sum"]
+    whole_numbers = columns[1:]
+
     def __init__(self, window_ms: int):
         self.window_ms = window_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
+        super().init(handle)
         self.state = handle.getValueState("cumulative", CUMULATIVE_STATE)
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows))
+    def apply(self, key, pdf: pd.DataFrame) -> list[tuple] | None:
         pdf = pdf[pdf["score"].notna()].sort_values(["proc_ms", "seq"])
         if pdf.empty:
-            return
+            return None
         ws, window_sum, running = self.state.get() if self.state.exists() else (None, 0, 0)
         out = []
         for t, score in zip(pdf["proc_ms"].astype("int64").tolist(), pdf["score"].astype("int64").tolist()):
@@ -407,20 +468,18 @@ class CumulativeWindows(StatefulProcessor):
             window_sum += score
             running += score
         self.state.update((ws, window_sum, running))
-        if out:
-            yield pd.DataFrame(out, columns=["key", "ws", "window_sum", "running_sum"])
+        return out
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        if not self.state.exists():
-            return
+    def expire(self, key, at: int) -> list[tuple] | None:
         ws, window_sum, running = self.state.get()
-        if ws is not None and ws + self.window_ms == expiredTimerInfo.getExpiryTimeInMs():
-            self.state.update((None, 0, running))
-            yield pd.DataFrame([(key[0], ws, window_sum, running)],
-                               columns=["key", "ws", "window_sum", "running_sum"])
+        if ws is None or ws + self.window_ms != at:
+            return None
+        self.state.update((None, 0, running))
+        return [(key[0], ws, window_sum, running)]
 
-    def close(self) -> None:
-        pass
+    def at_end(self, key) -> list[tuple]:
+        ws, window_sum, running = self.state.get()
+        return [] if ws is None else [(key[0], ws, window_sum, running)]
 
 
 def count_window_stream(rows: DataFrame, size: int) -> DataFrame:
@@ -432,13 +491,13 @@ def count_window_stream(rows: DataFrame, size: int) -> DataFrame:
 
 
 def cumulative_window_stream(rows: DataFrame, window_ms: int) -> DataFrame:
-    """Apply ``CumulativeWindows`` to ``(score, proc_ts, proc_ms, seq)`` rows; returns ``score`` back as INT."""
+    """Apply ``CumulativeWindows`` to ``(score, proc_ts, proc_ms, seq)`` rows; rows without a score only move the watermark."""
     use_rocksdb_state(rows.sparkSession)
-    watermarked = rows.withWatermark("proc_ts", "1 millisecond").withColumn("key", F.col("score").cast("string"))
-    out = watermarked.groupBy("key").transformWithStateInPandas(
+    watermarked = rows.withWatermark("proc_ts", "1 millisecond").withColumn(
+        "key", F.col("score").cast("string")).where(F.col("key").isNotNull())
+    return watermarked.groupBy("key").transformWithStateInPandas(
         statefulProcessor=CumulativeWindows(window_ms), outputStructType=CUMULATIVE_OUTPUT, outputMode="Append",
         timeMode="EventTime")
-    return out.select(F.col("key").cast("int").alias("score"), "ws", "window_sum", "running_sum")
 
 
 RUNNING_STATE = StructType([

@@ -44,3 +44,17 @@ def require_streaming(df: DataFrame) -> DataFrame:
     if not df.isStreaming:
         raise ValueError("expected a streaming DataFrame")
     return df
+
+
+def append_parquet(df: DataFrame, run: str) -> DataStreamWriter:
+    """Append a stream's rows to Parquet files in ``run``/out, with the checkpoint beside them."""
+    return (df.writeStream.format("parquet").option("path", f"{run}/out")
+            .option("checkpointLocation", f"{run}/ckpt").outputMode("append"))
+
+
+def read_output(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
+    """What a query wrote to ``path``; no rows where it had no input and made no folder."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return spark.read.schema(schema).format(fmt).load(path)
+    return spark.createDataFrame([], schema)

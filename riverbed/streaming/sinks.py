@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from typing import Callable, Protocol
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -146,65 +145,28 @@ class FileKeyValueStore:
         return newest.select(key_col, "v.*").drop(BATCH_ID)
 
 
-class MergeTable:
-    """A keyed table maintained from micro-batches without rewriting it each time.
+class BatchTable:
+    """A keyed table kept as one folder of reduced rows for each micro-batch.
 
-    ``partial(batch)`` reduces one batch to table rows (one per key) and
-    ``combine(rows)`` merges any union of such rows into one row per key; it
-    must be associative and may use the ``batch_id`` column of the rows.
-    Batch N writes only its own delta ``deltas/batch_id=N`` (overwritten on a
-    retry, so retries are idempotent).  Every ``compact_every`` batches the
-    deltas since the last base are folded into a new base ``base/v=N``;
-    readers combine the latest base with the deltas after it.  Each batch
-    costs O(batch); compaction costs O(table) once per ``compact_every``.
+    ``partial(batch)`` reduces one batch to table rows (one per key), written to
+    ``batch_id=N``; a retry writes the same folder again.  ``combine(rows)``
+    merges the rows of all batches into one per key when the table is read; it
+    may use their ``batch_id``.
     """
 
     def __init__(self, root: str, partial: Callable[[DataFrame], DataFrame],
-                 combine: Callable[[DataFrame], DataFrame], compact_every: int = 10):
-        self.root = root
-        self.partial = partial
-        self.combine = combine
-        self.compact_every = compact_every
+                 combine: Callable[[DataFrame], DataFrame]):
+        self.root, self.partial, self.combine = root, partial, combine
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        delta = self.partial(batch).withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
-        delta.write.mode("overwrite").parquet(batch_output_path(f"{self.root}/deltas", batch_id))
-        if (batch_id + 1) % self.compact_every == 0:
-            merged = self.snapshot(spark, at=batch_id, keep_batch=True)
-            merged.write.mode("overwrite").parquet(f"{self.root}/base/v={batch_id:012d}")
-
-    def _latest_base(self, spark: SparkSession, at: int | None):
-        try:
-            bases = spark.read.parquet(f"{self.root}/base").select("v").distinct()
-        except AnalysisException:
-            return None, -1      # no compaction yet
-        if at is not None:
-            bases = bases.where(F.col("v") <= at)
-        version = bases.agg(F.max("v")).first()[0]
-        if version is None:
-            return None, -1
-        return spark.read.parquet(f"{self.root}/base/v={version:012d}"), version
-
-    def snapshot(self, spark: SparkSession, at: int | None = None, keep_batch: bool = False) -> DataFrame | None:
-        """The table after batch ``at`` (default: after the last written batch)."""
-        base, version = self._latest_base(spark, at)
-        try:
-            deltas = spark.read.parquet(f"{self.root}/deltas").where(F.col(BATCH_ID) > version)
-            if at is not None:
-                deltas = deltas.where(F.col(BATCH_ID) <= at)
-        except AnalysisException:
-            deltas = None        # nothing written yet
-        parts = [d for d in (base, deltas) if d is not None]
-        if not parts:
-            return None
-        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        merged = self.combine(rows)
-        return merged if keep_batch else merged.drop(BATCH_ID)
+        self.partial(batch).write.mode("overwrite").parquet(batch_output_path(self.root, batch_id))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.combine(spark.read.parquet(self.root)).drop(BATCH_ID)
 
 
 def newest_per_key(keys: list[str]):
-    """``combine`` for a ``MergeTable`` whose rows replace older rows of the same
+    """``combine`` for a ``BatchTable`` whose rows replace older rows of the same
     keys (null is a key value too); the newest batch wins."""
     def combine(rows: DataFrame) -> DataFrame:
         values = [c for c in rows.columns if c not in keys]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from compare import compare, duck_connection
 from riverbed.plans import order_pipelines, payments, score_state, score_streams
-from riverbed.streaming.sinks import MergeTable, upsert_partitions
+from riverbed.streaming.sinks import BatchTable, upsert_partitions
 
 
 def test_replay_releases_batches_in_arrival_order(spark, data_root, scratch):
@@ -39,21 +39,20 @@ def test_totals_survive_restarts(spark, data_root, scratch):
     assert not problem, problem
 
 
-def test_retried_batches_and_compaction_keep_the_table_exact(spark, scratch):
+def test_retried_batches_keep_the_table_exact(spark, scratch):
     def partial(batch):
         return batch.groupBy("k").agg(F.sum("v").alias("v"))
 
     def combine(rows):
-        return rows.groupBy("k").agg(F.sum("v").alias("v"), F.max("batch_id").alias("batch_id"))
+        return rows.groupBy("k").agg(F.sum("v").alias("v"))
 
-    table = MergeTable(f"{scratch}/t", partial, combine, compact_every=2)
+    table = BatchTable(f"{scratch}/t", partial, combine)
     batches = [[("a", 1), ("b", 2)], [("a", 5)], [("c", 1), ("a", 1)]]
     for i, rows in enumerate(batches):
         df = spark.createDataFrame(rows, "k string, v long")
         table.write_batch(df, i)
         table.write_batch(df, i)          # a retry of the same batch
-    assert sorted(map(tuple, table.snapshot(spark).collect())) == [("a", 7), ("b", 2), ("c", 1)]
-    assert sorted(map(tuple, table.snapshot(spark, at=1).collect())) == [("a", 6), ("b", 2)]
+    assert sorted(map(tuple, table.read(spark).collect())) == [("a", 7), ("b", 2), ("c", 1)]
 
 
 def test_upsert_writes_every_key(spark, scratch):
