@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from riverbed.functions.timefmt import local_date
+from riverbed.operators.asof import versions_at
 from riverbed.operators.lookup import RefreshingDimension, lookup, lookup_with_defaults
 from riverbed.plans.sql_common import APP_CTE, local_day
 from riverbed.session import new_run_dir
@@ -81,33 +82,23 @@ def site_enriched_documents(spark: SparkSession, base: str) -> DataFrame:
     return joined.select("kafka_partition", "kafka_offset", doc.alias("document"))
 
 
-def city_snapshots(cities: DataFrame) -> DataFrame:
-    """City versions with validity intervals: a reload at time t sees the version valid at t."""
-    versions = cities.dropDuplicates(["city_id", "updated_at"])
-    nxt = F.lead("updated_at").over(Window.partitionBy("city_id").orderBy("updated_at"))
-    return versions.withColumn("valid_to", nxt).withColumnRenamed("updated_at", "valid_from")
-
-
 def city_orders_with_names(spark: SparkSession, base: str) -> DataFrame:
     """App order events with the city name of their five-minute snapshot (keeps kafka_ts).
 
     A message sees the snapshot taken at its arrival time rounded down to five
     minutes, which holds per city the latest version updated at or before
-    then.  In batch this is a join on the city id with the snapshot instant
-    inside a version's validity interval; at most one version matches.
+    then.  The version of each city and snapshot is found once, however many
+    messages ask for it.
     """
     ev = app_events(spark, base, fields=("event", "city_id", "user_name", "items")).where(
         F.col("is_object") & (F.col("event") == "order") & F.col("city_id").isNotNull())
     snap_ms = F.unix_millis("kafka_ts")
     ev = (ev.withColumn("_snap", F.timestamp_millis(snap_ms - F.pmod(snap_ms, F.lit(SNAPSHOT_MS))))
             .withColumn("_city_key", F.col("city_id").cast("string")))
-    versions = (city_snapshots(read_table(spark, base, "city_dim"))
-                .select(F.col("city_id").alias("dim_city_id"), "city_name", "valid_from", "valid_to"))
-    cond = ((F.col("_city_key") == F.col("dim_city_id")) & (F.col("valid_from") <= F.col("_snap"))
-            & (F.col("valid_to").isNull() | (F.col("_snap") < F.col("valid_to"))))
-    joined = lookup(ev, versions, cond, "left")
+    cities = read_table(spark, base, "city_dim").withColumnRenamed("city_id", "_city_key")
+    joined = ev.join(versions_at(ev, cities, "_city_key", "_snap", "updated_at"), ["_city_key", "_snap"], "left")
     return joined.select("kafka_partition", "kafka_offset", "city_id", "user_name", "items",
-                         "city_name", "kafka_ts")
+                         "version.city_name", "kafka_ts")
 
 
 def city_orders_refreshing_lookup(spark: SparkSession, base: str) -> DataFrame:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from riverbed.operators.aggregates import concat_in_order
 from riverbed.session import new_run_dir
 from riverbed.sources.replay import replay
 from riverbed.sources.tables import SCHEMAS, read_table, read_table_stream
+from riverbed.streaming.event_windows import EventTimeWindows
 from riverbed.streaming.runs import append_parquet, read_output, run_until_caught_up
 from riverbed.streaming.processors import (ALERT_OUTPUT, COUNT_WINDOW_OUTPUT, CUMULATIVE_OUTPUT, DECLINE_OUTPUT,
                                           PANE_OUTPUT, TRIGGER_OUTPUT, count_or_timeout_stream, count_window_stream,
@@ -202,3 +204,41 @@ def subject_threshold_panes_stream(spark: SparkSession, base: str, run_dir: str
     out = read_output(spark, f"{run}/out", PANE_OUTPUT)
     return out.select("subject", F.timestamp_millis("window_start_ms").alias("window_start"), "pane_index", "rows",
                       "first_seq", "last_seq")
+
+
+def _event_windows(spark: SparkSession, base: str, run: str, window_ms: int, rows_per_batch: int) -> EventTimeWindows:
+    """Score sums and subjects by score value in event-time windows, with a 3-second watermark."""
+    keys = ["score", "window_start_ms", "window_end_ms"]
+
+    def partial(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(
+            F.count("*").alias("rows"), F.sum("score").alias("score_sum"),
+            concat_in_order("subject", F.struct(*ARRIVAL), "", null_text="null").alias("subjects"))
+
+    def combine(rows: DataFrame) -> DataFrame:
+        # a window spans few batches
+        return rows.groupBy(*keys).agg(F.sum("rows").alias("rows"), F.sum("score_sum").alias("score_sum"),
+                                       concat_in_order("subjects", F.col("batch_id"), "").alias("subjects"))
+
+    windows = EventTimeWindows(run, "event_ms", ARRIVAL, window_ms, 3000, partial, combine)
+    used = read_table(spark, base, "score_feed").where("event_ms is not null and score is not null")
+    replay(used, ARRIVAL, rows_per_batch, f"{run}/replay", lambda stream: stream.writeStream.foreachBatch(
+        windows.write_batch).option("checkpointLocation", f"{run}/ckpt"))
+    return windows
+
+
+def score_watermark_windows_stream(spark: SparkSession, base: str, run_dir: str | None = None,
+                                   rows_per_batch: int = 50_000) -> DataFrame:
+    """4-second event-time windows per score value from the replayed feed; equals
+    ``score_windows.score_watermark_windows`` at any batch size."""
+    run = run_dir or new_run_dir(spark, "event_windows")
+    return _event_windows(spark, base, run, 4000, rows_per_batch).windows.read(spark)
+
+
+def score_late_rows_stream(spark: SparkSession, base: str, run_dir: str | None = None,
+                           rows_per_batch: int = 50_000) -> DataFrame:
+    """The late rows that 2-second event-time windows set aside, marked with tuition 8888888; equals
+    ``score_windows.score_late_rows`` at any batch size."""
+    run = run_dir or new_run_dir(spark, "late_rows")
+    return _event_windows(spark, base, run, 2000, rows_per_batch).late(spark).select(
+        "seq", "name", "subject", "score", "event_ms", "window_start_ms", "watermark_ms", F.lit(8888888.0).alias("tuition"))

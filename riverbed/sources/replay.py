@@ -13,29 +13,16 @@ from __future__ import annotations
 import uuid
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from riverbed.operators.scan import RowNumber, keyed_scan
-from riverbed.streaming.runs import run_until_caught_up
+from riverbed.streaming.runs import file_system, finished_folders, run_until_caught_up
 
 BATCH = "_replay_batch"
 ROWS_PER_FILE = 100_000
 
 
-def _file_system(spark: SparkSession, path: str):
-    """Hadoop's file system for ``path``, and a function from names to its paths."""
-    to_path = spark._jvm.org.apache.hadoop.fs.Path
-    return to_path(path).getFileSystem(spark._jsc.hadoopConfiguration()), to_path
-
-
-def staged_folders(spark: SparkSession, path: str) -> list[str]:
-    """Folders of batches that were written to their end, oldest first; others are leftovers of a stopped run."""
-    files, to_path = _file_system(spark, path)
-    done = files.globStatus(to_path(f"{path}/staged/*/_SUCCESS")) or []
-    return sorted(str(status.getPath().getParent()) for status in done)
-
-
 def stage_batches(df: DataFrame, order: list[str], rows_per_batch: int, path: str) -> None:
     """Cut the rows of ``df`` that are not staged yet into batches after the last one.
 
@@ -43,7 +30,7 @@ def stage_batches(df: DataFrame, order: list[str], rows_per_batch: int, path: st
     whether a row is known.
     """
     spark = df.sparkSession
-    folders, first = staged_folders(spark, path), 0
+    folders, first = finished_folders(spark, f"{path}/staged"), 0
     if folders:
         known = spark.read.option("basePath", f"{path}/staged").parquet(*folders)
         last = known.agg(F.max(BATCH)).first()[0]
@@ -73,8 +60,8 @@ def replay(df: DataFrame, order: list[str], rows_per_batch: int, path: str,
     """
     spark = df.sparkSession
     stage_batches(df, order, rows_per_batch, path)
-    files, to_path = _file_system(spark, path)
-    for folder in staged_folders(spark, path):
+    files, to_path = file_system(spark, path)
+    for folder in finished_folders(spark, f"{path}/staged"):
         found = {int(status.getPath().getName().rpartition("=")[2]): str(status.getPath())
                  for status in files.globStatus(to_path(f"{folder}/{BATCH}=*"))}
         for number, batch in sorted(found.items()):

@@ -22,6 +22,8 @@ SCHEMAS = {
                       "category STRING, list_price DOUBLE"),
     "city_dim": "city_id STRING, city_name STRING, updated_at TIMESTAMP",
     "site_dim": "site_id INT, site_name STRING, city_id BIGINT, city_name STRING",
+    "site_history": ("site_id BIGINT, site_name STRING, city_id BIGINT, city_name STRING, closed BOOLEAN, "
+                     "updated_at TIMESTAMP"),
     "score_feed": ("seq BIGINT, proc_ts TIMESTAMP, name STRING, id STRING, "
                    "subject STRING, score INT, clazz STRING, tuition DOUBLE, "
                    "event_ms BIGINT, time_date STRING"),

@@ -52,9 +52,22 @@ def append_parquet(df: DataFrame, run: str) -> DataStreamWriter:
             .option("checkpointLocation", f"{run}/ckpt").outputMode("append"))
 
 
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and a function from names to its paths."""
+    to_path = spark._jvm.org.apache.hadoop.fs.Path
+    return to_path(path).getFileSystem(spark._jsc.hadoopConfiguration()), to_path
+
+
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders in ``path`` that were written to their end, by name; others are leftovers of a stopped run."""
+    files, to_path = file_system(spark, path)
+    done = files.globStatus(to_path(f"{path}/*/_SUCCESS")) or []
+    return sorted(str(status.getPath().getParent()) for status in done)
+
+
 def read_output(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
     """What a query wrote to ``path``; no rows where it had no input and made no folder."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+    files, to_path = file_system(spark, path)
+    if files.exists(to_path(path)):
         return spark.read.schema(schema).format(fmt).load(path)
     return spark.createDataFrame([], schema)

@@ -48,6 +48,21 @@ def orc_sink(df: DataFrame, path: str, checkpoint: str, partition_by: list[str],
     return writer
 
 
+def write_spread_folders(rows: DataFrame, folder: str, path: str, rows_per_task: int = 1_000_000) -> None:
+    """Write LZ4 ORC files to ``path`` in folders ``<folder>=<value>``, replacing what is there.
+
+    A folder with more than ``rows_per_task`` rows is shared by several tasks,
+    each with a file of its own; smaller ones get one file.
+    """
+    # at most one row for every rows_per_task rows
+    large = rows.groupBy(F.col(folder).alias("_folder")).agg(
+        F.ceil(F.count("*") / rows_per_task).alias("_tasks")).where("_tasks > 1")
+    part = F.pmod(F.xxhash64(*rows.columns), F.coalesce("_tasks", F.lit(1)))
+    spread = rows.join(F.broadcast(large), F.col(folder) == F.col("_folder"), "left").withColumn("_part", part)
+    (by_folder(spread, [folder, "_part"]).select(*rows.columns).write.mode("overwrite")
+     .option("compression", "lz4").partitionBy(folder).orc(path))
+
+
 def with_field_bucket(df: DataFrame, field: str, bucket_col: str = "pp") -> DataFrame:
     """Route each row to the folder ``pp=<field value>``; the field stays in the row."""
     return df.withColumn(bucket_col, F.col(field))

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("order_feed", "user_dim", "commodity_dim", "city_dim", "site_dim",
+TABLES = ("order_feed", "user_dim", "commodity_dim", "city_dim", "site_dim", "site_history",
           "app_log", "score_feed", "user_amount")
 
 

@@ -2,10 +2,11 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import compare, duck_connection
-from riverbed.plans import order_pipelines, payments, score_state, score_streams
+from riverbed.plans import order_pipelines, payments, score_state, score_streams, score_windows
 from riverbed.streaming.sinks import BatchTable, upsert_partitions
 
 
@@ -175,3 +176,13 @@ def test_day_trigger_stream_matches_batch(spark, data_root, scratch):
     want = sorted(map(tuple, apps.app_day_trigger_firings(spark, base).collect()))
     got = app_streams.app_day_trigger_firings_stream(spark, base, run_dir=scratch, rows_per_batch=500)
     assert sorted(map(tuple, got.collect())) == want
+
+
+@pytest.mark.parametrize("rows_per_batch", [450, 100_000])
+def test_event_time_windows_match_batch_at_any_size(spark, data_root, scratch, rows_per_batch):
+    base = os.path.join(data_root, "sf0.01")
+    con = duck_connection(base)
+    got = score_streams.score_watermark_windows_stream(spark, base, f"{scratch}/a", rows_per_batch)
+    assert not compare(got, con, score_windows.SCORE_WATERMARK_WINDOWS_SQL)
+    late = score_streams.score_late_rows_stream(spark, base, f"{scratch}/b", rows_per_batch)
+    assert not compare(late, con, score_windows.SCORE_LATE_ROWS_SQL)
