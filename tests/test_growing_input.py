@@ -22,14 +22,15 @@ JOBS = [
 
 @pytest.mark.parametrize("job, table, order", JOBS, ids=lambda x: getattr(x, "__name__", None))
 def test_second_run_adds_what_came_since(spark, data_root, scratch, job, table, order):
-    rows = read_table(spark, f"{data_root}/sf0.001", table).cache()
+    scale = "sf0.01" if table == "app_log" else "sf0.001"  # app events are sparse
+    rows = read_table(spark, f"{data_root}/{scale}", table).cache()
     middle = rows.select(F.percentile_approx(F.col(order).cast("double"), 0.6)).first()[0]
     early = F.col(order).cast("double") <= middle
     land = f"{scratch}/{table}.parquet"
     rows.where(early).write.parquet(land)
-    first = job(spark, scratch, f"{scratch}/run", rows_per_batch=500).count()
+    first = job(spark, scratch, f"{scratch}/run", rows_per_batch=800).count()
     rows.where(~early).write.mode("append").parquet(land)
-    got = job(spark, scratch, f"{scratch}/run", rows_per_batch=500)
+    got = job(spark, scratch, f"{scratch}/run", rows_per_batch=800)
     want = job(spark, scratch, f"{scratch}/other", rows_per_batch=100_000)
     assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
     assert got.count() == want.count() >= first > 0
