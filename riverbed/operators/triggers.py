@@ -7,6 +7,9 @@ its rows in arrival order, so they are computed with window functions over
 
 from __future__ import annotations
 
+from typing import Iterator
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
@@ -67,53 +70,72 @@ def count_or_timeout_firings(rows: pd.DataFrame, size: int, interval_ms: int,
     return firings
 
 
+class _TriggeredWindow:
+    """The counter and timer of one window whose rows come in pieces, in arrival order."""
+
+    def __init__(self, size: int, interval_ms: int, end_ms: int):
+        self.size, self.interval_ms, self.end_ms = size, interval_ms, end_ms
+        self.counter, self.seen, self.deadline = 0, 0, None
+
+    def add(self, t: np.ndarray) -> Iterator[tuple[int, str, int]]:
+        """Firings caused by the arrival times ``t``.
+
+        Goes from firing to firing: the row that fills the counter is known by
+        its position, and a binary search finds the first row after the deadline.
+        """
+        at = 0
+        while at < len(t):
+            if self.counter == 0:
+                self.deadline = int(t[at]) + self.interval_ms
+            full = at + self.size - self.counter - 1
+            due = len(t)
+            if self.deadline < self.end_ms:
+                due = at + int(np.searchsorted(t[at:], self.deadline, side="right"))
+            if full < due:
+                yield int(t[full]), "count", self.seen + full + 1
+                at = full + 1
+            elif due < len(t):
+                yield self.deadline, "timer", self.seen + due
+                at = due
+            else:
+                self.counter += len(t) - at
+                break
+            self.counter, self.deadline = 0, None
+        self.seen += len(t)
+
+    def close(self) -> Iterator[tuple[int, str, int]]:
+        if self.deadline is not None and self.deadline < self.end_ms:
+            yield self.deadline, "timer", self.seen
+        yield self.end_ms, "end", self.seen
+
+
 def count_or_timeout_partitions(size: int, interval_ms: int, window_ms: int):
     """A ``mapInPandas`` function firing count-or-timeout windows.
 
     Input rows ``(key, ws, t, seq)`` must be clustered by ``(key, ws)`` and
     sorted by ``(key, ws, t, seq)`` within each partition; windows may span
     Arrow batches.  Output rows are ``(key, ws, fire_ms, fire_kind, rows)``.
+    Python steps through firings, not rows.
     """
-    def run(batches):
-        state = None              # [key, ws, counter, seen, deadline]
-        out = {"key": [], "ws": [], "fire_ms": [], "fire_kind": [], "rows": []}
-
-        def emit(key, ws, at, kind, seen):
-            out["key"].append(key)
-            out["ws"].append(ws)
-            out["fire_ms"].append(at)
-            out["fire_kind"].append(kind)
-            out["rows"].append(seen)
-
-        def close(st):
-            key, ws, _, seen, deadline = st
-            if deadline is not None and deadline < ws + window_ms:
-                emit(key, ws, deadline, "timer", seen)
-            emit(key, ws, ws + window_ms, "end", seen)
+    columns = ["key", "ws", "fire_ms", "fire_kind", "rows"]
 
+    def run(batches):
+        current, window = None, None
         for pdf in batches:
-            keys, wss, ts = pdf["key"].tolist(), pdf["ws"].tolist(), pdf["t"].tolist()
-            for key, ws, t in zip(keys, wss, ts):
-                if state is None or state[0] != key or state[1] != ws:
-                    if state is not None:
-                        close(state)
-                    state = [key, ws, 0, 0, None]
-                if state[4] is not None and state[4] < t and state[4] < ws + window_ms:
-                    emit(key, ws, state[4], "timer", state[3])
-                    state[2], state[4] = 0, None
-                state[3] += 1
-                if state[2] == 0:
-                    state[4] = t + interval_ms
-                state[2] += 1
-                if state[2] >= size:
-                    emit(key, ws, t, "count", state[3])
-                    state[2], state[4] = 0, None
-            if len(out["key"]) >= 10_000:
-                yield pd.DataFrame(out)
-                out = {k: [] for k in out}
-        if state is not None:
-            close(state)
-        if out["key"]:
-            yield pd.DataFrame(out)
+            if not len(pdf):
+                continue
+            t, firings = pdf["t"].to_numpy(), []
+            changes = (pdf["key"] != pdf["key"].shift()) | (pdf["ws"] != pdf["ws"].shift())
+            starts = np.union1d([0], np.flatnonzero(changes.to_numpy()))
+            for start, stop in zip(starts, np.append(starts[1:], len(pdf))):
+                group = (pdf["key"].iloc[start], int(pdf["ws"].iloc[start]))
+                if group != current:
+                    if window is not None:
+                        firings += [(*current, *firing) for firing in window.close()]
+                    current, window = group, _TriggeredWindow(size, interval_ms, group[1] + window_ms)
+                firings += [(*group, *firing) for firing in window.add(t[start:stop])]
+            yield pd.DataFrame(firings, columns=columns)
+        if window is not None:
+            yield pd.DataFrame([(*current, *firing) for firing in window.close()], columns=columns)
 
     return run
