@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from riverbed.functions.numbers import (decimal_text_to_double, decimal_text_to_money, is_decimal_text,
                                         sum_decimal_text)
 from riverbed.functions.timefmt import wall_text_to_instant
+from riverbed.operators.accumulators import RelativeQuantiles, accumulate
 from riverbed.operators.aggregates import distinct_counts
 from riverbed.operators.lateness import is_late, with_record_watermark
 from riverbed.operators.scan import RowNumber, RunningSum, keyed_scan
@@ -260,6 +261,19 @@ def product_amount_quantiles_approx(spark: SparkSession, base: str,
         "commodity_id", "orders", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"))
 
 
+def product_hourly_amount_spread(spark: SparkSession, base: str) -> DataFrame:
+    """Median, 95th and 99th percentile of amount per product and arrival hour, each within 1% of an exact one.
+
+    Unlike ``product_amount_quantiles_approx``, whose error is one of rank, this
+    stays close to the amount itself where few orders are far larger than the rest.
+    """
+    priced = priced_orders(spark, base, fields=("commodity_id", "amount")).select(
+        "commodity_id", F.date_trunc("hour", "kafka_ts").alias("hour"),
+        decimal_text_to_double(F.col("amount")).alias("amount"))
+    return accumulate(priced, ["commodity_id", "hour"], RelativeQuantiles("amount", (0.5, 0.95, 0.99)),
+                      "orders BIGINT, p50 DOUBLE, p95 DOUBLE, p99 DOUBLE")
+
+
 def product_distinct_buyers_approx(spark: SparkSession, base: str) -> DataFrame:
     """Distinct buyers (exact usercode text) per product, with the exact order count.
 
