@@ -20,7 +20,7 @@ def products_bought_together(spark: SparkSession, base: str) -> DataFrame:
     bought = valid_orders_from(order_messages(spark, base), fields=("usercode", "commodity_id"))
     users = read_table(spark, base, "user_dim").select(F.col("user_id").alias("usercode")).distinct()
     pairs = common_members(bought.select("usercode", "commodity_id").distinct().join(users, "usercode", "left_semi"),
-                           "usercode", "commodity_id")
+                           "usercode", "commodity_id", most=PARTNERS)
     best = Window.partitionBy("item").orderBy(F.desc("common"), "other")
     return pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= PARTNERS).select(
         F.col("item").alias("commodity_id"), "rank", F.col("other").alias("other_id"),

@@ -25,5 +25,20 @@ def test_small_blocks_and_tiles_count_every_pair(spark):
     assert got == shared(baskets)
 
 
+def test_largest_counts_come_without_the_pairs_that_cannot_rank(spark):
+    # made-up baskets: 60 buyers of every item, so that most counts are equal
+    items = [f"c{i}" for i in range(200)]
+    baskets = {f"u{i}": set(items) for i in range(60)} | {f"v{i}": {items[i], items[i + 1]} for i in range(100)}
+    table = spark.createDataFrame([(user, item) for user, own in baskets.items() for item in own], "u string, c string")
+    got = [tuple(r) for r in common_members(table, "u", "c", 16, 50, most=3).collect()]
+
+    def first_three(pairs):
+        ranked = sorted(pairs, key=lambda p: (p[0], -p[2], p[1]))
+        return [p for _, own in itertools.groupby(ranked, key=lambda p: p[0]) for p in list(own)[:3]]
+
+    assert first_three(got) == first_three(shared(baskets))
+    assert len(got) < 200 * 199 / 2
+
+
 def test_no_rows(spark):
     assert common_members(spark.createDataFrame([], "u string, c string"), "u", "c").count() == 0
