@@ -21,15 +21,18 @@ from riverbed.streaming.runs import file_system, finished_folders, run_until_cau
 
 BATCH = "_replay_batch"
 ROWS_PER_FILE = 100_000
+ROWS_PER_CORE = 200_000
 
 
-def stage_batches(df: DataFrame, order: list[str], rows_per_batch: int, path: str) -> None:
+def stage_batches(df: DataFrame, order: list[str], rows_per_batch: int | None, path: str) -> None:
     """Cut the rows of ``df`` that are not staged yet into batches after the last one.
 
     ``order`` must be a total order (add a unique tiebreak); it also tells
-    whether a row is known.
+    whether a row is known.  A batch has a fixed cost, so by default it holds
+    enough rows to keep every core of the cluster busy.
     """
     spark = df.sparkSession
+    rows_per_batch = rows_per_batch or ROWS_PER_CORE * spark.sparkContext.defaultParallelism
     folders, first = finished_folders(spark, f"{path}/staged"), 0
     if folders:
         known = spark.read.option("basePath", f"{path}/staged").parquet(*folders)
@@ -50,7 +53,7 @@ def stage_batches(df: DataFrame, order: list[str], rows_per_batch: int, path: st
      .parquet(f"{path}/staged/{len(folders):09d}-{uuid.uuid4().hex}"))
 
 
-def replay(df: DataFrame, order: list[str], rows_per_batch: int, path: str,
+def replay(df: DataFrame, order: list[str], rows_per_batch: int | None, path: str,
            start: Callable[[DataFrame], DataStreamWriter]) -> None:
     """Run the query ``start(stream)`` over the rows of ``df`` in ``order``, batch by batch.
 

@@ -7,19 +7,25 @@ state evolves exactly as one sequential pass over the key's rows.
 
 from __future__ import annotations
 
+from collections import deque
 from typing import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType, LongType, StringType, StructField,
+                               StructType)
 
 from riverbed.session import use_rocksdb_state
 
 STEP = StructType([StructField("step", LongType())])
 
 
+def in_order(rows: pd.DataFrame, *order: str) -> pd.DataFrame:
+    return rows.iloc[np.lexsort([rows[c].to_numpy() for c in reversed(order)])]
+
+
 class SettlingProcessor(StatefulProcessor):
     """Keyed state with timers whose result can be read at any time as if the input had ended.
 
@@ -28,6 +34,10 @@ class SettlingProcessor(StatefulProcessor):
     with step 0; after each change the others go out under the key's next step,
     or one row of nulls where there are none, and replace those of earlier
     steps.  Read the output with ``settled``.
+
+    Reading state and setting timers cost far more than a row does, so a key's
+    value is read and written once for each change (``load``, ``save``), and only
+    timers that outlast the rows at hand are set (``set_timers``).
     """
 
     columns: list[str]
@@ -36,12 +46,30 @@ class SettlingProcessor(StatefulProcessor):
         self.handle = handle
         self.steps = handle.getValueState("steps", STEP)
 
+    def load(self) -> tuple | None:
+        self.value = self.state.get()
+        return self.value
+
+    def save(self, value: tuple | None) -> None:
+        self.value = value
+        if value is None:
+            self.state.clear()
+        else:
+            self.state.update(value)
+
+    def set_timers(self, before: set[int | None], now: set[int | None]) -> None:
+        for at in before - now - {None}:
+            self.handle.deleteTimer(at)
+        for at in now - before - {None}:
+            self.handle.registerTimer(at)
+
     def _rows(self, key, final: list[tuple]) -> pd.DataFrame:
-        step = (self.steps.get()[0] if self.steps.exists() else 0) + 1
+        step = (self.steps.get() or (0,))[0] + 1
         self.steps.update((step,))
         pending = self.at_end(key) or [(key[0], *[None] * (len(self.columns) - 1))]
-        return pd.DataFrame([(*row, 0) for row in final] + [(*row, step) for row in pending],
-                            columns=[*self.columns, "step"]).astype({c: "Int64" for c in self.whole_numbers})
+        values = zip(*[*final, *pending])
+        rows = {c: pd.array(v, "Int64") if c in self.whole_numbers else list(v) for c, v in zip(self.columns, values)}
+        return pd.DataFrame({**rows, "step": [0] * len(final) + [step] * len(pending)})
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         final = self.apply(key, pd.concat(list(rows)))
@@ -564,9 +592,8 @@ class ThresholdPanes(StatefulProcessor):
         self.state = handle.getValueState("panes", PANE_STATE)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows)).sort_values(["t", "seq"])
-        ws, total, panes, buffered, first_seq = (self.state.get() if self.state.exists()
-                                                 else (None, 0, 0, 0, None))
+        pdf = in_order(pd.concat(list(rows)), "t", "seq")
+        ws, total, panes, buffered, first_seq = self.state.get() or (None, 0, 0, 0, None)
         out = []
         for t, seq, value in zip(pdf["t"].astype("int64").tolist(), pdf["seq"].astype("int64").tolist(),
                                  pdf["value"].tolist()):
