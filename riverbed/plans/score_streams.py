@@ -111,7 +111,7 @@ def student_score_state_stream(spark: SparkSession, base: str, run_dir: str | No
                                     F.timestamp_millis("last_rise_ms").alias("last_rise_ts"), "runs", "rows")
 
 
-def _replay_scores(spark: SparkSession, base: str, run: str, rows_per_batch: int, start) -> None:
+def _replay_scores(spark: SparkSession, base: str, run: str, rows_per_batch: int | None, start) -> None:
     """Replay the score feed in arrival order with its arrival time also in milliseconds."""
     def started(stream: DataFrame):
         return start(stream.select("name", "proc_ts", F.unix_millis("proc_ts").alias("proc_ms"), "seq", "score",
@@ -132,7 +132,7 @@ def score_timer_alerts_stream(spark: SparkSession, base: str, run_dir: str | Non
 
 
 def score_decline_alerts_stream(spark: SparkSession, base: str, run_dir: str | None = None,
-                                rows_per_batch: int = 50_000) -> DataFrame:
+                                rows_per_batch: int | None = None) -> DataFrame:
     """Decline alerts from keyed state: a rise cancels the pending timer.
 
     Equals ``score_state.score_decline_alerts``; pending alerts count as at the end of the input.

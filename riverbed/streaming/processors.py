@@ -264,37 +264,35 @@ class ScoreDeclineAlerts(SettlingProcessor):
         self.state = handle.getValueState("decline_state", DECLINE_STATE)
 
     def apply(self, key, pdf: pd.DataFrame) -> list[tuple] | None:
-        pdf = pdf[pdf["score"].notna()].sort_values(["proc_ms", "seq"])
+        pdf = pdf[pdf["score"].notna()]
         if pdf.empty:
             return None
-        latest, deadline, fell = self.state.get() if self.state.exists() else (None, None, False)
-        out = []
+        pdf = in_order(pdf, "proc_ms", "seq")
+        latest, deadline, fell = self.load() or (None, None, False)
+        out, timers = [], {deadline}
         for t, score in zip(pdf["proc_ms"].tolist(), pdf["score"].astype("int64").tolist()):
             if deadline is not None and deadline < t:
                 if fell:
                     out.append((key[0], deadline, latest))
-                self.handle.deleteTimer(deadline)
                 deadline, fell = None, False
             if latest is None or score > latest:
-                if deadline is not None:
-                    self.handle.deleteTimer(deadline)
                 deadline, fell = t + self.delay_ms, False
-                self.handle.registerTimer(deadline)
             elif score < latest and deadline is not None:
                 fell = True
             latest = score
-        self.state.update((latest, deadline, fell))
+        self.set_timers(timers, {deadline})
+        self.save((latest, deadline, fell))
         return out
 
     def expire(self, key, at: int) -> list[tuple] | None:
-        latest, deadline, fell = self.state.get()
+        latest, deadline, fell = self.load()
         if deadline != at:
             return None
-        self.state.update((latest, None, False))
+        self.save((latest, None, False))
         return [(key[0], at, latest)] if fell else []
 
     def at_end(self, key) -> list[tuple]:
-        latest, deadline, fell = self.state.get()
+        latest, deadline, fell = self.value
         return [(key[0], deadline, latest)] if deadline is not None and fell else []
 
 

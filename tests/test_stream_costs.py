@@ -4,6 +4,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from riverbed.sources.replay import BATCH, stage_batches
+from riverbed.streaming.processors import ScoreDeclineAlerts
 
 
 def test_default_batches_keep_every_core_busy(spark, scratch):
@@ -56,3 +57,10 @@ def run(processor, **columns):
     out = pd.concat(processor.handleInputRows(("k",), iter([rows]), None))
     assert len(handle.calls) <= 6, handle.calls
     return handle.timers, out
+
+
+def test_a_run_cut_short_sets_no_decline_timer():
+    # made-up scores that rise every second
+    timers, out = run(ScoreDeclineAlerts(), proc_ms=range(0, 100_000, 1000), seq=range(100), score=range(100))
+    assert timers == {99_000 + 11_000}
+    assert out["alert_ms"].isna().all()
