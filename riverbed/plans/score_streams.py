@@ -144,7 +144,7 @@ def score_decline_alerts_stream(spark: SparkSession, base: str, run_dir: str | N
 
 
 def subject_count_or_timeout_stream(spark: SparkSession, base: str, run_dir: str | None = None,
-                                    rows_per_batch: int = 50_000, size: int = 3, interval_ms: int = 5000,
+                                    rows_per_batch: int | None = None, size: int = 3, interval_ms: int = 5000,
                                     window_ms: int = 20_000) -> DataFrame:
     """Count-or-timeout firings of subject windows from keyed state with timers.
 

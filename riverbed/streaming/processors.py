@@ -332,69 +332,59 @@ class CountOrTimeoutTrigger(SettlingProcessor):
         super().init(handle)
         self.state = handle.getValueState("trigger_state", TRIGGER_STATE)
 
-    def _load(self):
-        return list(self.state.get()) if self.state.exists() else None
+    def _timers(self, st: list | None) -> set[int | None]:
+        return set() if st is None else {st[0] + self.window_ms, st[3]}
 
     def apply(self, key, pdf: pd.DataFrame) -> list[tuple] | None:
-        pdf = pdf.sort_values(["t", "seq"])
-        st = self._load()
-        out = []
-        for t in pdf["t"].astype("int64").tolist():
+        before = self.load()
+        st = list(before) if before else None
+        out, timers = [], self._timers(st)
+        for t in np.sort(pdf["t"].to_numpy("int64")).tolist():
             if st is not None:
                 ws, seen, counter, deadline = st
                 if deadline is not None and deadline < t:
                     out.append((key[0], ws, deadline, "timer", seen))
-                    self.handle.deleteTimer(deadline)
                     st[2], st[3] = 0, None
                 if ws + self.window_ms <= t:
                     out.append((key[0], ws, ws + self.window_ms, "end", seen))
-                    self.handle.deleteTimer(ws + self.window_ms)
                     st = None
             if st is None:
-                ws = t - t % self.window_ms
-                st = [ws, 0, 0, None]
-                self.handle.registerTimer(ws + self.window_ms)
+                st = [t - t % self.window_ms, 0, 0, None]
             st[1] += 1
             if st[2] == 0:
                 deadline = t + self.interval_ms
                 if deadline < st[0] + self.window_ms:
                     st[3] = deadline
-                    self.handle.registerTimer(deadline)
             st[2] += 1
             if st[2] >= self.size:
                 out.append((key[0], st[0], t, "count", st[1]))
-                if st[3] is not None:
-                    self.handle.deleteTimer(st[3])
                 st[2], st[3] = 0, None
-        if st is None:
-            self.state.clear()
-        else:
-            self.state.update(tuple(st))
+        self.set_timers(timers, self._timers(st))
+        self.save(tuple(st))
         return out
 
     def at_end(self, key) -> list[tuple]:
-        st = self._load()
-        if st is None:
+        if self.value is None:
             return []
-        ws, seen, _, deadline = st
+        ws, seen, _, deadline = self.value
         end = ws + self.window_ms
         timer = [(key[0], ws, deadline, "timer", seen)] if deadline is not None and deadline < end else []
         return [*timer, (key[0], ws, end, "end", seen)]
 
     def expire(self, key, at: int) -> list[tuple] | None:
-        st = self._load()
-        if st is None:
+        before = self.load()
+        if before is None:
             return None
-        ws, seen, counter, deadline = st
+        ws, seen, counter, deadline = before
         out = []
         if deadline is not None and deadline <= at and deadline < ws + self.window_ms:
             out.append((key[0], ws, deadline, "timer", seen))
-            st[2], st[3] = 0, None
+            counter, deadline = 0, None
         if at >= ws + self.window_ms:
             out.append((key[0], ws, ws + self.window_ms, "end", seen))
-            self.state.clear()
+            self.save(None)
         else:
-            self.state.update(tuple(st))
+            self.save((ws, seen, counter, deadline))
         return out
 
 

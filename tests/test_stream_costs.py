@@ -4,7 +4,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from riverbed.sources.replay import BATCH, stage_batches
-from riverbed.streaming.processors import ScoreDeclineAlerts
+from riverbed.streaming.processors import CountOrTimeoutTrigger, ScoreDeclineAlerts
 
 
 def test_default_batches_keep_every_core_busy(spark, scratch):
@@ -64,3 +64,9 @@ def test_a_run_cut_short_sets_no_decline_timer():
     timers, out = run(ScoreDeclineAlerts(), proc_ms=range(0, 100_000, 1000), seq=range(100), score=range(100))
     assert timers == {99_000 + 11_000}
     assert out["alert_ms"].isna().all()
+
+
+def test_a_window_fires_in_one_batch_without_timers():
+    timers, out = run(CountOrTimeoutTrigger(3, 5000, 20_000), t=range(0, 60_000, 1000), seq=range(60))
+    assert timers == {60_000}
+    assert out["fire_kind"].value_counts()["count"] == 18
