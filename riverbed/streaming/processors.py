@@ -110,11 +110,12 @@ class ScoreRunState(StatefulProcessor):
         self.state = handle.getValueState("score_run", RUN_STATE)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows)).sort_values(["proc_ms", "seq"])
+        pdf = in_order(pd.concat(list(rows)), "proc_ms", "seq")
         scores = pdf["score"].to_numpy(dtype="int64")
         proc = pdf["proc_ms"].to_numpy(dtype="int64")
-        if self.state.exists():
-            first_event, latest, last_rise, runs, count = self.state.get()
+        before = self.state.get()
+        if before:
+            first_event, latest, last_rise, runs, count = before
             prev = np.r_[latest, scores[:-1]]
             starts = scores > prev
         else:

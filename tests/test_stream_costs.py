@@ -4,7 +4,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from riverbed.sources.replay import BATCH, stage_batches
-from riverbed.streaming.processors import CountOrTimeoutTrigger, ScoreDeclineAlerts
+from riverbed.streaming.processors import CountOrTimeoutTrigger, ScoreDeclineAlerts, ScoreRunState
 
 
 def test_default_batches_keep_every_core_busy(spark, scratch):
@@ -70,3 +70,12 @@ def test_a_window_fires_in_one_batch_without_timers():
     timers, out = run(CountOrTimeoutTrigger(3, 5000, 20_000), t=range(0, 60_000, 1000), seq=range(60))
     assert timers == {60_000}
     assert out["fire_kind"].value_counts()["count"] == 18
+
+
+def test_a_student_takes_one_read_and_one_write_of_state():
+    # made-up scores
+    processor, handle = ScoreRunState(), Handle()
+    processor.init(handle)
+    rows = pd.DataFrame({"proc_ms": range(9), "seq": range(9), "score": [3] * 9, "event_ms": range(9)})
+    assert pd.concat(processor.handleInputRows(("s",), iter([rows]), None))["rows"].tolist() == [9]
+    assert handle.calls == ["get", "update"]
