@@ -145,7 +145,7 @@ def score_run_states(rows: DataFrame) -> DataFrame:
 
 ALERT_STATE = StructType([
     StructField("first_event_ms", LongType()), StructField("latest_score", IntegerType()),
-    StructField("run_deadline_ms", LongType()),
+    StructField("run_deadline_ms", LongType()), StructField("pending", ArrayType(LongType())),
 ])
 ALERT_OUTPUT = "name string, alert_ms long, score int, first_event_ms long, step long"
 
@@ -172,56 +172,45 @@ class ScoreTimerAlerts(SettlingProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         super().init(handle)
         self.state = handle.getValueState("alert_state", ALERT_STATE)
-        self.pending = handle.getListState("pending_deadlines", StructType([StructField("d", LongType())]))
-
-    def _pending(self) -> list[int]:
-        return sorted(int(r[0]) for r in self.pending.get()) if self.pending.exists() else []
-
-    def _keep(self, pending: list[int]) -> None:
-        self.pending.clear()
-        if pending:
-            self.pending.put([(d,) for d in pending])
 
     def apply(self, key, pdf: pd.DataFrame) -> list[tuple] | None:
-        pdf = pdf[pdf["score"].notna()].sort_values(["proc_ms", "seq"])
+        pdf = pdf[pdf["score"].notna()]
         if pdf.empty:
             return None
-        pending = self._pending()
-        if self.state.exists():
-            first_event, latest, run_deadline = self.state.get()
+        pdf = in_order(pdf, "proc_ms", "seq")
+        before = self.load()
+        if before:
+            first_event, latest, run_deadline, pending = before
+            pending = deque(pending)
         else:
             first = pdf["event_ms"].iloc[0]
             first_event, latest, run_deadline = (None if pd.isna(first) else int(first)), None, None
-        out = []
+            pending = deque()
+        out, timers = [], set(pending)
         for t, score in zip(pdf["proc_ms"].tolist(), pdf["score"].astype("int64").tolist()):
             while pending and pending[0] < t:
-                out.append((key[0], pending[0], latest, first_event))
-                if pending.count(pending[0]) == 1:
-                    self.handle.deleteTimer(pending[0])
-                pending.pop(0)
+                out.append((key[0], pending.popleft(), latest, first_event))
             if latest is None or score > latest:
                 run_deadline = t + self.delay_ms
                 pending.append(run_deadline)
-                self.handle.registerTimer(run_deadline)
             elif t > run_deadline:
                 out.append((key[0], t, score, first_event))
             latest = score
-        self.state.update((first_event, latest, run_deadline))
-        self._keep(pending)
+        self.set_timers(timers, set(pending))
+        self.save((first_event, latest, run_deadline, sorted(pending)))
         return out
 
     def expire(self, key, at: int) -> list[tuple] | None:
-        pending = self._pending()
+        first_event, latest, run_deadline, pending = self.load()
         if at not in pending:
             return None
         # runs that start in one millisecond alert once each
-        self._keep([d for d in pending if d != at])
-        first_event, latest, _ = self.state.get()
+        self.save((first_event, latest, run_deadline, [d for d in pending if d != at]))
         return [(key[0], at, latest, first_event)] * pending.count(at)
 
     def at_end(self, key) -> list[tuple]:
-        first_event, latest, _ = self.state.get()
-        return [(key[0], deadline, latest, first_event) for deadline in self._pending()]
+        first_event, latest, _, pending = self.value
+        return [(key[0], deadline, latest, first_event) for deadline in pending]
 
 
 def score_timer_alert_stream(rows: DataFrame, delay_ms: int = 11_000) -> DataFrame:

@@ -4,7 +4,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from riverbed.sources.replay import BATCH, stage_batches
-from riverbed.streaming.processors import CountOrTimeoutTrigger, ScoreDeclineAlerts, ScoreRunState
+from riverbed.streaming.processors import CountOrTimeoutTrigger, ScoreDeclineAlerts, ScoreRunState, ScoreTimerAlerts
 
 
 def test_default_batches_keep_every_core_busy(spark, scratch):
@@ -79,3 +79,11 @@ def test_a_student_takes_one_read_and_one_write_of_state():
     rows = pd.DataFrame({"proc_ms": range(9), "seq": range(9), "score": [3] * 9, "event_ms": range(9)})
     assert pd.concat(processor.handleInputRows(("s",), iter([rows]), None))["rows"].tolist() == [9]
     assert handle.calls == ["get", "update"]
+
+
+def test_alerts_due_within_a_batch_set_no_timer():
+    # made-up scores that rise every twenty seconds
+    timers, out = run(ScoreTimerAlerts(), proc_ms=range(0, 2_000_000, 20_000), seq=range(100), score=range(100),
+                      event_ms=range(100))
+    assert timers == {1_980_000 + 11_000}
+    assert len(out) == 100
