@@ -177,7 +177,7 @@ def subject_count_windows_stream(spark: SparkSession, base: str, run_dir: str |
 
 
 def score_cumulative_windows_stream(spark: SparkSession, base: str, run_dir: str | None = None,
-                                    rows_per_batch: int = 50_000, window_ms: int = 5000) -> DataFrame:
+                                    rows_per_batch: int | None = None, window_ms: int = 5000) -> DataFrame:
     """Each score value's 5-second window sums with a never-reset running total, from
     keyed state with window-end timers; equals ``score_windows.score_cumulative_windows``.
     Open windows count as at the end of the input."""

@@ -456,35 +456,38 @@ class CumulativeWindows(SettlingProcessor):
         super().init(handle)
         self.state = handle.getValueState("cumulative", CUMULATIVE_STATE)
 
+    def _timers(self, ws: int | None) -> set[int]:
+        return set() if ws is None else {ws + self.window_ms}
+
     def apply(self, key, pdf: pd.DataFrame) -> list[tuple] | None:
-        pdf = pdf[pdf["score"].notna()].sort_values(["proc_ms", "seq"])
+        pdf = pdf[pdf["score"].notna()]
         if pdf.empty:
             return None
-        ws, window_sum, running = self.state.get() if self.state.exists() else (None, 0, 0)
-        out = []
+        pdf = in_order(pdf, "proc_ms", "seq")
+        ws, window_sum, running = self.load() or (None, 0, 0)
+        out, timers = [], self._timers(ws)
         for t, score in zip(pdf["proc_ms"].astype("int64").tolist(), pdf["score"].astype("int64").tolist()):
             w = t - t % self.window_ms
             if ws is not None and w != ws:
                 out.append((key[0], ws, window_sum, running))
-                self.handle.deleteTimer(ws + self.window_ms)
                 ws = None
             if ws is None:
                 ws, window_sum = w, 0
-                self.handle.registerTimer(ws + self.window_ms)
             window_sum += score
             running += score
-        self.state.update((ws, window_sum, running))
+        self.set_timers(timers, self._timers(ws))
+        self.save((ws, window_sum, running))
         return out
 
     def expire(self, key, at: int) -> list[tuple] | None:
-        ws, window_sum, running = self.state.get()
+        ws, window_sum, running = self.load()
         if ws is None or ws + self.window_ms != at:
             return None
-        self.state.update((None, 0, running))
+        self.save((None, 0, running))
         return [(key[0], ws, window_sum, running)]
 
     def at_end(self, key) -> list[tuple]:
-        ws, window_sum, running = self.state.get()
+        ws, window_sum, running = self.value
         return [] if ws is None else [(key[0], ws, window_sum, running)]
 
 

@@ -4,7 +4,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from riverbed.sources.replay import BATCH, stage_batches
-from riverbed.streaming.processors import CountOrTimeoutTrigger, ScoreDeclineAlerts, ScoreRunState, ScoreTimerAlerts
+from riverbed.streaming.processors import CountOrTimeoutTrigger, CumulativeWindows, ScoreDeclineAlerts, ScoreRunState, ScoreTimerAlerts
 
 
 def test_default_batches_keep_every_core_busy(spark, scratch):
@@ -87,3 +87,9 @@ def test_alerts_due_within_a_batch_set_no_timer():
                       event_ms=range(100))
     assert timers == {1_980_000 + 11_000}
     assert len(out) == 100
+
+
+def test_windows_closed_within_a_batch_set_no_timer():
+    timers, out = run(CumulativeWindows(5000), proc_ms=range(0, 500_000, 5000), seq=range(100), score=[7] * 100)
+    assert timers == {500_000}
+    assert out["running_sum"].max() == 700
