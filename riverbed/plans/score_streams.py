@@ -163,7 +163,7 @@ def subject_count_or_timeout_stream(spark: SparkSession, base: str, run_dir: str
 
 
 def subject_count_windows_stream(spark: SparkSession, base: str, run_dir: str | None = None,
-                                 rows_per_batch: int = 50_000, size: int = 5) -> DataFrame:
+                                 rows_per_batch: int | None = None, size: int = 5) -> DataFrame:
     """Score sums over every ``size`` rows of a subject, from keyed state; equals
     ``score_windows.subject_count_windows`` at any batch size."""
     run = run_dir or new_run_dir(spark, "count_windows_stream")

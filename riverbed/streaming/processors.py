@@ -411,8 +411,8 @@ class CountWindows(StatefulProcessor):
         self.state = handle.getValueState("count_window", COUNT_WINDOW_STATE)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows)).sort_values(["proc_ms", "seq"])
-        index, count, first_seq, total = self.state.get() if self.state.exists() else (0, 0, None, None)
+        pdf = in_order(pd.concat(list(rows)), "proc_ms", "seq")
+        index, count, first_seq, total = self.state.get() or (0, 0, None, None)
         out = []
         for seq, score in zip(pdf["seq"].tolist(), pdf["score"].tolist()):
             if count == 0:
