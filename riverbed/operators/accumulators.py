@@ -19,7 +19,10 @@ STATE = "_state"
 class Accumulator(Protocol):
     """An aggregate whose state can be built in parts, in any order.
 
-    States must be small and must not grow with the number of rows.
+    States must be small and must not grow with the number of rows.  Where most
+    keys have few rows, a call of ``add`` for each costs more than the rows; an
+    accumulator may also have ``states(rows, key_numbers)``, which gives the
+    states of all keys among ``rows`` at once, in the order of their numbers from 0.
     """
 
     def create(self) -> Any: ...
@@ -53,7 +56,16 @@ def accumulate(rows: DataFrame, keys: list[str], accumulator: Accumulator, resul
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         states = {}
         for batch in batches:
-            for key, group in batch.groupby(keys, dropna=False, sort=False):
+            grouped = batch.groupby(keys, dropna=False, sort=False)
+            if hasattr(accumulator, "states"):
+                found = batch[keys].drop_duplicates().itertuples(index=False, name=None)
+                for key, new in zip(found, accumulator.states(batch, grouped.ngroup().to_numpy())):
+                    states[key] = accumulator.merge(states[key], new) if key in states else new
+                if len(states) > keys_per_task:
+                    yield packed(states)
+                    states = {}
+                continue
+            for key, group in grouped:
                 state = states[key] if key in states else accumulator.create()
                 states[key] = accumulator.add(state, group)
             if len(states) > keys_per_task:
@@ -99,11 +111,20 @@ class RelativeQuantiles:
         return {}
 
     def add(self, state: dict, rows: pd.DataFrame) -> dict:
-        values = rows[self.column].dropna().to_numpy(np.float64)
+        return self.merge(state, self.states(rows, np.zeros(len(rows), int))[0]) if len(rows) else state
+
+    def states(self, rows: pd.DataFrame, key_numbers: np.ndarray) -> list[dict]:
+        found: list[dict] = [{} for _ in range(int(key_numbers.max(initial=-1)) + 1)]
+        values = rows[self.column].to_numpy(np.float64, na_value=np.nan)
+        known = ~np.isnan(values)
+        values, numbers = values[known], key_numbers[known]
         signs = np.where(np.abs(values) < self.smallest, 0, np.sign(values)).astype(int)
         powers = np.ceil(np.log(np.maximum(np.abs(values), self.smallest)) / self.log_factor).astype(int)
-        buckets, counts = np.unique(np.stack([signs, np.where(signs == 0, 0, powers)]), axis=1, return_counts=True)
-        return self.merge(state, dict(zip(map(tuple, buckets.T.tolist()), counts.tolist())))
+        powers = np.where(signs == 0, 0, powers)
+        for number, sign, power in zip(numbers.tolist(), signs.tolist(), powers.tolist()):
+            state = found[number]
+            state[sign, power] = state.get((sign, power), 0) + 1
+        return found
 
     def merge(self, state: dict, other: dict) -> dict:
         for bucket, count in other.items():

@@ -3,6 +3,9 @@
 import math
 import os
 
+import numpy as np
+import pandas as pd
+
 from compare import duck_connection
 from riverbed.operators.accumulators import RelativeQuantiles, accumulate
 from riverbed.plans.order_totals import product_hourly_amount_spread
@@ -60,3 +63,11 @@ def test_amounts_within_one_percent(spark, data_root):
         for q, value in zip((0.5, 0.95, 0.99), found):
             want = amounts[max(math.ceil(q * len(amounts)), 1) - 1]
             assert abs(value - want) <= 0.0100001 * abs(want)
+
+
+def test_quantile_states_of_many_keys_at_once():
+    spread = RelativeQuantiles("v", (0.5,))
+    rows = pd.DataFrame({"v": [1.0, 2.0, None, -3.0, 0.0, 2.0]})
+    states = spread.states(rows, np.array([0, 1, 2, 0, 1, 1]))
+    assert [sum(state.values()) for state in states] == [2, 3, 0]
+    assert states[1] == spread.add({}, rows.iloc[[1, 4, 5]])
