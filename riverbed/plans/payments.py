@@ -25,7 +25,7 @@ FROM {view}
 
 
 def user_amount_catalog_insert(spark: SparkSession, base: str, run_dir: str | None = None,
-                               table: str | None = None, rows_per_batch: int = 50_000,
+                               table: str | None = None, rows_per_batch: int | None = None,
                                commit_delay_ms: int = 0) -> DataFrame:
     """Stream payments, in seq order, into an external ORC table partitioned by (dt, h, m).
 
