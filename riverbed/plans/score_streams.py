@@ -190,7 +190,7 @@ def score_cumulative_windows_stream(spark: SparkSession, base: str, run_dir: str
 
 
 def subject_threshold_panes_stream(spark: SparkSession, base: str, run_dir: str | None = None,
-                                   rows_per_batch: int = 50_000, threshold: int = 2) -> DataFrame:
+                                   rows_per_batch: int | None = None, threshold: int = 2) -> DataFrame:
     """Fire-and-purge panes of subject windows from keyed state; equals
     ``score_windows.subject_threshold_panes`` at any batch size."""
     run = run_dir or new_run_dir(spark, "threshold_panes_stream")

@@ -510,10 +510,12 @@ def cumulative_window_stream(rows: DataFrame, window_ms: int) -> DataFrame:
 
 
 RUNNING_STATE = StructType([
-    StructField("ws", LongType()), StructField("count", LongType()), StructField("amount", DoubleType()),
+    StructField("products", ArrayType(StringType())), StructField("ws", ArrayType(LongType())),
+    StructField("counts", ArrayType(LongType())), StructField("amounts", ArrayType(DoubleType())),
 ])
 RUNNING_OUTPUT = ("kafka_partition int, kafka_offset long, commodity_id string, window_start_ms long, "
                   "running_count long, running_amount double")
+PRODUCT_GROUPS = 1024
 
 
 class RunningWindowTotals(StatefulProcessor):
@@ -521,6 +523,8 @@ class RunningWindowTotals(StatefulProcessor):
 
     Rows: ``(commodity_id, t, kafka_partition, kafka_offset, amount)`` with
     ``t`` the arrival time in epoch ms; a row of a later window starts over.
+    A key is a group of products: most products have few rows in a batch, and
+    a call and a state for each would cost more than its rows.
     """
 
     def __init__(self, window_ms: int):
@@ -530,22 +534,23 @@ class RunningWindowTotals(StatefulProcessor):
         self.state = handle.getValueState("running_totals", RUNNING_STATE)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows)).sort_values(["t", "kafka_partition", "kafka_offset"])
-        ws, count, amount = self.state.get() if self.state.exists() else (None, 0, 0.0)
-        starts, counts, amounts = [], [], []
-        for t, value in zip(pdf["t"].astype("int64").tolist(), pdf["amount"].tolist()):
+        pdf = in_order(pd.concat(list(rows)), "t", "kafka_partition", "kafka_offset")
+        products, *values = self.state.get() or ([], [], [], [])
+        totals = dict(zip(products, zip(*values)))
+        fired = []
+        for product, t, value in zip(pdf["commodity_id"].tolist(), pdf["t"].tolist(), pdf["amount"].tolist()):
             w = t - t % self.window_ms
+            ws, count, amount = totals.get(product, (None, 0, 0.0))
             if w != ws:
-                ws, count, amount = w, 0, 0.0
-            count += 1
-            amount += float(value)
-            starts.append(ws)
-            counts.append(count)
-            amounts.append(amount)
-        self.state.update((ws, count, amount))
+                count, amount = 0, 0.0
+            totals[product] = total = (w, count + 1, amount + value)
+            fired.append(total)
+        self.state.update((list(totals), *map(list, zip(*totals.values()))))
+        starts, counts, amounts = zip(*fired)
         yield pd.DataFrame({"kafka_partition": pdf["kafka_partition"].to_numpy(),
-                            "kafka_offset": pdf["kafka_offset"].to_numpy(), "commodity_id": key[0],
-                            "window_start_ms": starts, "running_count": counts, "running_amount": amounts})
+                            "kafka_offset": pdf["kafka_offset"].to_numpy(),
+                            "commodity_id": pdf["commodity_id"].to_numpy(), "window_start_ms": starts,
+                            "running_count": counts, "running_amount": amounts})
 
     def close(self) -> None:
         pass
@@ -598,7 +603,8 @@ class ThresholdPanes(StatefulProcessor):
 
 def running_window_totals_stream(rows: DataFrame, window_ms: int) -> DataFrame:
     use_rocksdb_state(rows.sparkSession)
-    return rows.groupBy("commodity_id").transformWithStateInPandas(
+    group = F.pmod(F.xxhash64("commodity_id"), F.lit(PRODUCT_GROUPS))
+    return rows.withColumn("product_group", group).groupBy("product_group").transformWithStateInPandas(
         statefulProcessor=RunningWindowTotals(window_ms), outputStructType=RUNNING_OUTPUT, outputMode="Append",
         timeMode="None")
 
@@ -633,8 +639,8 @@ class DayTrigger(StatefulProcessor):
         self.state = handle.getValueState("day_trigger", DAY_TRIGGER_STATE)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows)).sort_values(["t", "kafka_partition", "kafka_offset"])
-        ws, seen, pane = self.state.get() if self.state.exists() else (None, 0, 0)
+        pdf = in_order(pd.concat(list(rows)), "t", "kafka_partition", "kafka_offset")
+        ws, seen, pane = self.state.get() or (None, 0, 0)
         out = []
         for t, part, off, event in zip(pdf["t"].astype("int64").tolist(), pdf["kafka_partition"].tolist(),
                                        pdf["kafka_offset"].tolist(), pdf["event_ms"].tolist()):
