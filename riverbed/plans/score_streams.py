@@ -206,7 +206,8 @@ def subject_threshold_panes_stream(spark: SparkSession, base: str, run_dir: str
                       "first_seq", "last_seq")
 
 
-def _event_windows(spark: SparkSession, base: str, run: str, window_ms: int, rows_per_batch: int) -> EventTimeWindows:
+def _event_windows(spark: SparkSession, base: str, run: str, window_ms: int,
+                   rows_per_batch: int | None) -> EventTimeWindows:
     """Score sums and subjects by score value in event-time windows, with a 3-second watermark."""
     keys = ["score", "window_start_ms", "window_end_ms"]
 
@@ -228,7 +229,7 @@ def _event_windows(spark: SparkSession, base: str, run: str, window_ms: int, row
 
 
 def score_watermark_windows_stream(spark: SparkSession, base: str, run_dir: str | None = None,
-                                   rows_per_batch: int = 50_000) -> DataFrame:
+                                   rows_per_batch: int | None = None) -> DataFrame:
     """4-second event-time windows per score value from the replayed feed; equals
     ``score_windows.score_watermark_windows`` at any batch size."""
     run = run_dir or new_run_dir(spark, "event_windows")
@@ -236,7 +237,7 @@ def score_watermark_windows_stream(spark: SparkSession, base: str, run_dir: str
 
 
 def score_late_rows_stream(spark: SparkSession, base: str, run_dir: str | None = None,
-                           rows_per_batch: int = 50_000) -> DataFrame:
+                           rows_per_batch: int | None = None) -> DataFrame:
     """The late rows that 2-second event-time windows set aside, marked with tuition 8888888; equals
     ``score_windows.score_late_rows`` at any batch size."""
     run = run_dir or new_run_dir(spark, "late_rows")
