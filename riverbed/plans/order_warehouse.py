@@ -16,10 +16,11 @@ from riverbed.plans.order_pipelines import DW_SCHEMA, LIVE_WINDOW, ODS_SCHEMA, P
 from riverbed.plans.sql_common import ORDERS_CTE
 from riverbed.plans.users import USER_DIM_CURRENT_SQL, current_profiles
 from riverbed.session import new_run_dir
-from riverbed.sources.tables import TOPIC_SCHEMA, read_table
+from riverbed.sources.tables import TOPIC_SCHEMA, read_table, table_path
 from riverbed.sources.topic import arrival_key, order_stream, with_order_fields
 from riverbed.streaming.deliveries import first_deliveries
-from riverbed.streaming.runs import file_system, finished_folders, read_output, run_until_caught_up
+from riverbed.streaming.runs import (file_system, finished_folders, partitions_for, read_output,
+                                     run_until_caught_up)
 from riverbed.streaming.sinks import BATCH_ID, batch_output_path, upsert_partitions, write_spread_folders
 
 ACCOUNT = ("kafka_partition INT, last_offset BIGINT, messages BIGINT, ods_rows BIGINT, quarantined BIGINT, "
@@ -179,7 +180,9 @@ def order_warehouse_run(spark: SparkSession, base: str, run_dir: str | None = No
     writer = stream.writeStream.foreachBatch(warehouse.write_batch).option("checkpointLocation", f"{run}/ckpt")
     if continuous:
         return writer.trigger(processingTime=checkpoint_every).start()
-    run_until_caught_up(writer)
+    # a landed table comes in one batch, however large it is
+    partitions = partitions_for(spark, table_path(base, "order_feed")) if messages is None else None
+    run_until_caught_up(writer, state_partitions=partitions)
     return warehouse.accounts(spark)
 
 

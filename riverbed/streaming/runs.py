@@ -58,6 +58,14 @@ def file_system(spark: SparkSession, path: str):
     return to_path(path).getFileSystem(spark._jsc.hadoopConfiguration()), to_path
 
 
+def partitions_for(spark: SparkSession, path: str, bytes_each: int = 16 << 20) -> int:
+    """Partitions for reading the files under ``path`` in one batch: enough for every core, and one more for every
+    ``bytes_each``, so that the share of a task does not grow with the files."""
+    files, to_path = file_system(spark, path)
+    size = files.getContentSummary(to_path(path)).getLength()
+    return max(spark.sparkContext.defaultParallelism, -(-size // bytes_each))
+
+
 def finished_folders(spark: SparkSession, path: str) -> list[str]:
     """Folders in ``path`` that were written to their end, by name; others are leftovers of a stopped run."""
     files, to_path = file_system(spark, path)

@@ -4,7 +4,9 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from riverbed.sources.replay import BATCH, stage_batches
-from riverbed.streaming.processors import CountOrTimeoutTrigger, CumulativeWindows, ScoreDeclineAlerts, ScoreRunState, ScoreTimerAlerts
+from riverbed.streaming.processors import (CountOrTimeoutTrigger, CumulativeWindows, ScoreDeclineAlerts, ScoreRunState,
+                                          ScoreTimerAlerts)
+from riverbed.streaming.runs import partitions_for
 
 
 def test_default_batches_keep_every_core_busy(spark, scratch):
@@ -72,15 +74,6 @@ def test_a_window_fires_in_one_batch_without_timers():
     assert out["fire_kind"].value_counts()["count"] == 18
 
 
-def test_a_student_takes_one_read_and_one_write_of_state():
-    # made-up scores
-    processor, handle = ScoreRunState(), Handle()
-    processor.init(handle)
-    rows = pd.DataFrame({"proc_ms": range(9), "seq": range(9), "score": [3] * 9, "event_ms": range(9)})
-    assert pd.concat(processor.handleInputRows(("s",), iter([rows]), None))["rows"].tolist() == [9]
-    assert handle.calls == ["get", "update"]
-
-
 def test_alerts_due_within_a_batch_set_no_timer():
     # made-up scores that rise every twenty seconds
     timers, out = run(ScoreTimerAlerts(), proc_ms=range(0, 2_000_000, 20_000), seq=range(100), score=range(100),
@@ -93,3 +86,18 @@ def test_windows_closed_within_a_batch_set_no_timer():
     timers, out = run(CumulativeWindows(5000), proc_ms=range(0, 500_000, 5000), seq=range(100), score=[7] * 100)
     assert timers == {500_000}
     assert out["running_sum"].max() == 700
+
+
+def test_a_student_takes_one_read_and_one_write_of_state():
+    # made-up scores
+    processor, handle = ScoreRunState(), Handle()
+    processor.init(handle)
+    rows = pd.DataFrame({"proc_ms": range(9), "seq": range(9), "score": [3] * 9, "event_ms": range(9)})
+    assert pd.concat(processor.handleInputRows(("s",), iter([rows]), None))["rows"].tolist() == [9]
+    assert handle.calls == ["get", "update"]
+
+
+def test_partitions_grow_with_the_files(spark, scratch):
+    spark.range(100_000).write.parquet(f"{scratch}/t")
+    assert partitions_for(spark, f"{scratch}/t") == spark.sparkContext.defaultParallelism
+    assert partitions_for(spark, f"{scratch}/t", 1000) > 100
